@@ -1,6 +1,9 @@
-"""What a file name means. Pictures are named ``<product id>.<extension>``."""
+"""What a file name means. Pictures are named ``<product id>.<extension>``.
 
-from collections.abc import Callable
+Every scan evaluates these for every entry, so each has a cheap path for plain ASCII names.
+"""
+
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,26 +11,27 @@ from pyspark.sql import functions as F
 from shelfmark.functions import ColumnOrName, as_column
 
 
-def _character_class(belongs: Callable[[str], bool], last: int) -> str:
-    """Spell the code points up to ``last`` that satisfy ``belongs`` as a regex class."""
-    points = {point for point in range(last + 1) if belongs(chr(point))}
-    starts = sorted(point for point in points if point - 1 not in points)
-    ends = sorted(point for point in points if point + 1 not in points)
-    return "[" + "".join(rf"\x{{{a:X}}}-\x{{{b:X}}}" for a, b in zip(starts, ends)) + "]"
+def _character_class(belongs: Callable[[str], bool]) -> str:
+    """Spell the characters of Unicode's first two planes that satisfy ``belongs`` as a regex."""
+
+    def ranges(candidates: Iterable[int]) -> str:
+        points = {point for point in candidates if belongs(chr(point))}
+        starts = sorted(point for point in points if point - 1 not in points)
+        ends = sorted(point for point in points if point + 1 not in points)
+        return "".join(rf"\x{{{start:X}}}-\x{{{end:X}}}" for start, end in zip(starts, ends))
 
+    # Java tries the ranges of a class one by one; the intersection spares ASCII text most of them.
+    return rf"[{ranges(range(0x80))}[\P{{ASCII}}&&[{ranges(range(0x80, 0x20000))}]]]"
 
-# Characters of Unicode numeric type Decimal or Digit; all lie in the first two planes.
-DIGIT = _character_class(str.isdigit, 0x1FFFF)
-# The digits that a product id may be written in: decimal digits of any script up to U+FFFF.
-DECIMAL = _character_class(str.isdecimal, 0xFFFF)
+
+# Characters of Unicode numeric type Decimal or Digit.
+DIGIT = _character_class(str.isdigit)
 # Unicode white space and the separators U+001C to U+001F.
-SPACE = _character_class(str.isspace, 0xFFFF)
+SPACE = _character_class(str.isspace)
 
-# ASCII is tried first because Java walks a long class range by range for every character.
-_DIGITS = rf"(?:[0-9]++|{DIGIT}++)"
-_DECIMALS = rf"(?:[0-9]++|{DECIMAL}++)"
+# A number of up to this many digits always fits a bigint.
+_SAFE_DIGITS = 18
 _END_OF_STEM = r"(?:\.[^.]*+)?\z"
-_STEM_AND_EXTENSION = r"(?s)\A(\.*+.+)\.([^.]*)\z"
 
 
 def _matches(text: ColumnOrName, pattern: str) -> Column:
@@ -35,19 +39,28 @@ def _matches(text: ColumnOrName, pattern: str) -> Column:
 
 
 def _value(digits: Column) -> Column:
+    """The value of decimal digits; null on overflow and for digits beyond U+FFFF."""
     # Unlike the cast to bigint, the cast to decimal reads the digits of every script. With a
     # narrower decimal, Spark would assume that the second cast cannot overflow to null.
-    return digits.try_cast("decimal(38,0)").try_cast("bigint")
+    any_script = digits.try_cast("decimal(38,0)").try_cast("bigint")
+    plain = F.octet_length(digits) <= F.least(F.length(digits), F.lit(_SAFE_DIGITS))
+    return F.when(plain, digits.try_cast("bigint")).otherwise(any_script)
+
+
+def _has_extension_dot(name: ColumnOrName) -> Column:
+    dot = F.lit(".")
+    return F.contains(F.ltrim(name, dot), dot)
 
 
 def file_stem(name: ColumnOrName) -> Column:
     """The text before the last dot. Leading dots never split, so ``.10`` is all stem."""
-    return F.regexp_replace(name, _STEM_AND_EXTENSION, "$1")
+    length = F.length(name) - F.length(F.substring_index(name, ".", -1)) - 1
+    return F.when(_has_extension_dot(name), F.left(name, length)).otherwise(as_column(name))
 
 
 def file_extension(name: ColumnOrName) -> Column:
     """The text after the dot that ends the stem, as spelled; empty if there is none."""
-    return F.regexp_extract(name, _STEM_AND_EXTENSION, 2)
+    return F.when(_has_extension_dot(name), F.substring_index(name, ".", -1)).otherwise("")
 
 
 def file_type(name: ColumnOrName) -> Column:
@@ -72,25 +85,30 @@ def strip_space(text: ColumnOrName) -> Column:
 
 def is_digits(text: ColumnOrName) -> Column:
     """Whether the text is one or more digits, counting the likes of ``٧`` and ``²``."""
-    return _matches(text, rf"\A{_DIGITS}\z")
+    return _matches(text, rf"\A{DIGIT}++\z")
+
+
+def has_numeric_stem(name: ColumnOrName, *, trimmed: bool = False) -> Column:
+    """Whether the stem is all digits, after stripping white space if ``trimmed``."""
+    padding = f"{SPACE}*+" if trimmed else ""
+    return _matches(name, rf"\A{padding}{DIGIT}++{padding}{_END_OF_STEM}")
 
 
 def product_key(text: ColumnOrName) -> Column:
-    """The value of a run of decimal digits; null for other text and on overflow."""
-    return F.when(_matches(text, rf"\A{_DECIMALS}\z"), _value(as_column(text)))
+    """The value of a run of decimal digits of any script; null for other text and on overflow."""
+    return F.when(_matches(text, r"\A\p{Nd}++\z"), _value(as_column(text)))
 
 
-def product_of(name: ColumnOrName) -> Column:
-    """The product that a name stands for: ``product_key(file_stem(name))`` in one match."""
-    numbered = _matches(name, rf"\A{_DECIMALS}{_END_OF_STEM}")
-    return F.when(numbered, _value(F.substring_index(name, ".", 1)))
+def is_product_name(name: ColumnOrName) -> Column:
+    """Whether the untrimmed stem has a ``product_key``."""
+    short = _matches(name, rf"\A[0-9]{{1,{_SAFE_DIGITS}}}+{_END_OF_STEM}")
+    numbered = _matches(name, rf"\A\p{{Nd}}++{_END_OF_STEM}")
+    return F.when(short, True).when(numbered, F.isnotnull(product_of(name))).otherwise(False)
 
 
-def has_numeric_stem(name: ColumnOrName, *, trimmed: bool = False) -> Column:
-    """Whether the stem is all digits, after stripping white space if ``trimmed``."""
-    bare = f"{_DIGITS}{_END_OF_STEM}"
-    padded = f"{SPACE}*+{_DIGITS}{SPACE}*+{_END_OF_STEM}"
-    return _matches(name, rf"\A(?:{bare}|{padded})" if trimmed else rf"\A{bare}")
+def product_of(name: ColumnOrName) -> Column:
+    """The product id of a name for which ``is_product_name`` holds; it is not checked again."""
+    return _value(F.substring_index(name, ".", 1))
 
 
 def name_shape(text: ColumnOrName) -> Column:

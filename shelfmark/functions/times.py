@@ -1,10 +1,11 @@
 """Local time and opening hours for zone-less timestamps that mean UTC.
 
 ``date_trunc``, ``date_format`` and ``timestamp_diff`` pass such timestamps through the session's
-time zone and shift those that fall in one of its clock changes. The expressions here use interval
-arithmetic instead, so they give the same result in every session.
+time zone and shift those that fall in one of its clock changes. The expressions here count in
+microseconds instead, so they give the same result in every session.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -15,7 +16,10 @@ from shelfmark.functions import ColumnOrName, as_column
 
 HOME_ZONE = "America/Sao_Paulo"
 
-_ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
+_MICROS_PER_SECOND = 1_000_000
+_MICROS_PER_HOUR = 3_600 * _MICROS_PER_SECOND
 
 
 @dataclass(frozen=True)
@@ -50,31 +54,45 @@ def time_literal(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{as_utc(moment).isoformat()}'")
 
 
-def since_origin(time: ColumnOrName) -> Column:
-    """The interval since the start of year 1: a form of the time that can be negated."""
-    return as_column(time) - F.expr(_ORIGIN)
+def epoch_micros(time: ColumnOrName) -> Column:
+    """The microseconds since the start of 1970."""
+    return F.call_function("div", as_column(time) - F.expr(_EPOCH), F.expr(_MICROSECOND))
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    """The inverse of ``epoch_micros``."""
+    return F.expr(_EPOCH) + micros * F.expr(_MICROSECOND)
+
+
+def _truncate(time: ColumnOrName, unit_micros: int) -> Column:
+    micros = epoch_micros(time)
+    return from_epoch_micros(micros - F.pmod(micros, F.lit(unit_micros)))
 
 
 def whole_seconds(time: ColumnOrName) -> Column:
     """The time without its fraction of a second."""
-    return F.expr(_ORIGIN) + since_origin(time).cast("bigint").cast("interval second")
+    return _truncate(time, _MICROS_PER_SECOND)
 
 
 def whole_hours(time: ColumnOrName) -> Column:
     """The start of the clock hour that holds the time."""
-    return F.expr(_ORIGIN) + since_origin(time).cast("interval hour")
+    return _truncate(time, _MICROS_PER_HOUR)
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """The seconds from ``start`` to ``end`` as an exact decimal."""
-    return (as_column(end) - as_column(start)).cast("decimal(18,6)")
+    """The seconds from ``start`` to ``end``, with their fraction."""
+    return (epoch_micros(end) - epoch_micros(start)) / _MICROS_PER_SECOND
+
+
+def _shift(time: ColumnOrName, convert: Callable[[Column, str], Column], zone: str) -> Column:
+    # These conversions look the zone up once, whereas ``convert_timezone`` does so for every row.
+    instant = F.timestamp_micros(epoch_micros(time))
+    return from_epoch_micros(F.unix_micros(convert(instant, zone)))
 
 
 def local_time(time: ColumnOrName, zone: str = HOME_ZONE) -> Column:
     """The wall-clock time in ``zone``, by the rules in force on that date."""
-    if zone == "UTC":
-        return as_column(time)
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), time)
+    return as_column(time) if zone == "UTC" else _shift(time, F.from_utc_timestamp, zone)
 
 
 def iso_timestamp(time: ColumnOrName, zone: str = HOME_ZONE) -> Column:
@@ -82,14 +100,19 @@ def iso_timestamp(time: ColumnOrName, zone: str = HOME_ZONE) -> Column:
 
     The fraction and the offset's seconds are left out when they are zero.
     """
-    utc, local = as_column(time), local_time(time, zone)
+    local = local_time(time, zone)
     text = F.replace(local.cast("string"), F.lit(" "), F.lit("T"))
     dot = F.instr(text, ".")
-    offset_as_time = (F.expr(_ORIGIN) + F.abs(local - utc)).cast("string")
+    offset = (local - as_column(time)).cast("bigint")
+    size = F.abs(offset)
+    hours, minutes, seconds = (
+        F.lpad(part.cast("int").cast("string"), 2, "0")
+        for part in (size / 3600, size % 3600 / 60, size % 60)
+    )
     return F.concat(
         F.when(dot > 0, F.rpad(text, dot + 6, "0")).otherwise(text),
-        F.when(local < utc, "-").otherwise("+"),
-        F.regexp_replace(F.substring_index(offset_as_time, " ", -1), ":00$", ""),
+        F.when(offset < 0, "-").otherwise("+"),
+        F.concat_ws(":", hours, minutes, F.when(size % 60 > 0, seconds)),
     )
 
 
@@ -115,5 +138,5 @@ def next_opening(time: ColumnOrName, hours: OpeningHours = BUSINESS_HOURS) -> Co
 
 def wait_seconds(time: ColumnOrName, hours: OpeningHours = BUSINESS_HOURS) -> Column:
     """The seconds that really elapse until the next opening; 0 within the opening hours."""
-    opening = F.convert_timezone(F.lit(hours.zone), F.lit("UTC"), next_opening(time, hours))
-    return seconds_between(time, F.coalesce(opening, time)).cast("double")
+    opening = _shift(next_opening(time, hours), F.to_utc_timestamp, hours.zone)
+    return seconds_between(time, F.coalesce(opening, time))

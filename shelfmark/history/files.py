@@ -142,7 +142,7 @@ def pickup_latency(markers: DataFrame, entries: DataFrame) -> DataFrame:
     files = valid_files(entries)
     passes = timeline(markers, files)
     later = passes.where("position > 1")
-    delay = F.greatest(seconds_between("mtime", "taken_at").cast("double"), F.lit(0.0))
+    delay = F.greatest(seconds_between("mtime", "taken_at"), F.lit(0.0))
     versions = materialize(
         on_timeline(files.where("mtime IS NOT NULL"), passes)
         .groupBy("root", "name", "mtime")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.history.passes import timeline
 from shelfmark.operators.inventory import picture_values, valid_files, winners, with_product
-from shelfmark.operators.skew import lookup
+from shelfmark.operators.skew import lookup, lookup_few
 from shelfmark.sources.scratch import broadcast_if_small, materialize
 
 
@@ -32,16 +32,16 @@ def missing_folders(markers: DataFrame, entries: DataFrame) -> DataFrame:
     so they are found first, and only the products in those folders are followed further.
     """
     files = valid_files(entries).select("snapshot_id", "root", "product_id")
-    vanished = materialize(_vanished_folders(markers, entries))
+    vanished = _vanished_folders(markers, entries)
     at_risk = materialize(
-        lookup(files, vanished, ["snapshot_id", "root"], "inner")
+        lookup_few(files, vanished, ["snapshot_id", "root"], "inner")
         .selectExpr("next_id AS snapshot_id", "root", "back_in", "product_id")
         .distinct()
     )
     keys = ["snapshot_id", "product_id"]
-    still_held = files.select(*keys).distinct().withColumn("survives", F.lit(True))
+    found_again = lookup_few(files.select(keys), at_risk.select(keys).distinct(), keys, "left_semi")
     return (
-        lookup(at_risk, still_held, keys)
+        lookup(at_risk, found_again.distinct().withColumn("survives", F.lit(True)), keys)
         .groupBy("snapshot_id", "root")
         .agg(
             F.expr("count(*) AS products_before"),
@@ -59,8 +59,8 @@ def carry_forward(markers: DataFrame, entries: DataFrame) -> DataFrame:
     """
     marked = broadcast_if_small(markers.select("snapshot_id").distinct())
     files = valid_files(entries).join(marked, "snapshot_id")
-    last_filled = materialize(files.groupBy("root").agg(F.max("snapshot_id").alias("snapshot_id")))
-    pool = lookup(files, last_filled, ["root", "snapshot_id"], "left_semi")
+    last_filled = files.groupBy("root").agg(F.max("snapshot_id").alias("snapshot_id"))
+    pool = lookup_few(files, last_filled, ["root", "snapshot_id"], "left_semi")
     return winners(pool, keep=["root", "snapshot_id"]).select(
         "product_id", *picture_values("name", "mtime"), "root", "snapshot_id"
     )

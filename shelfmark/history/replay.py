@@ -129,24 +129,17 @@ def _offers(
     catalog: DataFrame, entries: DataFrame, passes: Sequence[Pass], rules: MirrorRules
 ) -> DataFrame:
     """Each product's ``held`` catalog values beside ``offers``: its winner in each pass or null."""
-
-    def as_values(winner: Column) -> Column:
-        values = picture_values(
-            winner["name"], winner["mtime"], zone=rules.zone, keep_fraction=rules.keep_fraction
-        )
-        return F.when(F.isnotnull(winner), F.struct(*values))
-
     ids = _ids(passes)
+    picture = F.struct(*rules.stored_values()).alias("picture")
+    offered = ", ".join(f"`{snapshot_id}`.picture" for snapshot_id in ids)
     offers = (
         valid_files(_entries_of(entries, passes))
-        .withColumn("file", newest_first("mtime", "name"))
+        .withColumn("file", newest_first("mtime", "name", picture))
         .groupBy("product_id")
         .pivot("snapshot_id", ids)
         .agg(F.min("file"))
-        .select(
-            "product_id",
-            F.transform(F.array(*map(str, ids)), as_values).alias("offers"),
-            F.isnotnull(str(ids[-1])).alias("in_last_pass"),
+        .selectExpr(
+            "product_id", f"array({offered}) AS offers", f"`{ids[-1]}` IS NOT NULL AS in_last_pass"
         )
     )
     held = catalog.select("product_id", F.struct(*mirror.VALUES).alias("held"))

@@ -27,34 +27,36 @@ _PENALTY = 0.01
 
 
 def product_activity(versions: DataFrame, start: datetime, cutoff: datetime) -> DataFrame:
-    """Per product listed before ``cutoff``: its ``features`` then, and whether it changed later.
+    """Per product listed before ``cutoff``: its ``profile`` then, and whether it changed later.
 
     ``versions`` holds each distinct valid root, name and time with when it was ``first_seen``.
-    Counts are turned into daily rates since ``start``, so that periods of any length compare.
+    Counts are turned into daily rates since ``start``, so that periods of any length compare. With
+    one decimal, the profiles are few enough to train on however many products there are.
     """
     days = max((cutoff - start).total_seconds(), 1.0) / 86_400
     began, ended = time_literal(start), time_literal(cutoff)
     first_seen, mtime = F.col("first_seen"), F.col("mtime")
     known = first_seen < ended
     past = known & (mtime < ended)
-    features = f"""array(
-        log1p(arrivals / {days}),
-        log1p(saves / {days}),
-        log1p(first_files),
-        double(saves > 0),
-        exp(-coalesce(idle_seconds / 86400, 1e3))
-    )"""
+    measures = (
+        f"log1p(arrivals / {days})",
+        f"log1p(saves / {days})",
+        "log1p(first_files)",
+        "double(saves > 0)",
+        "coalesce(exp(-idle_seconds / 86400), 0)",
+    )
+    profile = ", ".join(f"rint(10 * {measure}) / 10" for measure in measures)
     return (
         versions.groupBy("product_id")
         .agg(
             F.count_if(known & (first_seen <= began)).alias("first_files"),
             F.count_if(known & (first_seen > began)).alias("arrivals"),
             F.count_if(past & (mtime > began)).alias("saves"),
-            seconds_between(F.max(F.when(past, mtime)), ended).cast("double").alias("idle_seconds"),
+            seconds_between(F.max(F.when(past, mtime)), ended).alias("idle_seconds"),
             F.bool_or(~known & mtime.isNotNull()).alias("outcome"),
         )
         .where("first_files + arrivals > 0")
-        .select("product_id", "outcome", array_to_vector(F.expr(features)).alias("features"))
+        .selectExpr("product_id", "outcome", f"array({profile}) AS profile")
     )
 
 
@@ -74,17 +76,19 @@ def run_change_model(
         .drop("root", "name")
     )
     start, halfway, end = _rehearsal_times(passes, cutoff)
-    examples = product_activity(versions, start, halfway).withColumn("count", F.lit(1))
-    classifier = Classifier.fit(examples, _PENALTY, target)
-    scored = classifier.score(product_activity(versions, start, end), "change_score").selectExpr(
+    features = array_to_vector(F.col("profile")).alias("features")
+    examples = product_activity(versions, start, halfway).groupBy("profile", "outcome").count()
+    classifier = Classifier.fit(examples.select("*", features), _PENALTY, target)
+    current = product_activity(versions, start, end).select("*", features)
+    scored = classifier.score(current, "change_score").selectExpr(
         "product_id", "outcome AS changed_later", "change_score"
     )
 
     table = PublishedTable(spark, f"{target}/change_scores", scored.schema)
-    draft = table.draft(scored)
-    quality = evaluate(table.read_parts([draft]), "change_score", "changed_later")
+    parts = [table.draft(scored).part]
+    quality = evaluate(table.read_parts(parts), "change_score", "changed_later")
     log.info("On the later passes: %s", quality)
-    table.commit([draft], model=classifier.location, quality=asdict(quality))
+    table.commit(parts, model=classifier.location, quality=asdict(quality))
     return Scores(table.read(), quality)
 
 

@@ -1,5 +1,6 @@
 """Logistic regression that also copes with having nothing to learn from, and its evaluation."""
 
+import math
 import uuid
 from dataclasses import dataclass
 
@@ -9,6 +10,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.sources.scratch import materialize_counted
+
+_ITERATIONS = 20
+_EXAMPLES_PER_TASK = 100_000
+
 
 @dataclass(frozen=True)
 class Quality:
@@ -41,14 +47,17 @@ class Classifier:
 
         The model is saved in a new folder below ``<target>/models``.
         """
-        cases = dict(examples.groupBy("outcome").sum("count").collect())
-        base_rate = (cases.get(True, 0) + 1) / (sum(cases.values()) + 2)
+        stored, size = materialize_counted(
+            examples.selectExpr("features", "double(outcome) AS label", "count")
+        )
+        cases = dict(stored.groupBy("label").sum("count").collect())
+        base_rate = (cases.get(1.0, 0) + 1) / (sum(cases.values()) + 2)
         if len(cases) < 2:
             return cls(base_rate)
-        learner = LogisticRegression(weightCol="count", regParam=penalty, maxIter=30, tol=1e-4)
+        learner = LogisticRegression(weightCol="count", regParam=penalty, maxIter=_ITERATIONS)
         location = f"{target}/models/{uuid.uuid4().hex}"
-        learner.fit(examples.selectExpr("*", "double(outcome) AS label")).save(location)
-        # A fresh model holds on to its session, which cannot be sent to executors; this one does not.
+        learner.fit(stored.coalesce(math.ceil(size / _EXAMPLES_PER_TASK))).save(location)
+        # Unlike a loaded model, a fresh one holds its session, which cannot be sent to executors.
         return cls(base_rate, LogisticRegressionModel.load(location), location)
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:

@@ -11,22 +11,23 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.names import SPACE
 from shelfmark.operators.inventory import rejected_files
-from shelfmark.operators.skew import lookup
+from shelfmark.operators.skew import lookup_few
 from shelfmark.schemas import LISTING
 from shelfmark.sources.published import publish
 from shelfmark.sources.scratch import materialize
 from shelfmark.sources.tables import Source, read_table
 
 _LETTER = r"[\p{L}\p{M}]"
+_HEX_CODE = rf"(?=[0-9]*+[a-f])(?=[a-f]*+[0-9])[0-9a-f]{{8,}}+(?!{_LETTER})"
 _WORD = "<word>"
 
 # The kinds of token in a lower-cased name, in the order in which they are tried. Any other
 # character is a token that stands for itself.
 _KINDS = {
     ".<picture>": rf"\.(?:avif|bmp|gif|heic|jfif|jpe?g|png|psd|svg|tiff?|webp)(?!{_LETTER})",
-    "<code>": r"(?=[0-9]*[a-f])[0-9a-f]{20,}",
+    "<code>": _HEX_CODE,
     "<number>": r"\p{N}+",
-    _WORD: rf"{_LETTER}++(?: {_LETTER}++)*+",
+    _WORD: rf"{_LETTER}++(?: (?!{_HEX_CODE}){_LETTER}++)*+",
     " ": f"{SPACE}+",
 }
 
@@ -51,7 +52,7 @@ def _fixed_words(names: DataFrame, min_share: float) -> DataFrame:
     uses = words.groupBy("layout", "place", "word").agg(F.sum("files").alias("files"))
     sizes = names.groupBy("layout").agg(F.sum("files").alias("layout_files"))
     return (
-        lookup(uses.where("files > 1"), sizes, ["layout"], "inner", estimate_from=names)
+        lookup_few(uses.where("files > 1"), sizes, ["layout"], "inner")
         .where(f"files >= layout_files * {min_share}")
         .groupBy("layout")
         .agg(F.expr("collect_list(struct(place, word)) AS fixed"))
@@ -75,11 +76,16 @@ def name_families(listing: DataFrame, min_share: float = 0.15) -> DataFrame:
     )
     parts = """transform(tokens, (word, place) ->
         if(array_contains(fixed, named_struct('place', place, 'word', word)), word, kinds[place]))"""
-    pattern = F.concat(F.lit(r"\A"), F.array_join(F.transform("parts", _pattern_of), ""), F.lit(r"\z"))
+    pattern = F.array_join(F.transform("parts", _pattern_of), "")
     return (
-        lookup(names, _fixed_words(names, min_share), ["layout"])
+        lookup_few(names, _fixed_words(names, min_share), ["layout"], "left")
         .withColumn("parts", F.expr(parts))
-        .select("name", "files", F.array_join("parts", "").alias("family"), pattern.alias("pattern"))
+        .select(
+            "name",
+            "files",
+            F.array_join("parts", "").alias("family"),
+            F.format_string(r"\A%s\z", pattern).alias("pattern"),
+        )
     )
 
 

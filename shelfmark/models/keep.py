@@ -14,12 +14,11 @@ from shelfmark.models.classifier import Classifier, Scores, evaluate
 from shelfmark.operators.cleanup import candidates
 from shelfmark.schemas import LISTING, REVIEWS
 from shelfmark.sources.published import publish
-from shelfmark.sources.scratch import materialize
 from shelfmark.sources.tables import Source, read_table
 
 log = logging.getLogger(__name__)
 
-_HASHED_FEATURES = 1 << 14
+_HASHED_FEATURES = 1 << 12
 _PENALTY = 0.02
 
 
@@ -54,7 +53,7 @@ def run_keep_model(
     held_out = F.col("reviewed_at") >= time_literal(held_out_from)
     reviewed = with_traits(read_table(spark, reviews, REVIEWS)).withColumn("held_out", held_out)
     # Files with equal traits become one weighted example, so training iterates over few rows.
-    examples = materialize(
+    examples = (
         reviewed.where("NOT held_out AND worth_keeping IS NOT NULL")
         .groupBy("traits", F.expr("worth_keeping AS outcome"))
         .count()

@@ -50,19 +50,20 @@ def parse_names(listing: DataFrame) -> DataFrame:
 
 def with_product(listing: DataFrame) -> DataFrame:
     """Every entry with its ``product_id``, which is null unless it is a valid file."""
-    return listing.withColumn("product_id", F.when(F.col("is_file"), names.product_of("name")))
+    is_valid = F.col("is_file") & names.is_product_name("name")
+    return listing.withColumn("product_id", F.when(is_valid, names.product_of("name")))
 
 
 def valid_files(listing: DataFrame) -> DataFrame:
     """The valid files, with their ``product_id`` added."""
-    files = regular_files(listing).withColumn("product_id", names.product_of("name"))
-    return files.where("product_id IS NOT NULL")
+    files = regular_files(listing).where(names.is_product_name("name"))
+    return files.withColumn("product_id", names.product_of("name"))
 
 
 def rejected_files(listing: DataFrame) -> DataFrame:
     """The files that are not valid: ``bad_key`` if the stem is digits, else ``non_numeric``."""
     reason = F.when(names.has_numeric_stem("name"), "bad_key").otherwise("non_numeric")
-    rejects = regular_files(listing).where(F.isnull(names.product_of("name")))
+    rejects = regular_files(listing).where(~names.is_product_name("name"))
     return rejects.select("root", "name", reason.alias("reason"))
 
 

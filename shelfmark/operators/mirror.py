@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from shelfmark.operators import inventory
 from shelfmark.operators.merge import delete_unless_empty, merge
@@ -17,24 +17,27 @@ class MirrorRules:
 
     Attributes:
         null_safe: Count a change to or from null as a difference.
-        zone: The time zone whose wall-clock time the catalog stores.
+        stored_zone: The time zone whose wall-clock time the catalog stores.
         keep_fraction: Store microseconds instead of whole seconds.
     """
 
     null_safe: bool = False
-    zone: str = "UTC"
+    stored_zone: str = "UTC"
     keep_fraction: bool = False
 
+    def stored_values(self) -> list[Column]:
+        """The catalog's ``VALUES`` for the file in the columns ``name`` and ``mtime``."""
+        return inventory.picture_values(
+            "name", "mtime", zone=self.stored_zone, keep_fraction=self.keep_fraction
+        )
+
 
 DEFAULT_RULES = MirrorRules()
 
 
 def newest_pictures(listing: DataFrame, rules: MirrorRules = DEFAULT_RULES) -> DataFrame:
     """One catalog row per product, taken from its winner."""
-    values = inventory.picture_values(
-        "name", "mtime", zone=rules.zone, keep_fraction=rules.keep_fraction
-    )
-    return inventory.winners(inventory.valid_files(listing)).select(*KEYS, *values)
+    return inventory.winners(inventory.valid_files(listing)).select(*KEYS, *rules.stored_values())
 
 
 def sync_catalog(

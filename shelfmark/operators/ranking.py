@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions import ColumnOrName
-from shelfmark.functions.times import since_origin
+from shelfmark.functions.times import epoch_micros
 from shelfmark.operators.skew import hot_keys, join_on
 from shelfmark.sources.scratch import broadcast_if_small, materialize
 
-_LONGEST_INTERVAL = "INTERVAL '106751991' DAY"
+_AGE_OF_UNKNOWN_TIME = 2**63 - 1
 
 
 def newest_first(time: str, *tie_break: ColumnOrName) -> Column:
@@ -20,7 +20,7 @@ def newest_first(time: str, *tie_break: ColumnOrName) -> Column:
     It holds ``time`` and the tie-breakers under their own names, so its minimum is both the choice
     of a row and that row's values.
     """
-    age = F.coalesce(F.negative(since_origin(time)), F.expr(_LONGEST_INTERVAL))
+    age = F.coalesce(F.negative(epoch_micros(time)), F.lit(_AGE_OF_UNKNOWN_TIME))
     return F.struct(age.alias("_age"), *tie_break, time)
 
 

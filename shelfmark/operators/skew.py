@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.sources.scratch import local_table
+from shelfmark.sources.scratch import MAX_BROADCAST_ROWS, local_table, materialize_counted
 
 ROWS_PER_SHARE = 50_000
 MAX_HOT_KEYS = 1_000
@@ -101,6 +101,20 @@ def lookup(
     return _salted_join(many, one, keys, hot, how, null_safe).drop(_SHARES)
 
 
+def lookup_few(
+    many: DataFrame, one: DataFrame, keys: Sequence[str], how: str, *, null_safe: bool = False
+) -> DataFrame:
+    """A ``lookup`` in narrow rows that are usually few, so that ``many`` need not be shuffled.
+
+    ``one`` is stored and counted. It is broadcast if it really is small, and joined as in
+    ``lookup`` otherwise.
+    """
+    stored, size = materialize_counted(one)
+    if size <= MAX_BROADCAST_ROWS:
+        return join_on(many, F.broadcast(stored), keys, how, null_safe)
+    return lookup(many, stored, keys, how, null_safe=null_safe)
+
+
 def outer_lookup(
     many: DataFrame, one: DataFrame, keys: Sequence[str], *, null_safe: bool = False
 ) -> DataFrame:

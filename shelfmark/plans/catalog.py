@@ -27,6 +27,14 @@ class PassResult:
     counts: Counts
 
 
+@dataclass(frozen=True)
+class PreparedPass:
+    """Decisions that are written but not yet published, and their number per action."""
+
+    part: str
+    actions: Counts
+
+
 def count_actions(decisions: DataFrame, tally: Observation) -> DataFrame:
     """Have ``tally`` count the rows per action while the decisions are being written."""
     counters = [F.expr(f"count_if(action = '{action}') AS `{action}`") for action in ACTIONS]
@@ -60,18 +68,22 @@ class CatalogPass:
         """Whether an earlier attempt of this pass already finished."""
         return self._table.is_from_run(self._run_id)
 
-    def publish(self, decisions: DataFrame, counts: Counts | None = None) -> PassResult:
-        """Make all inserts, updates and deletes visible at once.
-
-        The decisions are written a single time, in one folder per action. The new catalog is the
-        folders of the rows that stay, and readers of the changes can skip the unchanged rows.
-        """
+    def prepare(self, decisions: DataFrame) -> PreparedPass:
+        """Write the decisions, in one folder per action, where no reader sees them yet."""
         tally = Observation()
         draft = self._table.draft(count_actions(decisions, tally), "action")
-        totals = {**(counts or {}), **tally.get}
+        return PreparedPass(draft.part, tally.get)
+
+    def publish(self, prepared: PreparedPass, counts: Counts | None = None) -> PassResult:
+        """Make all inserts, updates and deletes visible at once, and record ``counts`` with them.
+
+        The new catalog is the folders of the rows that stay. So nothing is written twice, and
+        readers of the changes can skip the unchanged rows.
+        """
+        totals = {**(counts or {}), **prepared.actions}
         staying = [action for action in ACTIONS if action != DELETE and totals[action]]
-        parts = [f"{draft}/action={action}" for action in staying]
-        self._table.commit(parts, run_id=self._run_id, decisions=draft, counts=totals)
+        parts = [f"{prepared.part}/action={action}" for action in staying]
+        self._table.commit(parts, run_id=self._run_id, decisions=prepared.part, counts=totals)
         log.info("Published %s: %s", self._table.location, totals)
         return self.result()
 

@@ -66,9 +66,10 @@ def run_cleanup(
 
     cleaned = PublishedTable(spark, f"{target}/listing", LISTING)
     if not cleaned.is_from_run(run_id):
-        # When the plan follows from the names alone, a filter applies it without a shuffle.
-        if reviews is None:
-            cleaned.replace(entries.where(~cleanup.is_candidate()), run_id=run_id)
-        else:
-            cleaned.replace(cleanup.apply_cleanup(entries, plan), run_id=run_id)
+        # The name settles the fate of every file that is no candidate, so those are not shuffled.
+        remaining = entries.where(~cleanup.is_candidate())
+        if reviews is not None:
+            kept = cleanup.apply_cleanup(entries.where(cleanup.is_candidate()), plan)
+            remaining = remaining.unionByName(kept)
+        cleaned.replace(remaining, run_id=run_id)
     return CleanupResult(plan, cleaned.read(), counts)

@@ -4,14 +4,16 @@ Its catalog is keyed differently from the mirror's, so the two jobs must not sha
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from shelfmark.operators import touch
 from shelfmark.operators.inventory import seen_pairs
-from shelfmark.plans.catalog import CatalogPass, PassResult, untouched
+from shelfmark.plans.catalog import CatalogPass, PassResult, PreparedPass, untouched
 from shelfmark.plans.rejects import report_rejects
 from shelfmark.schemas import LISTING
+from shelfmark.session import run_together
 from shelfmark.sources.tables import Source, read_table
 
 MODES = {
@@ -42,10 +44,14 @@ def run_last_seen(
     this_pass = CatalogPass(spark, catalog, target, run_id)
     if this_pass.is_published:
         return this_pass.result()
-    counts = report_rejects(spark, listing, target).counts
-    if not counts["valid_files"]:
-        return untouched(this_pass.before, counts)
 
-    seen = seen_pairs(read_table(spark, listing, LISTING))
-    decisions = decide(this_pass.before, seen, touch.KEYS, touch.TIME, as_of, null_safe=null_safe)
-    return this_pass.publish(decisions, counts)
+    def prepare() -> PreparedPass:
+        seen = seen_pairs(read_table(spark, listing, LISTING))
+        return this_pass.prepare(
+            decide(this_pass.before, seen, touch.KEYS, touch.TIME, as_of, null_safe=null_safe)
+        )
+
+    report, prepared = run_together(spark, partial(report_rejects, spark, listing, target), prepare)
+    if not report.counts["valid_files"]:
+        return untouched(this_pass.before, report.counts)
+    return this_pass.publish(prepared, report.counts)

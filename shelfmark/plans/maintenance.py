@@ -11,6 +11,7 @@ from shelfmark.plans.cleanup import run_cleanup
 from shelfmark.plans.last_seen import run_last_seen
 from shelfmark.plans.mirror import run_mirror
 from shelfmark.schemas import BIGINT, TEXT, schema
+from shelfmark.session import run_together
 from shelfmark.sources.published import publish
 from shelfmark.sources.scratch import local_table
 from shelfmark.sources.tables import Source
@@ -33,9 +34,12 @@ def run_maintenance(
     candidate is a valid file, so both catalogs can work from the listing as it was.
     """
     run_id = f"maintenance {as_utc(as_of).isoformat()}"
-    cleanup = run_cleanup(spark, listing, f"{target}/cleanup", run_id=run_id)
-    mirror = run_mirror(spark, listing, mirror_catalog, f"{target}/mirror", run_id=run_id)
-    seen = run_last_seen(spark, listing, seen_catalog, f"{target}/seen", as_of, run_id=run_id)
+    cleanup, mirror, seen = run_together(
+        spark,
+        lambda: run_cleanup(spark, listing, f"{target}/cleanup", run_id=run_id),
+        lambda: run_mirror(spark, listing, mirror_catalog, f"{target}/mirror", run_id=run_id),
+        lambda: run_last_seen(spark, listing, seen_catalog, f"{target}/seen", as_of, run_id=run_id),
+    )
     totals = [
         ("cleanup", REMOVE, cleanup.counts["candidates"]),
         *(("sync", action, mirror.counts.get(action, 0)) for action in (INSERT, UPDATE, DELETE)),

@@ -5,18 +5,29 @@ again after a failure at any point, and ``publish_staged`` finishes one that got
 For ``catalog``, ``target`` and ``run_id`` see ``CatalogPass``.
 """
 
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.operators import merge
-from shelfmark.operators.inventory import valid_files
 from shelfmark.operators.mirror import DEFAULT_RULES, KEYS, VALUES, MirrorRules, newest_pictures
-from shelfmark.plans.catalog import CatalogPass, PassResult, untouched
+from shelfmark.plans.catalog import CatalogPass, Counts, PassResult, untouched
 from shelfmark.plans.rejects import report_rejects
 from shelfmark.schemas import CATALOG, LISTING
+from shelfmark.session import run_together
 from shelfmark.sources.published import PublishedTable
 from shelfmark.sources.tables import Source, read_table
 
 
+@dataclass(frozen=True)
+class StagingResult:
+    """The staging table as read back, and the number of ``products`` that the listing gave."""
+
+    rows: DataFrame
+    counts: Counts
+
+
 def staging_table(spark: SparkSession, target: str) -> PublishedTable:
     """Open the staging table of a mirror job."""
     return PublishedTable(spark, f"{target}/staging", CATALOG)
@@ -38,25 +49,27 @@ def run_mirror(
     this_pass = CatalogPass(spark, catalog, target, run_id)
     if this_pass.is_published:
         return this_pass.result()
-    counts = report_rejects(spark, listing, target).counts
-    if not counts["valid_files"]:
-        return untouched(this_pass.before, {**counts, "products": 0})
-
-    staging = staging_table(spark, target)
-    products = staging.replace(newest_pictures(read_table(spark, listing, LISTING), rules))
-    decisions = _mirror_decisions(this_pass.before, staging.read(), rules.null_safe, merge.DELETE)
-    return this_pass.publish(decisions, {**counts, "products": products})
+    report, staging = run_together(
+        spark,
+        partial(report_rejects, spark, listing, target),
+        partial(stage_listing, spark, listing, target, rules=rules),
+    )
+    counts = {**report.counts, **staging.counts}
+    if not counts["products"]:
+        return untouched(this_pass.before, counts)
+    decisions = _mirror_decisions(this_pass.before, staging.rows, rules.null_safe, merge.DELETE)
+    return this_pass.publish(this_pass.prepare(decisions), counts)
 
 
 def stage_listing(
     spark: SparkSession, listing: Source, target: str, *, rules: MirrorRules = DEFAULT_RULES
-) -> DataFrame:
+) -> StagingResult:
     """Replace the staging table with each product's winner, unless no file is valid."""
-    entries = read_table(spark, listing, LISTING)
     staging = staging_table(spark, target)
-    if not valid_files(entries).isEmpty():
-        staging.replace(newest_pictures(entries, rules))
-    return staging.read()
+    draft = staging.draft(newest_pictures(read_table(spark, listing, LISTING), rules))
+    if draft.rows:
+        staging.commit([draft.part], rows_written=draft.rows)
+    return StagingResult(staging.read(), {"products": draft.rows})
 
 
 def publish_staged(
@@ -77,10 +90,12 @@ def publish_staged(
     staged = read_table(spark, staging, CATALOG)
     if not (upsert or delete) or staged.isEmpty():
         return untouched(this_pass.before, {})
-    if not upsert:
-        return this_pass.publish(merge.delete_missing(this_pass.before, staged, KEYS))
-    unmatched = merge.DELETE if delete else merge.UNCHANGED
-    return this_pass.publish(_mirror_decisions(this_pass.before, staged, null_safe, unmatched))
+    if upsert:
+        unmatched = merge.DELETE if delete else merge.UNCHANGED
+        decisions = _mirror_decisions(this_pass.before, staged, null_safe, unmatched)
+    else:
+        decisions = merge.delete_missing(this_pass.before, staged, KEYS)
+    return this_pass.publish(this_pass.prepare(decisions))
 
 
 def _mirror_decisions(

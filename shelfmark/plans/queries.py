@@ -44,7 +44,7 @@ def stage_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The staging table after it has been reloaded with each product's newest file."""
     target = scratch_folder(spark, "mirror")
     mirror.staging_table(spark, target).adopt(table_path(folder, "staged_images"))
-    return mirror.stage_listing(spark, table_path(folder, "file_listing"), target)
+    return mirror.stage_listing(spark, table_path(folder, "file_listing"), target).rows
 
 
 def publish_staged_catalog(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from shelfmark.functions.names import file_extension, file_type
 from shelfmark.operators.cleanup import is_candidate
 from shelfmark.operators.inventory import valid_files, winners, with_product
 from shelfmark.operators.ranking import newest_first, rank_within
-from shelfmark.operators.skew import lookup
+from shelfmark.operators.skew import lookup_few
 from shelfmark.sources.scratch import materialize
 
 
@@ -88,7 +88,7 @@ def ambiguous_winners(listing: DataFrame) -> DataFrame:
     files = valid_files(listing).withColumn("extension", file_type("name"))
     # A product is ambiguous when the first and last extension at its newest time differ. One
     # aggregate finds those few products, and only their files are looked at again.
-    ties = materialize(
+    ties = (
         files.groupBy("product_id")
         .agg(
             F.min(newest_first("mtime", "extension")).alias("first"),
@@ -97,7 +97,7 @@ def ambiguous_winners(listing: DataFrame) -> DataFrame:
         .where("first.extension <> last.extension")
         .select("product_id", "first.mtime")
     )
-    tied = lookup(files, ties, ["product_id", "mtime"], "left_semi", null_safe=True)
+    tied = lookup_few(files, ties, ["product_id", "mtime"], "left_semi", null_safe=True)
     return tied.groupBy("product_id", "mtime").agg(
         F.expr("count(DISTINCT root, name) AS tied_files"),
         F.expr("sort_array(collect_set(extension)) AS extensions"),

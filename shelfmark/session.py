@@ -1,7 +1,10 @@
-"""A Spark session with the settings that suit these jobs. Results never depend on them."""
+"""Starting a Spark session, and sharing one between the independent steps of a job."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -13,6 +16,19 @@ _SETTINGS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session; the master and cluster sizing are left to ``spark-submit``."""
+    """Start or reuse a session. The master and cluster sizing are left to ``spark-submit``.
+
+    The jobs give the same results in any other session.
+    """
     options = {**_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("shelfmark").config(map=options).getOrCreate()
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, so that each fills the cores that the others leave idle.
+
+    Gives their results in order. If one fails, its error is raised once all have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -12,11 +12,10 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfmark.sources.scratch import local_table
+from shelfmark.sources.scratch import local_table, write_counted
 from shelfmark.sources.storage import StoragePath
 
 _DATA = "_data/"
@@ -36,6 +35,14 @@ class Version:
     notes: dict[str, Any] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class Draft:
+    """A part that is written but not yet published, and its number of rows."""
+
+    part: str
+    rows: int
+
+
 class PublishedTable:
     """A table, as of the latest version when it was opened. Version 0 has no rows."""
 
@@ -70,21 +77,25 @@ class PublishedTable:
 
     def replace(self, rows: DataFrame, **notes: Any) -> int:
         """Publish ``rows`` as the whole table and return their number."""
-        return self._publish(rows, (), notes)
+        draft = self.draft(rows.select(self.schema.names))
+        self.commit([draft.part], rows_written=draft.rows, **notes)
+        return draft.rows
 
     def append(self, rows: DataFrame, **notes: Any) -> int:
         """Publish ``rows`` in addition to the current ones and return their number."""
-        return self._publish(rows, self.version.parts, notes)
+        draft = self.draft(rows.select(self.schema.names))
+        added = [draft.part] if draft.rows else []
+        self.commit([*self.version.parts, *added], rows_written=draft.rows, **notes)
+        return draft.rows
 
     def adopt(self, location: str) -> None:
         """Make existing Parquet data the content of the table without copying it."""
         self.commit([location])
 
-    def draft(self, rows: DataFrame, *partition_by: str) -> str:
-        """Write a part that stays invisible until it is committed, and return its name."""
+    def draft(self, rows: DataFrame, *partition_by: str) -> Draft:
+        """Write a part that stays invisible until it is committed."""
         part = _DATA + uuid.uuid4().hex
-        rows.write.partitionBy(*partition_by).parquet(self.path_of(part))
-        return part
+        return Draft(part, write_counted(rows, self.path_of(part), *partition_by))
 
     def commit(self, parts: Sequence[str], **notes: Any) -> None:
         """Switch readers to ``parts`` in one step."""
@@ -96,13 +107,6 @@ class PublishedTable:
             raise ConcurrentPublishError(message) from error
         self.version = version
 
-    def _publish(self, rows: DataFrame, kept: Sequence[str], notes: dict[str, Any]) -> int:
-        written = Observation()
-        part = self.draft(rows.select(self.schema.names).observe(written, F.expr("count(*) AS n")))
-        count = written.get["n"]
-        self.commit([*kept, part] if count else kept, rows_written=count, **notes)
-        return count
-
     def _version_file(self, number: int) -> StoragePath:
         return StoragePath(self.spark, f"{self.location}/{_VERSIONS}/{number:010d}.json")
 

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,16 +28,25 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/shelfmark-{context.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder and read them back.
+def write_counted(rows: DataFrame, location: str, *partition_by: str) -> int:
+    """Write Parquet to a location that does not exist yet, counting the rows on the way."""
+    written = Observation()
+    counted = rows.observe(written, F.expr("count(*) AS total"))
+    counted.write.partitionBy(*partition_by).parquet(location)
+    return written.get["total"]
 
-    This cuts the lineage, and it tells Spark their true size, so that a later join broadcasts
-    them exactly when they are under the session's threshold.
-    """
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Write rows to the shared folder; give them as read back, and their number."""
     spark = rows.sparkSession
     location = scratch_folder(spark, "stage")
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    count = write_counted(rows, location)
+    return spark.read.schema(rows.schema).parquet(location), count
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of rows that are read more than once by storing them in the shared folder."""
+    return materialize_counted(rows)[0]
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

@@ -1,12 +1,14 @@
 """Streams over listing entries as they flow in, which need not wait for a listing to finish.
 
 A file may be listed again years after it was saved, and must still count once. So these streams
-have no watermark, and their state has one row per distinct file or product.
+have no watermark. The state store is used only where the state grows with the share, not with the
+number of passes.
 """
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -31,7 +33,9 @@ RUN_COUNTS = schema(
     unique_keys=BIGINT,
 )
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+_TALLIES = schema(snapshot_id=BIGINT, root=TEXT, product_id=BIGINT, entries=BIGINT, files=BIGINT)
+
+TakeBatch = Callable[[PublishedTable, DataFrame, int], None]
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
@@ -57,45 +61,26 @@ def stream_newest_files(
     The table is the only state. It keeps the exact ``mtime``, so fractions count across batches.
     """
 
-    def upsert(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        files = stored.select(arrived.columns).unionByName(arrived)
+    def upsert(table: PublishedTable, arrived: DataFrame, batch_id: int) -> None:
+        files = table.read().select(arrived.columns).unionByName(arrived)
+        newest = inventory.winners(files, keep=["root"])
         values = inventory.picture_values("name", "mtime")
-        return inventory.winners(files, keep=["root"]).select("*", *values)
+        table.replace(newest.select("*", *values), batch_id=batch_id)
 
-    files = inventory.valid_files(read_stream(spark, entries, LISTING, pace.files_per_batch))
-    return _maintain(files.drop("is_file"), target, "newest_files", NEWEST_FILES, upsert, pace)
+    valid = inventory.valid_files(read_stream(spark, entries, LISTING, pace.files_per_batch))
+    return _maintain(valid.drop("is_file"), target, "newest_files", NEWEST_FILES, upsert, pace)
 
 
 def stream_new_rejects(
     spark: SparkSession, entries: Source, target: str, *, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Append each badly named file to ``new_rejects`` once, when it is first listed."""
-    rejects = inventory.rejected_files(read_stream(spark, entries, LISTING, pace.files_per_batch))
-    new = first_sightings(rejects).withColumn("removable", is_removable("name"))
-    return _maintain(new, target, "new_rejects", NEW_REJECTS, None, pace)
 
+    def append(table: PublishedTable, arrived: DataFrame, batch_id: int) -> None:
+        table.append(arrived.withColumn("removable", is_removable("name")), batch_id=batch_id)
 
-def stream_run_counts(
-    spark: SparkSession, entries: Source, target: str, *, pace: Pace = CATCH_UP
-) -> StreamingQuery:
-    """Keep exact counts per pass and folder in ``run_counts`` while listings are being written."""
-    keys = ["snapshot_id", "root"]
-    listed = inventory.with_product(read_stream(spark, entries, ENTRIES, pace.files_per_batch))
-    rows = listed.selectExpr(
-        *keys,
-        "1 AS entries",
-        "int(product_id IS NOT NULL) AS valid_files",
-        "int(is_file AND product_id IS NULL) AS rejected",
-    )
-    products = first_sightings(listed.select(*keys, "product_id").where("product_id IS NOT NULL"))
-    increments = rows.unionByName(
-        products.selectExpr(*keys, "1 AS unique_keys"), allowMissingColumns=True
-    )
-
-    def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return _add_counts(stored, arrived, keys)
-
-    return _maintain(increments, target, "run_counts", RUN_COUNTS, add, pace)
+    rejects = inventory.rejected_files(read_stream(spark, entries, LISTING, pace.files_per_batch))
+    return _maintain(first_sightings(rejects), target, "new_rejects", NEW_REJECTS, append, pace)
 
 
 def stream_hourly_saves(
@@ -107,50 +92,85 @@ def stream_hourly_saves(
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
     """Count saved pictures per UTC hour of modification in ``hourly_saves``, each version once."""
-    files = inventory.valid_files(read_stream(spark, entries, LISTING, pace.files_per_batch))
-    versions = first_sightings(files.where("mtime IS NOT NULL").select("root", "name", "mtime"))
-    saves = versions.select(whole_hours("mtime").alias("hour_start"), F.lit(1).alias("versions"))
 
-    def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        totals = _add_counts(stored, arrived, ["hour_start"])
-        return totals.withColumn("within_hours", within_hours("hour_start", hours))
+    def add(table: PublishedTable, arrived: DataFrame, batch_id: int) -> None:
+        saves = arrived.select(whole_hours("mtime").alias("hour_start"), F.lit(1).alias("versions"))
+        totals = (
+            table.read()
+            .select(saves.columns)
+            .unionByName(saves)
+            .groupBy("hour_start")
+            .agg(F.sum("versions").alias("versions"))
+            .withColumn("within_hours", within_hours("hour_start", hours))
+        )
+        table.replace(totals, batch_id=batch_id)
+
+    valid = inventory.valid_files(read_stream(spark, entries, LISTING, pace.files_per_batch))
+    versions = first_sightings(valid.where("mtime IS NOT NULL").select("root", "name", "mtime"))
+    return _maintain(versions, target, "hourly_saves", HOURLY_SAVES, add, pace)
+
+
+def stream_run_counts(
+    spark: SparkSession, entries: Source, target: str, *, pace: Pace = CATCH_UP
+) -> StreamingQuery:
+    """Keep exact counts per pass and folder in ``run_counts`` while listings are being written.
+
+    Exact distinct counts need every product of every pass, which would outgrow a state store. So
+    each micro-batch leaves its tallies as Parquet, the table's notes say which passes those hold,
+    and only the passes that a batch touches are counted again.
+    """
+
+    def recount(table: PublishedTable, arrived: DataFrame, batch_id: int) -> None:
+        seen = Observation()
+        tallies = _tally(arrived).observe(seen, F.expr("to_json(collect_set(snapshot_id)) AS ids"))
+        part = table.draft(tallies).part
+        touched = json.loads(seen.get["ids"])
+        earlier = table.version.notes.get("tallies", {})
+        related = [part, *(other for other, ids in earlier.items() if set(ids) & set(touched))]
+
+        is_touched = F.col("snapshot_id").isin(touched)
+        stored = spark.read.schema(_TALLIES).parquet(*map(table.path_of, related))
+        counts = table.read().where(~is_touched).unionByName(_totals(stored.where(is_touched)))
+        table.replace(counts, batch_id=batch_id, tallies={**earlier, part: touched})
 
-    return _maintain(saves, target, "hourly_saves", HOURLY_SAVES, add, pace)
+    stream = read_stream(spark, entries, ENTRIES, pace.files_per_batch)
+    return _maintain(stream, target, "run_counts", RUN_COUNTS, recount, pace)
 
 
-def _add_counts(stored: DataFrame, increments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    counters = [name for name in increments.columns if name not in keys]
+def _tally(entries: DataFrame) -> DataFrame:
+    """The entries and files per pass, root and product; the product is null for all the invalid."""
     return (
-        stored.select(increments.columns)
-        .unionByName(increments)
-        .groupBy(*keys)
-        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counters))
+        inventory.with_product(entries)
+        .groupBy("snapshot_id", "root", "product_id")
+        .agg(F.expr("count(*) AS entries"), F.expr("count_if(is_file) AS files"))
+    )
+
+
+def _totals(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("snapshot_id", "root").agg(
+        F.expr("sum(entries) AS entries"),
+        F.expr("sum(if(product_id IS NULL, 0, files)) AS valid_files"),
+        F.expr("sum(if(product_id IS NULL, files, 0)) AS rejected"),
+        F.expr("count(DISTINCT product_id) AS unique_keys"),
     )
 
 
 def _maintain(
-    stream: DataFrame,
-    target: str,
-    name: str,
-    table_schema: StructType,
-    combine: Combine | None,
-    pace: Pace,
+    stream: DataFrame, target: str, name: str, table_schema: StructType, take: TakeBatch, pace: Pace
 ) -> StreamingQuery:
-    """Take each micro-batch into a table exactly once: through ``combine``, or else appended."""
+    """Have ``take`` publish each micro-batch to a table exactly once, noting its ``batch_id``."""
 
-    def publish_batch(arrived: DataFrame, batch_id: int) -> None:
+    def handle(arrived: DataFrame, batch_id: int) -> None:
         table = PublishedTable(stream.sparkSession, f"{target}/{name}", table_schema)
         published = table.version.notes.get("batch_id", -1)
-        if batch_id == published:
+        if batch_id == published + 1:
+            take(table, arrived, batch_id)
+        elif batch_id == published:
             # The table has this batch already, but the state only advances if the rows are read.
             arrived.write.format("noop").mode("append").save()
-        elif batch_id != published + 1:
+        else:
             raise RuntimeError(
                 f"{table.location} is at batch {published}, but its checkpoint at {batch_id}"
             )
-        elif combine:
-            table.replace(combine(table.read(), arrived), batch_id=batch_id)
-        else:
-            table.append(arrived, batch_id=batch_id)
 
-    return start_stream(stream, publish_batch, target, pace)
+    return start_stream(stream, handle, target, pace)

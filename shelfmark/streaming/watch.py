@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfmark.functions.times import BUSINESS_HOURS, OpeningHours, within_hours
+from shelfmark.functions.times import BUSINESS_HOURS, OpeningHours, from_epoch_micros, within_hours
 from shelfmark.plans.folders import take_optional_snapshot, take_snapshot
 from shelfmark.schemas import BIGINT, TEXT, TIME, schema
 from shelfmark.sources.scratch import local_table
@@ -27,8 +27,7 @@ HOURLY = Pace(interval="1 hour")
 def clock(spark: SparkSession) -> DataFrame:
     """A stream with one row per trigger, whose ``tick`` is the time of that trigger in UTC."""
     beats = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    since_epoch = "unix_micros(current_timestamp()) * INTERVAL '1' MICROSECOND"
-    return beats.selectExpr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + {since_epoch} AS tick")
+    return beats.select(from_epoch_micros(F.unix_micros(F.current_timestamp())).alias("tick"))
 
 
 def watch_folders(
