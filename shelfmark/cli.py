@@ -154,8 +154,8 @@ def _arguments(function: Callable[..., Any], options: argparse.Namespace) -> dic
     return arguments
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
+def parse(argv: Sequence[str] | None) -> tuple[Callable[..., Any], dict[str, Any]]:
+    """The job that a command line asks for, and its arguments."""
     parser = argparse.ArgumentParser(
         prog="shelfmark",
         description="Keep catalog tables in step with folders of product pictures. Inputs are "
@@ -166,14 +166,13 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.split("\n")[0], description=description)
         _add_options(command, job, None)
-    return parser
+    options = parser.parse_args(argv)
+    return JOBS[options.job], _arguments(JOBS[options.job], options)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job to its end, and print its counts as JSON if it has any."""
-    options = build_parser().parse_args(argv)
-    job = JOBS[options.job]
-    arguments = _arguments(job, options)
+    job, arguments = parse(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("shelfmark").setLevel(logging.INFO)
 

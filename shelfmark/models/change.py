@@ -77,7 +77,8 @@ def run_change_model(
     )
     start, halfway, end = _rehearsal_times(passes, cutoff)
     features = array_to_vector(F.col("profile")).alias("features")
-    examples = product_activity(versions, start, halfway).groupBy("profile", "outcome").count()
+    earlier = versions.where(F.col("first_seen") < time_literal(end))
+    examples = product_activity(earlier, start, halfway).groupBy("profile", "outcome").count()
     classifier = Classifier.fit(examples.select("*", features), _PENALTY, target)
     current = product_activity(versions, start, end).select("*", features)
     scored = classifier.score(current, "change_score").selectExpr(

@@ -1,6 +1,6 @@
 """Bring the catalogs back to one row per key, which the passes themselves never do.
 
-Both jobs publish ``quarantine``, the rows without a product, and then ``catalog`` below their
+Both jobs add the rows without a product to ``quarantine`` and then publish ``catalog`` below their
 target. The catalog carries the extra column ``merged_rows``, which later passes ignore.
 """
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.names import empty_as_null
 from shelfmark.operators.ranking import newest_first
 from shelfmark.schemas import CATALOG
-from shelfmark.sources.published import publish
+from shelfmark.sources.published import PublishedTable
 from shelfmark.sources.tables import Source, read_table
 
 
@@ -38,12 +38,21 @@ def one_row_per_pair(catalog: DataFrame) -> DataFrame:
 def repair_mirror(spark: SparkSession, catalog: Source, target: str) -> DataFrame:
     """Reduce the mirror catalog to one row per product."""
     rows = read_table(spark, catalog, CATALOG)
-    publish(rows.where("product_id IS NULL"), f"{target}/quarantine")
-    return publish(one_row_per_product(rows), f"{target}/catalog")
+    return _publish_repair(rows, one_row_per_product(rows), target)
 
 
 def compact_last_seen(spark: SparkSession, catalog: Source, target: str) -> DataFrame:
     """Reduce the last-seen catalog to one row per product and extension."""
     rows = read_table(spark, catalog, CATALOG)
-    publish(rows.where("product_id IS NULL"), f"{target}/quarantine")
-    return publish(one_row_per_pair(rows), f"{target}/catalog")
+    return _publish_repair(rows, one_row_per_pair(rows), target)
+
+
+def _publish_repair(rows: DataFrame, repaired: DataFrame, target: str) -> DataFrame:
+    catalog = PublishedTable(rows.sparkSession, f"{target}/catalog", repaired.schema)
+    quarantine = PublishedTable(rows.sparkSession, f"{target}/quarantine", CATALOG)
+    # A retry aims at the same version of the catalog, and so does not quarantine the rows again.
+    run_id = f"repair for version {catalog.version.number + 1}"
+    if not quarantine.is_from_run(run_id):
+        quarantine.append(rows.where("product_id IS NULL"), run_id=run_id)
+    catalog.replace(repaired, run_id=run_id)
+    return catalog.read()

@@ -40,7 +40,8 @@ class SnapshotStore:
         last = StoragePath(self._spark, self.entries).last_child(f"{_PARTITION}*")
         snapshot_id = int(last.removeprefix(_PARTITION)) + 1 if last else 1
         path = f"{self.entries}/{_PARTITION}{snapshot_id:010d}"
-        listing.select(LISTING.names).write.parquet(path)
+        StoragePath(self._spark, f"{path}/_STARTED").create_text(taken_at.isoformat())
+        listing.select(LISTING.names).write.mode("append").parquet(path)
 
         marker = (snapshot_id, taken_at, path, taken_at + (utc_now() - began))
         local_table(self._spark, [marker], MARKERS).write.mode("append").parquet(self.markers)

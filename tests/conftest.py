@@ -15,7 +15,7 @@ pytest.register_assert_rewrite("tests.support")
 def spark() -> SparkSession:
     session = build_session(
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             # Clocks change there on 10 March 2024, which exposes any use of the session's zone.

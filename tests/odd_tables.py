@@ -12,7 +12,7 @@ from tests.support import write_table
 
 # Deliberately malformed stems: padded, signed, overflowing, hidden and in odd digits.
 BAD_STEMS = [
-    " 3", "4\t", "\x1f5 ", "77\n", "6​", "-1", "+2", "1e1", "", " ", ".7", "..8", "²",
+    " 3", "4\t", "\x1f5 ", "77\n", "6\u200b", "-1", "+2", "1e1", "", " ", ".7", "..8", "²",
     "𝟗", "½", "9223372036854775808", "8.tar", "0123 (1)", "123_front", "2 - Cópia", "Thumbs",
     "99999999999999999999 old",
 ]

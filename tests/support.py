@@ -1,11 +1,12 @@
 """Building small tables and comparing results."""
 
+import io
 import os
 import time
 import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
@@ -54,6 +55,13 @@ def assert_rows(actual: DataFrame, *expected: Sequence) -> None:
     assert bag(actual) == bag(expected)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def write_table(path: Path, rows: Iterable[Sequence], schema: StructType) -> None:
     records = [dict(zip(schema.names, row)) for row in rows]
     pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), path)
@@ -62,10 +70,11 @@ def write_table(path: Path, rows: Iterable[Sequence], schema: StructType) -> Non
 def deliver(folder: Path, rows: Iterable[Sequence], schema: StructType) -> None:
     """Add a file to a stream's input, with a later time than all that are already there."""
     folder.mkdir(exist_ok=True)
-    path = folder / f"{uuid.uuid4().hex}.parquet"
-    write_table(path, rows, schema)
+    hidden = folder / ".arriving"
+    write_table(hidden, rows, schema)
     arrival = time.time() + len(list(folder.iterdir()))
-    os.utime(path, (arrival, arrival))
+    os.utime(hidden, (arrival, arrival))
+    hidden.rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def connect(folder: Path) -> duckdb.DuckDBPyConnection:
