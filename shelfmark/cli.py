@@ -1,4 +1,4 @@
-"""The command line: one subcommand per job, whose options are the parameters of its function."""
+"""The command line: one subcommand per job or report, whose options are its parameters."""
 
 import argparse
 import dataclasses
@@ -8,139 +8,53 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from typing import Any
+from fractions import Fraction
+from functools import partial
+from typing import Any, Literal, get_args, get_origin
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfmark.history import jobs as history
-from shelfmark.models import change, families, keep
-from shelfmark.plans import cleanup, database, folders, last_seen, maintenance, mirror, repair
-from shelfmark.plans.rejects import report_rejects
-from shelfmark.queries import QUERIES
+from shelfmark.commands import HELP, JDBC_VARIABLES, JOBS, REPORTS, run_report
 from shelfmark.session import build_session
 from shelfmark.sources.database import Database
-from shelfmark.sources.published import publish
-from shelfmark.streaming import entries, snapshots, watch
-
-# Credentials stay off the command line, where other users of the machine could read them.
-_JDBC_VARIABLES = {"user": "SHELFMARK_DB_USER", "password": "SHELFMARK_DB_PASSWORD"}
-
-
-def run_query(spark: SparkSession, name: str, tables: str, target: str) -> DataFrame:
-    """Publish the result of a named query over a folder of standard tables."""
-    return publish(QUERIES[name](spark, tables), f"{target}/{name}")
-
-
-JOBS: dict[str, Callable[..., Any]] = {
-    "mirror": mirror.run_mirror,
-    "stage": mirror.stage_listing,
-    "publish-staged": mirror.publish_staged,
-    "last-seen": last_seen.run_last_seen,
-    "cleanup": cleanup.run_cleanup,
-    "rejects": report_rejects,
-    "maintenance": maintenance.run_maintenance,
-    "repair-mirror": repair.repair_mirror,
-    "compact-last-seen": repair.compact_last_seen,
-    "scan": folders.take_snapshot,
-    "scan-optional": folders.take_optional_snapshot,
-    "mirror-folders": folders.mirror_folders,
-    "last-seen-folders": folders.register_folders,
-    "plan-folder-cleanup": folders.plan_folder_cleanup,
-    "confirm-folder-cleanup": folders.confirm_folder_cleanup,
-    "mirror-database": database.mirror_database,
-    "last-seen-database": database.register_database,
-    "restore": history.restore_catalog,
-    "image-history": history.publish_image_history,
-    "carry-forward": history.stage_carried_forward,
-    "watch": watch.watch_folders,
-    "stream-mirror": snapshots.stream_mirror,
-    "stream-mirror-grace": snapshots.stream_mirror_with_grace,
-    "stream-last-seen": snapshots.stream_last_seen,
-    "stream-changes": snapshots.stream_change_feed,
-    "stream-newest-files": entries.stream_newest_files,
-    "stream-new-rejects": entries.stream_new_rejects,
-    "stream-run-counts": entries.stream_run_counts,
-    "stream-hourly-saves": entries.stream_hourly_saves,
-    "keep-model": keep.run_keep_model,
-    "change-model": change.run_change_model,
-    "name-families": families.run_name_families,
-    "query": run_query,
-}
-
-_HELP = {
-    "as_of": "the time to stamp, in ISO 8601; UTC unless it has an offset",
-    "base": "the folder that holds the roots, if they are not full paths",
-    "batch_size": "rows per fetch and per batch of inserts",
-    "catalog": "the catalog to start from; if optional, the target's own by default",
-    "connections": "the most database connections to hold at once",
-    "cutoff": "learn only from passes taken before this time",
-    "delete": "delete the products that staging lacks",
-    "dry_run": "only plan",
-    "end": "the local hour at which the opening hours end",
-    "entries": "the folder into which listing entries flow",
-    "files_per_batch": "the most input files per micro-batch",
-    "held_out_from": "learn only from verdicts given before this time",
-    "interval": "how often to run, such as '1 hour'; if empty, catch up and stop",
-    "keep_fraction": "store microseconds instead of whole seconds",
-    "listing": "the stored listing",
-    "listings": "the entries of all passes",
-    "markers": "the markers of the finished passes",
-    "mirror_catalog": "the mirror catalog to start from; the target's own by default",
-    "mode": "stamp and add pairs (upsert), only stamp (touch) or only add (insert)",
-    "moment": "the time to go back to",
-    "name": "the query",
-    "null_safe": "treat null as a value like any other",
-    "optional_roots": "only warn about missing roots",
-    "patience": "how many listings in a row must lack a product before it is deleted",
-    "reviews": "people's verdicts on cleanup candidates",
-    "roots": "a table of folders, with the column root",
-    "run_id": "a name for this pass, so that a retry does not apply it twice",
-    "seen_catalog": "the last-seen catalog to start from; the target's own by default",
-    "staging": "the staging table",
-    "start": "the local hour at which the opening hours begin",
-    "stored_zone": "the time zone whose wall-clock time the catalog stores",
-    "table": "the catalog table in the database",
-    "tables": "a folder of standard tables",
-    "taken_at": "the time to record for the pass; now by default",
-    "target": "the folder that the job publishes to",
-    "ticks": "a folder of scan requests to follow instead of the clock",
-    "upsert": "insert and update from staging",
-    "url": f"the JDBC URL; credentials come from {' and '.join(_JDBC_VARIABLES.values())}",
-    "zone": "the time zone of the opening hours",
-}
-_CHOICES = {"mode": sorted(last_seen.MODES), "name": sorted(QUERIES)}
-_PARSERS = {int: int, datetime: datetime.fromisoformat}
-
-
-def _parameters(function: Callable[..., Any]) -> list[inspect.Parameter]:
+
+_PARSERS = {int: int, float: float, Fraction: Fraction, datetime: datetime.fromisoformat}
+
+
+def _parameters(function: Callable) -> list[inspect.Parameter]:
     everything = inspect.signature(function).parameters.values()
     return [parameter for parameter in everything if parameter.name not in ("spark", "properties")]
 
 
-def _add_options(parser: argparse.ArgumentParser, function: Callable[..., Any], preset: Any) -> None:
-    """Add an option per parameter; settings objects contribute their fields, with ``preset``."""
+def _add_option(parser: argparse.ArgumentParser, name: str, kind: Any, default: Any) -> None:
+    alternatives = get_args(kind) or (kind,)
+    option: dict[str, Any] = {"help": HELP[name]}
+    if kind is bool:
+        option["action"] = argparse.BooleanOptionalAction
+    elif get_origin(kind) is Literal:
+        option["choices"] = alternatives
+    else:
+        option["type"] = _PARSERS.get(alternatives[0], str)
+
+    if default is inspect.Parameter.empty:
+        option["required"] = type(None) not in alternatives
+    elif default is not None:
+        option.update(default=default, help=f"{HELP[name]} (default: {default})")
+    parser.add_argument(f"--{name.replace('_', '-')}", **option)
+
+
+def _add_options(parser: argparse.ArgumentParser, function: Callable, preset: Any = None) -> None:
+    """Add an option per parameter. A settings object gives its fields, defaulting to ``preset``."""
     for parameter in _parameters(function):
-        kind = parameter.annotation
         default = getattr(preset, parameter.name, parameter.default)
-        if dataclasses.is_dataclass(kind):
-            _add_options(parser, kind, default)
-            continue
-        kinds = getattr(kind, "__args__", (kind,))
-        option: dict[str, Any] = {"help": _HELP[parameter.name]}
-        if kind is bool:
-            option["action"] = argparse.BooleanOptionalAction
+        if dataclasses.is_dataclass(parameter.annotation):
+            _add_options(parser, parameter.annotation, default)
         else:
-            option.update(type=_PARSERS.get(kinds[0], str), choices=_CHOICES.get(parameter.name))
-        if default is parameter.empty:
-            option["required"] = type(None) not in kinds
-        elif default is not None:
-            option.update(default=default, help=f"{option['help']} (default: {default})")
-        parser.add_argument(f"--{parameter.name.replace('_', '-')}", **option)
+            _add_option(parser, parameter.name, parameter.annotation, default)
 
 
-def _arguments(function: Callable[..., Any], options: argparse.Namespace) -> dict[str, Any]:
-    """The keyword arguments for a job or a settings object."""
+def _arguments(function: Callable, options: argparse.Namespace) -> dict[str, Any]:
+    """The keyword arguments for a job, a report or a settings object."""
     arguments = {}
     for parameter in _parameters(function):
         kind = parameter.annotation
@@ -149,34 +63,43 @@ def _arguments(function: Callable[..., Any], options: argparse.Namespace) -> dic
         else:
             arguments[parameter.name] = getattr(options, parameter.name)
     if function is Database:
-        given = {key: os.environ.get(variable) for key, variable in _JDBC_VARIABLES.items()}
+        given = {key: os.environ.get(variable) for key, variable in JDBC_VARIABLES.items()}
         arguments["properties"] = {key: value for key, value in given.items() if value is not None}
     return arguments
 
 
-def parse(argv: Sequence[str] | None) -> tuple[Callable[..., Any], dict[str, Any]]:
-    """The job that a command line asks for, and its arguments."""
+def _build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="shelfmark",
         description="Keep catalog tables in step with folders of product pictures. Inputs are "
-        "Parquet locations, tables that another job published, or table:<name>.",
+        "Parquet or CSV locations, tables that another job published, or table:<name>.",
     )
-    commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
-        description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
-        _add_options(command, job, None)
-    options = parser.parse_args(argv)
-    return JOBS[options.job], _arguments(JOBS[options.job], options)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for name, function in {**JOBS, **REPORTS}.items():
+        purpose = inspect.getdoc(function).replace("``", "")
+        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        _add_options(command, function)
+        if name in REPORTS:
+            _add_option(command, "target", str, inspect.Parameter.empty)
+    return parser
+
+
+def parse(argv: Sequence[str] | None) -> tuple[Callable, dict[str, Any]]:
+    """The function that a command line asks for, and its arguments besides the session."""
+    options = _build_parser().parse_args(argv)
+    name = options.command
+    if name in JOBS:
+        return JOBS[name], _arguments(JOBS[name], options)
+    return partial(run_report, name, target=options.target), _arguments(REPORTS[name], options)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job to its end, and print its counts as JSON if it has any."""
-    job, arguments = parse(argv)
+    """Run one command to its end, and print its counts as JSON if it has any."""
+    command, arguments = parse(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("shelfmark").setLevel(logging.INFO)
 
-    result = job(build_session(), **arguments)
+    result = command(build_session(), **arguments)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif hasattr(result, "counts"):

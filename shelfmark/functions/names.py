@@ -111,6 +111,11 @@ def product_of(name: ColumnOrName) -> Column:
     return _value(F.substring_index(name, ".", 1))
 
 
+def leading_product(name: ColumnOrName) -> Column:
+    """The product that a name points to with leading ASCII digits, as ``0123 (1).JPG`` does."""
+    return product_key(F.regexp_extract(name, r"\A[0-9]+", 0))
+
+
 def name_shape(text: ColumnOrName) -> Column:
     """Reduce each word to ``a`` and each ASCII number to ``9``: ``IMG_0042`` is ``a_9``."""
     return F.regexp_replace(F.regexp_replace(text, r"[\p{L}\p{M}]+", "a"), "[0-9]+", "9")

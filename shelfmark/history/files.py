@@ -9,6 +9,7 @@ from shelfmark.functions.times import seconds_between
 from shelfmark.history.passes import on_timeline, timeline
 from shelfmark.operators.inventory import regular_files, valid_files
 from shelfmark.operators.ranking import exact_quantiles
+from shelfmark.operators.skew import gather_unless_hot
 from shelfmark.sources.scratch import materialize
 
 _DELAY_QUANTILES = {
@@ -26,7 +27,7 @@ def _sightings(entries: DataFrame, passes: DataFrame) -> DataFrame:
     """
     history = Window.partitionBy("root", "name").orderBy("position")
     return (
-        on_timeline(regular_files(entries), passes)
+        gather_unless_hot(on_timeline(regular_files(entries), passes), ["root", "name"])
         .groupBy("root", "name", "position")
         .agg(F.max("mtime").alias("mtime"))
         .withColumns(

@@ -29,7 +29,8 @@ def restore_catalog(
 
     A stream that resumes on this target carries on with the markers that it has not yet read.
     """
-    arrived = read_table(spark, markers, MARKERS).where(F.col("finished_at") <= time_literal(moment))
+    by_then = F.col("finished_at") <= time_literal(moment)
+    arrived = read_table(spark, markers, MARKERS).where(by_then)
     entries = read_table(spark, listings, ENTRIES)
     passes = passes_to_apply(arrived, entries, hours)
     catalog = local_table(spark, [], CATALOG)

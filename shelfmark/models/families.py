@@ -74,8 +74,8 @@ def name_families(listing: DataFrame, min_share: float = 0.15) -> DataFrame:
         .withColumn("kinds", F.transform("tokens", _kind_of))
         .withColumn("layout", F.array_join("kinds", ""))
     )
-    parts = """transform(tokens, (word, place) ->
-        if(array_contains(fixed, named_struct('place', place, 'word', word)), word, kinds[place]))"""
+    is_fixed = "array_contains(fixed, named_struct('place', place, 'word', word))"
+    parts = f"transform(tokens, (word, place) -> if({is_fixed}, word, kinds[place]))"
     pattern = F.array_join(F.transform("parts", _pattern_of), "")
     return (
         lookup_few(names, _fixed_words(names, min_share), ["layout"], "left")

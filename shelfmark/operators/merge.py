@@ -95,11 +95,16 @@ def delete_unless_empty(source: DataFrame) -> str:
     return UNCHANGED if source.isEmpty() else DELETE
 
 
-def delete_missing(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Decide to delete the target rows whose key is not in the source, unless that is empty."""
+def delete_missing(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], *, guard_empty: bool = True
+) -> DataFrame:
+    """Decide to delete the target rows whose key is not in the source.
+
+    An empty source deletes nothing, unless ``guard_empty`` is switched off.
+    """
+    unmatched = delete_unless_empty(source) if guard_empty else DELETE
     found = lookup(target, with_action(source.select(*keys), UNCHANGED), keys)
-    action = F.coalesce("action", F.lit(delete_unless_empty(source)))
-    return found.select(*target.columns, action.alias("action"))
+    return found.select(*target.columns, F.coalesce("action", F.lit(unmatched)).alias("action"))
 
 
 def changed_rows(

@@ -52,6 +52,14 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return F.broadcast(local_table(spark, found, largest.schema)) if found else None
 
 
+def gather_unless_hot(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by ``keys``, so that an aggregate and a window within them share one shuffle.
+
+    If a key is hot the rows stay where they are, and the aggregate reduces them before its own.
+    """
+    return rows.repartition(*keys) if hot_keys(rows, keys) is None else rows
+
+
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool = False
 ) -> DataFrame:

@@ -35,6 +35,11 @@ class PreparedPass:
     actions: Counts
 
 
+def catalog_table(spark: SparkSession, target: str) -> PublishedTable:
+    """Open the catalog that a job publishes."""
+    return PublishedTable(spark, f"{target}/catalog", CATALOG)
+
+
 def count_actions(decisions: DataFrame, tally: Observation) -> DataFrame:
     """Have ``tally`` count the rows per action while the decisions are being written."""
     counters = [F.expr(f"count_if(action = '{action}') AS `{action}`") for action in ACTIONS]
@@ -42,7 +47,7 @@ def count_actions(decisions: DataFrame, tally: Observation) -> DataFrame:
 
 
 def untouched(catalog: DataFrame, counts: Counts) -> PassResult:
-    """The result of a pass that had nothing to apply and so wrote nothing."""
+    """The result of a pass that had nothing to apply."""
     log.warning("Nothing to apply, so the catalog is left alone: %s", counts)
     return PassResult(catalog, with_action(catalog, UNCHANGED), counts)
 
@@ -59,7 +64,7 @@ class CatalogPass:
     def __init__(
         self, spark: SparkSession, catalog: Source | None, target: str, run_id: str | None = None
     ) -> None:
-        self._table = PublishedTable(spark, f"{target}/catalog", CATALOG)
+        self._table = catalog_table(spark, target)
         self._run_id = run_id
         self.before = self._table.read() if catalog is None else read_table(spark, catalog, CATALOG)
 
@@ -87,6 +92,15 @@ class CatalogPass:
         log.info("Published %s: %s", self._table.location, totals)
         return self.result()
 
+    def skip(self, counts: Counts) -> PassResult:
+        """End a pass that has nothing to apply.
+
+        A new target is still given the starting catalog, so that the next pass continues from it.
+        """
+        if not self._table.version.number:
+            self._table.replace(self.before)
+        return untouched(self.before, counts)
+
     def result(self) -> PassResult:
         """Read back what the pass published."""
         notes = self._table.version.notes

@@ -131,7 +131,7 @@ def plan_folder_cleanup(
     base: str | None = None,
     dry_run: bool = False,
 ) -> CleanupResult:
-    """Judge every file in real folders and publish the plan of those to remove.
+    """Classify every file in real folders and publish the plan of those to remove.
 
     Carrying the plan out is left to the owner of the share, after which ``confirm_folder_cleanup``
     reports how it went. A new plan holds only the candidates that are still there.

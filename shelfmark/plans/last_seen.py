@@ -5,18 +5,19 @@ Its catalog is keyed differently from the mirror's, so the two jobs must not sha
 
 from datetime import datetime
 from functools import partial
+from typing import Literal
 
 from pyspark.sql import SparkSession
 
 from shelfmark.operators import touch
 from shelfmark.operators.inventory import seen_pairs
-from shelfmark.plans.catalog import CatalogPass, PassResult, PreparedPass, untouched
+from shelfmark.plans.catalog import CatalogPass, PassResult, PreparedPass
 from shelfmark.plans.rejects import report_rejects
 from shelfmark.schemas import LISTING
 from shelfmark.session import run_together
 from shelfmark.sources.tables import Source, read_table
 
-MODES = {
+_MODES = {
     "upsert": touch.touch_upsert,
     "touch": touch.touch_existing,
     "insert": touch.insert_if_absent,
@@ -30,7 +31,7 @@ def run_last_seen(
     target: str,
     as_of: datetime,
     *,
-    mode: str = "upsert",
+    mode: Literal["upsert", "touch", "insert"] = "upsert",
     null_safe: bool = False,
     run_id: str | None = None,
 ) -> PassResult:
@@ -40,7 +41,7 @@ def run_last_seen(
     pairs (``touch``) or new ones (``insert``). Unless ``null_safe`` is set, a file without
     extension adds a row in every pass, so give a ``run_id`` to passes that may be retried.
     """
-    decide = MODES[mode]
+    decide = _MODES[mode]
     this_pass = CatalogPass(spark, catalog, target, run_id)
     if this_pass.is_published:
         return this_pass.result()
@@ -53,5 +54,5 @@ def run_last_seen(
 
     report, prepared = run_together(spark, partial(report_rejects, spark, listing, target), prepare)
     if not report.counts["valid_files"]:
-        return untouched(this_pass.before, report.counts)
+        return this_pass.skip(report.counts)
     return this_pass.publish(prepared, report.counts)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.operators import merge
 from shelfmark.operators.mirror import DEFAULT_RULES, KEYS, VALUES, MirrorRules, newest_pictures
-from shelfmark.plans.catalog import CatalogPass, Counts, PassResult, untouched
+from shelfmark.plans.catalog import CatalogPass, Counts, PassResult
 from shelfmark.plans.rejects import report_rejects
 from shelfmark.schemas import CATALOG, LISTING
 from shelfmark.session import run_together
@@ -56,7 +56,7 @@ def run_mirror(
     )
     counts = {**report.counts, **staging.counts}
     if not counts["products"]:
-        return untouched(this_pass.before, counts)
+        return this_pass.skip(counts)
     decisions = _mirror_decisions(this_pass.before, staging.rows, rules.null_safe, merge.DELETE)
     return this_pass.publish(this_pass.prepare(decisions), counts)
 
@@ -84,17 +84,18 @@ def publish_staged(
 ) -> PassResult:
     """Apply a filled staging table to the catalog; an empty one changes nothing.
 
-    Switch ``delete`` off for a listing that may be incomplete, or ``upsert`` off only to prune.
+    Staging must hold each product once. Switch ``delete`` off for a listing that may be
+    incomplete, or ``upsert`` off only to prune.
     """
     this_pass = CatalogPass(spark, catalog, target)
     staged = read_table(spark, staging, CATALOG)
     if not (upsert or delete) or staged.isEmpty():
-        return untouched(this_pass.before, {})
+        return this_pass.skip({})
     if upsert:
         unmatched = merge.DELETE if delete else merge.UNCHANGED
         decisions = _mirror_decisions(this_pass.before, staged, null_safe, unmatched)
     else:
-        decisions = merge.delete_missing(this_pass.before, staged, KEYS)
+        decisions = merge.delete_missing(this_pass.before, staged, KEYS, guard_empty=False)
     return this_pass.publish(this_pass.prepare(decisions))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmark.operators.merge import INSERT
 from shelfmark.operators.mirror import MirrorRules
 from shelfmark.plans import mirror, repair
-from shelfmark.plans.catalog import PassResult
+from shelfmark.plans.catalog import PassResult, catalog_table
 from shelfmark.plans.cleanup import run_cleanup
 from shelfmark.plans.last_seen import run_last_seen
 from shelfmark.plans.maintenance import run_maintenance
@@ -20,8 +20,9 @@ def _mirror(spark: SparkSession, folder: str, rules: MirrorRules) -> PassResult:
 
 
 def _publish_staged(spark: SparkSession, folder: str, **steps: bool) -> PassResult:
-    staging, catalog = table_path(folder, "staged_images"), table_path(folder, "image_catalog")
-    return mirror.publish_staged(spark, staging, catalog, scratch_folder(spark, "mirror"), **steps)
+    target = scratch_folder(spark, "mirror")
+    catalog_table(spark, target).adopt(table_path(folder, "image_catalog"))
+    return mirror.publish_staged(spark, table_path(folder, "staged_images"), None, target, **steps)
 
 
 def _last_seen(spark: SparkSession, folder: str, mode: str, null_safe: bool = False) -> PassResult:

@@ -15,14 +15,14 @@ from shelfmark.operators.skew import lookup
 _BACKDATED = "coalesce(new.updated_at < old.updated_at, false)"
 
 
-def staged_differences(catalog: DataFrame, staged: DataFrame) -> DataFrame:
+def staged_differences(catalog: DataFrame, staging: DataFrame) -> DataFrame:
     """The catalog rows that differ from staging, counting changes to and from null.
 
     ``hidden_by_null`` marks those that the default merge misses, and ``backdated`` those that
     would go back in time.
     """
     noticed = merge.row_changed(F.col("old"), F.col("new"), mirror.VALUES)
-    changed = merge.changed_rows(catalog, staged, mirror.KEYS, mirror.VALUES, null_safe=True)
+    changed = merge.changed_rows(catalog, staging, mirror.KEYS, mirror.VALUES, null_safe=True)
     return changed.withColumn("hidden_by_null", ~noticed).selectExpr(
         "product_id",
         "old.extension AS old_extension",
@@ -73,18 +73,18 @@ def audit(catalog: DataFrame, name: str, keys: Sequence[str], as_of: datetime) -
     )
 
 
-def catalog_audit(images: DataFrame, seen: DataFrame, as_of: datetime) -> DataFrame:
+def catalog_audit(mirror_catalog: DataFrame, seen_catalog: DataFrame, as_of: datetime) -> DataFrame:
     """The audits of the mirror catalog and of the last-seen catalog."""
-    return audit(images, "image_catalog", mirror.KEYS, as_of).unionByName(
-        audit(seen, "seen_catalog", touch.KEYS, as_of)
+    return audit(mirror_catalog, "image_catalog", mirror.KEYS, as_of).unionByName(
+        audit(seen_catalog, "seen_catalog", touch.KEYS, as_of)
     )
 
 
-def compare_catalogs(images: DataFrame, seen: DataFrame) -> DataFrame:
+def compare_catalogs(mirror_catalog: DataFrame, seen_catalog: DataFrame) -> DataFrame:
     """Per product, whether the last-seen catalog knows every extension that the mirror holds."""
     extension = "lower(coalesce(extension, '')) AS extension"
-    rows = images.selectExpr("product_id", extension, "true AS in_mirror").unionByName(
-        seen.selectExpr("product_id", extension, "false AS in_mirror")
+    rows = mirror_catalog.selectExpr("product_id", extension, "true AS in_mirror").unionByName(
+        seen_catalog.selectExpr("product_id", extension, "false AS in_mirror")
     )
     status = """CASE WHEN seen_rows = 0 THEN 'mirror_only'
                      WHEN mirror_rows = 0 THEN 'seen_only'
@@ -105,11 +105,11 @@ def compare_catalogs(images: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def stale_seen_pairs(
-    seen: DataFrame, listing: DataFrame, as_of: datetime, min_days: int = 30
+    seen_catalog: DataFrame, listing: DataFrame, as_of: datetime, min_days: int = 30
 ) -> DataFrame:
     """The last-seen pairs that have no file and were last seen ``min_days`` or more ago."""
     days_unseen = (time_literal(as_of) - F.col("last_seen")).cast("interval day").cast("bigint")
-    known = seen.where("product_id IS NOT NULL").fillna({"extension": ""})
+    known = seen_catalog.where("product_id IS NOT NULL").fillna({"extension": ""})
     overdue = (
         known.groupBy(*touch.KEYS)
         .agg(F.max("updated_at").alias("last_seen"))

@@ -1,11 +1,11 @@
-"""The files that the sync ignores: why, which habits produce them, and which can be saved."""
+"""Badly named files: what is wrong, which habits produce them, and which can be saved."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions import names
 from shelfmark.operators.cleanup import is_candidate, is_removable
-from shelfmark.operators.inventory import pictured_products, rejected_files
+from shelfmark.operators.inventory import pictured_products, regular_files, rejected_files
 from shelfmark.operators.ranking import newest_first
 from shelfmark.operators.skew import lookup
 
@@ -38,10 +38,9 @@ def rescue_misnamed_files(listing: DataFrame) -> DataFrame:
     A candidate points to the product whose id its name starts with, as ``0123 (1).JPG`` does to
     123. The newest of a product's candidates is the one to rename.
     """
-    leading_number = F.regexp_extract("name", r"\A[0-9]+", 0)
     pointed_to = (
         listing.where(is_candidate())
-        .withColumn("product_id", names.product_key(leading_number))
+        .withColumn("product_id", names.leading_product("name"))
         .where("product_id IS NOT NULL")
         .groupBy("product_id", "root", "name")
         .agg(F.max("mtime").alias("mtime"))
@@ -71,3 +70,20 @@ def reject_name_patterns(listing: DataFrame) -> DataFrame:
             F.expr("min(name) AS example"),
         )
     )
+
+
+def case_collisions(listing: DataFrame) -> DataFrame:
+    """Files of one folder whose names differ only in case.
+
+    A share that ignores case shows just one of them, and copying to it overwrites the others.
+    ``newest_name`` is the one to keep.
+    """
+    return (
+        regular_files(listing)
+        .groupBy("root", "name")
+        .agg(F.max("mtime").alias("mtime"))
+        .groupBy("root", F.lower("name").alias("folded_name"))
+        .agg(F.count("*").alias("files"), F.min(newest_first("mtime", "name")).alias("newest"))
+        .where("files > 1")
+        .selectExpr("root", "folded_name", "files", "newest.name AS newest_name")
+    )

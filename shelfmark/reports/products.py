@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.operators.inventory import valid_files
+from shelfmark.functions.names import leading_product, strip_space
+from shelfmark.operators.inventory import pictured_products, rejected_files, valid_files
 from shelfmark.operators.skew import lookup
 
 
@@ -45,3 +46,30 @@ def orphan_images(listing: DataFrame, products: DataFrame) -> DataFrame:
             F.expr("max(mtime) AS newest_mtime"),
         )
     )
+
+
+def deletes_to_check(
+    listing: DataFrame, mirror_catalog: DataFrame, seen_catalog: DataFrame, products: DataFrame
+) -> DataFrame:
+    """The active products that are in the mirror catalog but have no valid file any more.
+
+    The next pass will take their picture away. ``last_seen`` tells when a file was last recorded,
+    and ``misnamed_files`` counts the rejected files that start with the id and might be renamed.
+    """
+    keys = ["product_id"]
+    published = mirror_catalog.select(keys).distinct()
+    seen = seen_catalog.groupBy(keys).agg(F.max("updated_at").alias("last_seen"))
+    misnamed = (
+        rejected_files(listing)
+        .groupBy(leading_product(strip_space("name")).alias("product_id"))
+        .agg(F.expr("count(DISTINCT root, name) AS misnamed_files"))
+    )
+    return (
+        products.where("is_active")
+        .join(published, keys, "left_semi")
+        .join(pictured_products(listing), keys, "left_anti")
+        .join(seen, keys, "left")
+        .join(misnamed, keys, "left")
+        .fillna({"misnamed_files": 0})
+        .select("product_id", "category", "last_seen", "misnamed_files")
+    )

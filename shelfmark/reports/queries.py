@@ -11,6 +11,11 @@ def folder_health(spark: SparkSession, folder: str) -> DataFrame:
     return listing.folder_health(load(spark, folder, "file_listing"))
 
 
+def folder_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """The folders' counts added up for each share and volume above them."""
+    return listing.folder_tree(load(spark, folder, "file_listing"))
+
+
 def extension_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Which file types the folders hold and which of them reach the catalog."""
     return listing.extension_mix(load(spark, folder, "file_listing"))
@@ -41,6 +46,11 @@ def reject_name_patterns(spark: SparkSession, folder: str) -> DataFrame:
     return misnamed.reject_name_patterns(load(spark, folder, "file_listing"))
 
 
+def case_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of one folder whose names differ only in case."""
+    return misnamed.case_collisions(load(spark, folder, "file_listing"))
+
+
 def file_local_times(spark: SparkSession, folder: str) -> DataFrame:
     """Modification times as local wall-clock time and as ISO 8601 text."""
     return hours.file_local_times(load(spark, folder, "file_listing"))
@@ -105,3 +115,9 @@ def orphan_images(spark: SparkSession, folder: str) -> DataFrame:
     return products.orphan_images(
         load(spark, folder, "file_listing"), load(spark, folder, "product_master")
     )
+
+
+def deletes_to_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The active products that are about to lose their picture, with clues to getting it back."""
+    tables = ("file_listing", "image_catalog", "seen_catalog", "product_master")
+    return products.deletes_to_check(*(load(spark, folder, name) for name in tables))

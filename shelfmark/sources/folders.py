@@ -1,7 +1,7 @@
 """List real folders from the executors, which must all have them mounted at the same path.
 
 Spark's ``binaryFile`` source cannot serve here: it skips empty and hidden files, expands globs and
-takes ``key=value`` subfolders for partitions, and every file that a listing misses becomes a delete.
+takes ``key=value`` subfolders for partitions. Every file that a listing misses becomes a delete.
 """
 
 import errno

@@ -7,6 +7,7 @@ so data and progress can never disagree. Nothing is ever overwritten or deleted.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
@@ -107,6 +108,24 @@ class PublishedTable:
             raise ConcurrentPublishError(message) from error
         self.version = version
 
+    def has_only_drafts(self) -> bool:
+        """Whether a job began to write this table but has never published it."""
+        drafts = StoragePath(self.spark, f"{self.location}/{_DATA}")
+        return not self.version.number and drafts.last_child("*") is not None
+
+    def obsolete_folders(self, versions_to_keep: int) -> list[str]:
+        """The folders that only older versions use, for a retention tool to remove."""
+
+        def used_by(numbers: range) -> set[str]:
+            text = "".join(self._version_file(number).read_text() for number in numbers)
+            return set(re.findall(rf'"({_DATA}\w+)', text))
+
+        if versions_to_keep < 1:
+            raise ValueError("The current version must be kept")
+        numbers = range(1, self.version.number + 1)
+        obsolete = used_by(numbers[:-versions_to_keep]) - used_by(numbers[-versions_to_keep:])
+        return sorted(map(self.path_of, obsolete))
+
     def _version_file(self, number: int) -> StoragePath:
         return StoragePath(self.spark, f"{self.location}/{_VERSIONS}/{number:010d}.json")
 

@@ -17,6 +17,7 @@ Source = str | DataFrame
 LISTED_AT = datetime(2024, 3, 11, 12)
 
 _METASTORE = "table:"
+_CSV_OPTIONS = {"header": True, "enforceSchema": False, "escape": '"', "mode": "FAILFAST"}
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -25,12 +26,19 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def read_table(spark: SparkSession, source: Source, schema: StructType) -> DataFrame:
-    """Read a Parquet location, a published table, a ``table:<name>`` or a ready DataFrame."""
+    """Read Parquet, a ``.csv`` with a header, a published table or a ``table:<name>``.
+
+    A DataFrame is passed through, so that jobs can feed one another.
+    """
     if not isinstance(source, str):
         return conform(source, schema)
     if source.startswith(_METASTORE):
         return conform(spark.table(source.removeprefix(_METASTORE)), schema)
+    if source.endswith(".csv"):
+        return spark.read.csv(source, schema, **_CSV_OPTIONS)
     published = PublishedTable(spark, source, schema)
+    if published.has_only_drafts():
+        raise FileNotFoundError(f"{source} has never been published")
     if published.version.number:
         return published.read()
     return spark.read.schema(schema).parquet(source)

@@ -52,7 +52,8 @@ catalogs AS (
     WITH RECURSIVE replayed AS (
         SELECT * FROM offers WHERE step = 1
         UNION ALL
-        SELECT step, product_id, if(takes, extension, held_extension), if(takes, updated_at, held_at)
+        SELECT step, product_id,
+               if(takes, extension, held_extension), if(takes, updated_at, held_at)
         FROM (
             SELECT o.*, c.extension AS held_extension, c.updated_at AS held_at,
                    c.product_id IS NULL

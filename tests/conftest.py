@@ -10,6 +10,9 @@ from shelfmark.session import build_session
 
 pytest.register_assert_rewrite("tests.support")
 
+# The tests run thousands of tiny jobs, which never repay the optimizing compiler.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Duser.timezone=UTC"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -21,8 +24,7 @@ def spark() -> SparkSession:
             # Clocks change there on 10 March 2024, which exposes any use of the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "4g",
-            # The tests run thousands of tiny jobs, which never repay the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
         }
     )
     session.sparkContext.setLogLevel("OFF")

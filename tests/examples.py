@@ -1,4 +1,4 @@
-"""One made-up folder and catalog, with a case for each rule, and the outcomes worked out by hand."""
+"""One made-up folder and catalog, with a case for each rule, and outcomes worked out by hand."""
 
 from tests.support import at
 

@@ -10,15 +10,15 @@ from random import Random
 from shelfmark.schemas import TABLES
 from tests.support import write_table
 
-# Deliberately malformed stems: padded, signed, overflowing, hidden and in odd digits.
-BAD_STEMS = [
-    " 3", "4\t", "\x1f5 ", "77\n", "6\u200b", "-1", "+2", "1e1", "", " ", ".7", "..8", "²",
-    "𝟗", "½", "9223372036854775808", "8.tar", "0123 (1)", "123_front", "2 - Cópia", "Thumbs",
-    "99999999999999999999 old",
-]
+# Deliberately malformed stems, made up for the tests.
+PADDED = [" 3", "4\t", "\x1f5\u2003", "77\n"]
+UNUSABLE_NUMBERS = ["²", "𝟗", "9223372036854775808"]
+NEARLY_NUMBERS = ["6\u200b", "-1", "+2", "1e1", "½", ".7", "..8", "8.tar", "", " "]
+WORDS = ["0123 (1)", "123_front", "2 - Cópia", "Thumbs", "99999999999999999999 old"]
+BAD_STEMS = PADDED + UNUSABLE_NUMBERS + NEARLY_NUMBERS + WORDS
 GOOD_STEMS = [*map(str, range(12)), "00", "007", "١٠", "１1", "0" * 60 + "5", "9223372036854775807"]
 SUFFIXES = [".jpg", ".jpg", ".JPG", ".png", "", ".", ".jpg ", ". ", ".CÓPIA"]
-ROOTS = ["/a", "/a ", "/B", "/c [50%]", "/～", "/\U0001f4e6"]
+ROOTS = ["/a", "/a ", "/a/B", "/a/B/c [50%]", "/～", "/\U0001f4e6"]
 EXTENSIONS = ["jpg", "jpg", "JPG", "png", "jpg ", " ", "", "cópia", None]
 TIMES = [
     None,

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from shelfmark import cli
+from shelfmark.commands import JOBS, REPORTS
 from shelfmark.functions.times import OpeningHours
 from shelfmark.schemas import BIGINT, CATALOG, LISTING, schema
 from shelfmark.sources.tables import read_table
@@ -27,7 +28,8 @@ def listing(tmp_path):
 def test_mirror_prints_its_counts(spark, tmp_path, listing, target, capsys):
     catalog = tmp_path / "catalog.parquet"
     write_table(catalog, examples.CATALOG_BEFORE, CATALOG)
-    cli.main(["mirror", f"--listing={listing}", f"--catalog={catalog}", f"--target={target}", "--null-safe"])
+    locations = [f"--listing={listing}", f"--catalog={catalog}", f"--target={target}"]
+    cli.main(["mirror", *locations, "--null-safe"])
     assert json.loads(capsys.readouterr().out)["update"] == 6
     published = read_table(spark, f"{target}/catalog", CATALOG)
     assert_rows(published, *examples.surviving(examples.NULL_SAFE_DECISIONS))
@@ -40,16 +42,15 @@ def test_times_may_carry_an_offset(spark, listing, target):
     assert_rows(stamps, [at("12:00")])
 
 
-def test_a_named_query_is_published(spark, tmp_path, target):
-    write_table(tmp_path / "file_listing.parquet", examples.ENTRIES, LISTING)
-    cli.main(["query", "--name=run_counts", f"--tables={tmp_path}", f"--target={target}"])
+def test_a_report_is_published(spark, listing, target):
+    cli.main(["run-counts", f"--listing={listing}", f"--target={target}"])
     counts = schema(valid_files=BIGINT, unique_keys=BIGINT)
-    assert_rows(read_table(spark, f"{target}/run_counts", counts), (12, 8))
+    assert_rows(read_table(spark, f"{target}/run-counts", counts), (12, 8))
 
 
 def test_settings_objects_are_built_from_options_and_presets():
-    _, arguments = cli.parse(["watch", "--roots=r", "--target=t", "--start=8", "--zone=Europe/Rome"])
-    assert arguments["hours"] == OpeningHours(8, 19, "Europe/Rome")
+    _, arguments = cli.parse(["watch", "--roots=r", "--target=t", "--start=8", "--zone=Asia/Tokyo"])
+    assert arguments["hours"] == OpeningHours(8, 19, "Asia/Tokyo")
     assert arguments["pace"] == Pace("1 hour")
 
 
@@ -62,9 +63,9 @@ def test_database_credentials_come_from_the_environment(monkeypatch):
     assert arguments["catalog"].database.properties == {"user": "nobody", "password": "made-up"}
 
 
-@pytest.mark.parametrize("job", cli.JOBS)
-def test_every_job_has_help(job, capsys):
+@pytest.mark.parametrize("command", [*JOBS, *REPORTS])
+def test_every_command_has_help(command, capsys):
     with pytest.raises(SystemExit) as stop:
-        cli.parse([job, "--help"])
+        cli.parse([command, "--help"])
     assert stop.value.code == 0
     assert "--target" in capsys.readouterr().out

@@ -85,7 +85,9 @@ def test_optional_roots_only_warn_when_missing(spark, tmp_path, target, caplog):
     save(tmp_path / "bare" / "subfolder")
     roots = roots_of(spark, "full", "bare", "f*")
     scan = folders.take_optional_snapshot(spark, roots, target, base=str(tmp_path))
-    assert_rows(scan.roots, ("full", True, 2, SAVED), ("bare", True, 0, None), ("f*", False, 0, None))
+    assert_rows(
+        scan.roots, ("full", True, 2, SAVED), ("bare", True, 0, None), ("f*", False, 0, None)
+    )
     assert "'f*'" in caplog.text
 
 
@@ -124,8 +126,8 @@ def test_the_service_survives_a_failed_pass_and_feeds_the_mirror(spark, tmp_path
     folder, ticks = tmp_path / ROOT, tmp_path / "ticks"
     deliver(ticks, [[at("09:00")]], watch.TICKS)
     deliver(ticks, [[at("10:00")]], watch.TICKS)
-    pace = Pace("100 milliseconds", files_per_batch=1)
-    service = watch.watch_folders(spark, roots_of(spark, folder), target, ticks=str(ticks), pace=pace)
+    roots, pace = roots_of(spark, folder), Pace("100 milliseconds", files_per_batch=1)
+    service = watch.watch_folders(spark, roots, target, ticks=str(ticks), pace=pace)
     try:
         service.processAllAvailable()
         for clock, name in [("11:00", "1.jpg"), ("12:00", "2.jpg"), ("22:00", "3.jpg")]:
@@ -144,7 +146,8 @@ def test_the_service_survives_a_failed_pass_and_feeds_the_mirror(spark, tmp_path
     )
     mirror = str(tmp_path / "mirror")
     stream_mirror(spark, f"{target}/markers", f"{target}/entries", mirror).awaitTermination()
-    assert_rows(read_table(spark, f"{mirror}/catalog", CATALOG), (1, "jpg", STORED), (2, "jpg", STORED))
+    catalog = read_table(spark, f"{mirror}/catalog", CATALOG)
+    assert_rows(catalog, (1, "jpg", STORED), (2, "jpg", STORED))
 
 
 def test_the_service_ticks_by_the_clock_in_utc(spark, tmp_path, target):

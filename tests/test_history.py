@@ -81,7 +81,9 @@ def test_a_gap_ends_a_version_and_makes_a_product_flap(spark):
 
 
 def test_a_refused_snapshot_is_never_a_baseline(spark):
-    story = history(spark, "a/1 a/2 a/3 a/4 a/5", "a/9", "a/1 a/9", "a/1 a/2 a/3 a/4", "a/1 a/2 a/3")
+    story = history(
+        spark, "a/1 a/2 a/3 a/4 a/5", "a/9", "a/1 a/9", "a/1 a/2 a/3 a/4", "a/1 a/2 a/3"
+    )
     assert_rows(
         products.guarded_replay(*story),
         (10, None, 5, 5, 0, True),

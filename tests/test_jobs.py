@@ -135,7 +135,10 @@ def test_cleanup_goes_by_the_latest_verdict(spark, target):
         ("disputed", "10:00", False),
         ("disputed", "10:00", True),
     ]
-    rows = [(n, "/pictures", name, at(clock), keep) for n, (name, clock, keep) in enumerate(verdicts)]
+    rows = [
+        (number, "/pictures", name, at(clock), verdict)
+        for number, (name, clock, verdict) in enumerate(verdicts)
+    ]
     listing = listing_of(spark, "kept", "overruled", "disputed", "unreviewed", "1.jpg")
     result = run_cleanup(spark, listing, target, reviews=local_table(spark, rows, REVIEWS))
     assert_rows(result.listing.select("name"), ["kept"], ["disputed"], ["1.jpg"])

@@ -15,11 +15,10 @@ from tests.support import assert_rows, at, bag, catalog_of, listing_of
 EIGHT, NOON = at("08:00"), at("12:00")
 
 _times = st.sampled_from([None, EIGHT, TEN])
-_names = st.builds(str.__add__, st.sampled_from([*"1234", "01", "x"]), st.sampled_from(["", ".a", ".A"]))
+_names = st.sampled_from([stem + end for stem in [*"1234x", "01"] for end in ["", ".a", ".A"]])
+_products, _extensions = st.sampled_from([None, 1, 2, 5]), st.sampled_from([None, "a", "A"])
 files = st.lists(st.tuples(_names, _times), max_size=10)
-rows = st.lists(
-    st.tuples(st.sampled_from([None, 1, 2, 5]), st.sampled_from([None, "a", "A"]), _times), max_size=8
-)
+rows = st.lists(st.tuples(_products, _extensions, _times), max_size=8)
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 
 
@@ -114,7 +113,7 @@ def test_null_safe_touch_and_insert_add_up_to_the_upsert(spark):
 @few_examples
 @given(files, rows)
 def test_last_seen_never_loses_a_row_and_stamps_every_file(spark, listed, held):
-    seen = seen_pairs(listing_of(spark, *listed))
-    after = touch.touch_upsert(catalog_of(spark, *held), seen, touch.KEYS, touch.TIME, NOON).collect()
+    seen, catalog = seen_pairs(listing_of(spark, *listed)), catalog_of(spark, *held)
+    after = touch.touch_upsert(catalog, seen, touch.KEYS, touch.TIME, NOON).collect()
     assert bag(row[:2] for row in after if row.action != "insert") == bag(row[:2] for row in held)
     assert {row[:2] for row in after if row.updated_at == NOON} == set(bag(seen))

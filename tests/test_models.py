@@ -19,14 +19,14 @@ from shelfmark.specs import with_definitions
 from tests.odd_tables import dirty_tables, write_tables
 from tests.support import assert_matches_sql, assert_rows, bag, listing_of
 
-CHANGED_LATER_SQL = f"""
+CHANGED_LATER_SQL = with_definitions(f"""
 WITH timed AS (SELECT *, taken_at < TIMESTAMP '{FORECAST_FROM}' AS is_earlier
                FROM snapshot_valid JOIN usable USING (snapshot_id)),
 earlier AS (SELECT * FROM timed WHERE is_earlier),
 unseen AS (SELECT * FROM timed ANTI JOIN earlier USING (root, name, mtime) WHERE mtime IS NOT NULL)
 SELECT DISTINCT product_id, product_id IN (SELECT product_id FROM unseen) AS changed_later
 FROM earlier
-"""
+""")
 
 
 def area_under_roc(cases):
@@ -58,7 +58,8 @@ def test_keep_model_ranks_verdicts_that_it_has_never_seen(spark, data_dir, targe
 
 @pytest.mark.parametrize(("verdict", "chance"), [(None, 0.5), (True, 0.75), (False, 0.25)])
 def test_keep_model_falls_back_on_the_base_rate(spark, target, verdict, chance):
-    rows = [(1, "/a", "", datetime(2023, 5, 1), verdict), (2, "", "x", datetime(2023, 5, 1), verdict)]
+    in_may = datetime(2023, 5, 1)
+    rows = [(1, "/a", "", in_may, verdict), (2, "", "x", in_may, verdict)]
     reviews = local_table(spark, [*rows, (3, "/a", "y", HELD_OUT_FROM, True)], REVIEWS)
     result = run_keep_model(spark, reviews, listing_of(spark), target, HELD_OUT_FROM)
     assert_rows(result.scores, (1, False, chance), (2, False, chance), (3, True, chance))
@@ -69,7 +70,7 @@ def test_change_model_predicts_later_passes_without_seeing_them(spark, data_dir,
     folder = data_dir / "sf0.01"
     markers, entries = load_snapshots(spark, str(folder))
     result = run_change_model(spark, markers, entries, target, FORECAST_FROM)
-    assert_matches_sql(result.scores.drop("change_score"), folder, with_definitions(CHANGED_LATER_SQL))
+    assert_matches_sql(result.scores.drop("change_score"), folder, CHANGED_LATER_SQL)
     area = area_under_roc(result.scores.drop("product_id").collect())
     assert area >= 0.7
     assert result.quality.area_under_roc == pytest.approx(area, abs=0.005)
@@ -86,14 +87,14 @@ def test_models_score_every_row_of_odd_tables(spark, tmp_path, tables):
     keep = QUERIES["cleanup_keep_model"](spark, str(folder)).collect()
     assert len(keep) == len(tables.get("cleanup_reviews", []))
     change = QUERIES["image_change_model"](spark, str(folder))
-    assert_matches_sql(change.drop("change_score"), folder, with_definitions(CHANGED_LATER_SQL))
+    assert_matches_sql(change.drop("change_score"), folder, CHANGED_LATER_SQL)
     assert all(0 <= row[-1] <= 1 for row in keep + change.collect())
 
 
 def test_families_separate_habits_but_not_their_varying_words(spark, target):
     views = ["front", "back", "side", "top", "box", "label", "sem fundo", "商品"]
     habits = {
-        "img_<number>.<picture>": [f"IMG_{n:04}.{kind}" for n in range(3) for kind in ("jpg", "PNG")],
+        "img_<number>.<picture>": ["img_7.PNG", *(f"IMG_{n:04}.jpg" for n in range(5))],
         "prod_<number>.<picture>": [f"prod_{n}.jpeg" for n in range(9)],
         "<number>_<word>.<picture>": [f"{n}_{view}.jpg" for n in range(2) for view in views],
         "~<code>.tmp": ["~00a709b2.tmp", "~a1c80471.tmp", "~f0cda3be.tmp"],
@@ -112,4 +113,5 @@ def test_every_reject_gets_one_family_whose_pattern_matches_it(spark, data_dir):
     odd = local_table(spark, dirty_tables(seed=4)["file_listing"], LISTING)
     listing = load(spark, str(data_dir / "sf0.01"), "file_listing").union(odd)
     members = name_families(listing).where("rlike(lower(name), pattern)")
-    assert bag(members.select("name", "files")) == bag(rejected_files(listing).groupBy("name").count())
+    rejects = rejected_files(listing).groupBy("name").count()
+    assert bag(members.select("name", "files")) == bag(rejects)

@@ -16,7 +16,7 @@ from tests.odd_tables import BAD_STEMS, GOOD_STEMS, SUFFIXES
 
 def read_in_python(name):
     stem, dotted = os.path.splitext(name)
-    usable = stem.isdecimal() and max(stem) <= "￿" and int(stem) < 2**63
+    usable = stem.isdecimal() and max(stem) <= "\uffff" and int(stem) < 2**63
     key = int(stem) if usable else None
     return {
         "name": name,
@@ -35,7 +35,8 @@ def read_in_python(name):
 
 def assert_read_alike(spark, samples):
     stem, is_product = names.file_stem("name"), names.is_product_name("name")
-    parsed = local_table(spark, zip(samples), schema(name=TEXT)).repartition(4).withColumns(
+    table = local_table(spark, zip(samples), schema(name=TEXT)).repartition(4)
+    parsed = table.withColumns(
         {
             "stem": stem,
             "extension": names.file_extension("name"),
@@ -56,8 +57,8 @@ def assert_read_alike(spark, samples):
 
 
 def test_all_short_names(spark):
-    lengths = range(7)
-    assert_read_alike(spark, ["".join(n) for k in lengths for n in itertools.product(".7a \n", repeat=k)])
+    by_length = (itertools.product(".7a \n", repeat=length) for length in range(7))
+    assert_read_alike(spark, ["".join(name) for name in itertools.chain(*by_length)])
 
 
 def test_every_character_as_a_stem(spark):
@@ -72,14 +73,14 @@ def test_awkward_names(spark):
 
 
 @settings(max_examples=10, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.text("0019..٣²𝟗  \x85-+eÉ商", max_size=24), min_size=30, max_size=60))
+@given(st.lists(st.text("0019..٣²𝟗 \xa0\x85-+eÉ商", max_size=24), min_size=30, max_size=60))
 def test_random_names(spark, samples):
     assert_read_alike(spark, samples)
 
 
 @pytest.mark.parametrize(
     ("text", "shape"),
-    [("IMG_0042", "a_9"), ("12 - Cópia", "9 - a"), ("商品7²", "a9²"), ("", "")],
+    [("IMG_0042", "a_9"), ("12 - Co\u0301pia", "9 - a"), ("商品7²", "a9²"), ("", "")],
 )
 def test_name_shape(spark, text, shape):
     assert spark.range(1).select(names.name_shape(F.lit(text))).first()[0] == shape

@@ -15,6 +15,7 @@ from tests.support import at, catalog_of, listing_of, plan_of
 
 # The packages whose queries return their whole plan rather than a table that they have written.
 UNWRITTEN = ("shelfmark.operators", "shelfmark.reports", "shelfmark.estimates")
+LAZY_QUERIES = [name for name, query in QUERIES.items() if query.__module__.startswith(UNWRITTEN)]
 
 
 @pytest.fixture
@@ -22,7 +23,7 @@ def folder(data_dir):
     return str(data_dir / "sf0.001")
 
 
-@pytest.mark.parametrize("name", [n for n, q in QUERIES.items() if q.__module__.startswith(UNWRITTEN)])
+@pytest.mark.parametrize("name", LAZY_QUERIES)
 def test_no_python_and_no_pairing_of_all_rows(spark, folder, name):
     plan = plan_of(QUERIES[name](spark, folder))
     assert not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", plan)
@@ -37,8 +38,8 @@ def test_staging_skips_the_root_and_reduces_before_its_only_shuffle(spark, folde
 
 
 def test_a_mirror_pass_shuffles_each_side_once(spark, folder):
-    decisions = sync_catalog(load(spark, folder, "file_listing"), load(spark, folder, "image_catalog"))
-    assert plan_of(decisions).count("hashpartitioning") == 2
+    listing, catalog = load(spark, folder, "file_listing"), load(spark, folder, "image_catalog")
+    assert plan_of(sync_catalog(listing, catalog)).count("hashpartitioning") == 2
 
 
 def test_a_replay_reads_only_the_partitions_of_its_snapshots(spark, target):

@@ -48,8 +48,8 @@ def many(spark):
 
 @pytest.fixture
 def one(spark):
-    keys = [None, *range(0, ROWS + 100, 2)]
-    return local_table(spark, [(key, f"of {key}") for key in keys], schema(key=BIGINT, partner=TEXT))
+    rows = [(key, f"of {key}") for key in [None, *range(0, ROWS + 100, 2)]]
+    return local_table(spark, rows, schema(key=BIGINT, partner=TEXT))
 
 
 def largest_task(rows):
@@ -73,7 +73,8 @@ def test_lookup_equals_a_plain_join(many, one, how, null_safe):
 @pytest.mark.parametrize("partitions", [1, 30], ids=["most shares empty", "all shares filled"])
 def test_outer_lookup_equals_a_full_join(many, one, null_safe, partitions):
     equal = many.key.eqNullSafe(one.key) if null_safe else many.key == one.key
-    expected = many.join(one, equal, "full").select(F.coalesce(many.key, one.key), "value", "partner")
+    key = F.coalesce(many.key, one.key)
+    expected = many.join(one, equal, "full").select(key, "value", "partner")
     joined = skew.outer_lookup(many.coalesce(partitions), one, ["key"], null_safe=null_safe)
     assert bag(joined) == bag(expected)
 
@@ -83,6 +84,11 @@ def test_no_task_gets_a_whole_hot_key(many, one):
     assert largest_task(skew.outer_lookup(many, one, ["key"])) < ROWS / 4
 
 
+def test_hot_keys_are_not_gathered(many, one):
+    assert "hashpartitioning" in plan_of(skew.gather_unless_hot(one, ["key"]))
+    assert skew.gather_unless_hot(many, ["key"]) is many
+
+
 def test_keys_beyond_the_hot_list_are_still_joined(many, one, monkeypatch):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
     assert bag(skew.outer_lookup(many, one, ["key"])) == bag(many.join(one, "key", "full"))
@@ -120,8 +126,8 @@ def test_rank_within_equals_a_window(spark, many):
 
 
 def test_exact_quantiles_equal_a_sort(spark):
-    random = Random(0)
-    groups = {size: [random.randint(-40, 40) / 8 for _ in range(size)] for size in (1, 2, 20, 21, 500)}
+    random, sizes = Random(0), (1, 2, 20, 21, 500)
+    groups = {size: [random.randint(-40, 40) / 8 for _ in range(size)] for size in sizes}
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     quantiles = {"half": Fraction(1, 2), "most": Fraction(19, 20), "all": Fraction(1)}
     table = local_table(spark, [*rows, (0, None)], schema(key=BIGINT, value=DOUBLE))

@@ -73,13 +73,23 @@ def test_the_latest_of_many_versions_is_found(spark, target, table):
     assert PublishedTable(spark, target, CATALOG).version.notes == {"expected": 12}
 
 
+def test_only_folders_that_no_kept_version_uses_are_obsolete(spark, table):
+    table.append(catalog_of(spark, NEW))
+    first, second = table.version.parts
+    table.commit([], still_needed=second)
+    assert table.obsolete_folders(2) == table.obsolete_folders(9) == []
+    assert table.obsolete_folders(1) == [table.path_of(first)]
+
+
 def test_every_kind_of_source_gives_the_declared_columns(spark, tmp_path, table):
     plain = tmp_path / "plain.parquet"
     write_table(plain, [NEW], CATALOG)
     table.adopt(str(plain))
-    loose = catalog_of(spark, NEW).selectExpr("updated_at", "1 AS extra", "extension", "int(product_id)")
+    text = tmp_path / "plain.csv"
+    text.write_text("product_id,extension,updated_at\n2,,2024-03-10T02:30:00\n")
+    loose = table.read().selectExpr("updated_at", "1 AS extra", "extension", "int(product_id)")
     loose.createOrReplaceTempView("loose_catalog")
-    for source in (str(plain), table.location, "table:loose_catalog", loose):
+    for source in (str(plain), str(text), table.location, "table:loose_catalog", loose):
         rows = read_table(spark, source, CATALOG)
         assert rows.schema.simpleString() == CATALOG.simpleString()
         assert_rows(rows, NEW)
@@ -90,6 +100,12 @@ def test_a_missing_input_is_an_error(spark, target):
         read_table(spark, target, LISTING)
 
 
+def test_a_table_whose_first_job_died_is_not_taken_for_empty(spark, target):
+    PublishedTable(spark, target, CATALOG).draft(catalog_of(spark, OLD))
+    with pytest.raises(FileNotFoundError, match="never been published"):
+        read_table(spark, target, CATALOG)
+
+
 def cluster_session(checkpoint_dir):
     session = Mock()
     session.conf.get.return_value = checkpoint_dir

@@ -57,7 +57,8 @@ def test_batches_crashes_and_restarts_do_not_change_the_result(spark, tmp_path,
         rows = sorted(rows, key=lambda marker: (marker[3], marker[0]))
         rows += rows[:3]
         inputs.append(str(folder / f"{LISTED}.parquet"))
-    first, second, third, last = rows[: len(rows) // 2], rows[len(rows) // 2 : -8], rows[-8:-4], rows[-4:]
+    half = len(rows) // 2
+    first, second, third, last = rows[:half], rows[half:-8], rows[-8:-4], rows[-4:]
 
     def run_after(*deliveries):
         for delivery in deliveries:
@@ -87,7 +88,7 @@ def day_of_passes(spark, tmp_path):
     ]
     for number, clock, _ in passes:
         deliver(tmp_path / "markers", [(number, at(clock), "", at("23:00"))], MARKERS)
-    rows = [(number, "/a", name, True, at("08:00")) for number, _, names in passes for name in names]
+    rows = [(n, "/a", name, True, at("08:00")) for n, _, names in passes for name in names]
     return str(tmp_path / "markers"), local_table(spark, rows, ENTRIES)
 
 
