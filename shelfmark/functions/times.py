@@ -136,7 +136,12 @@ def next_opening(time: ColumnOrName, hours: OpeningHours = BUSINESS_HOURS) -> Co
     return day.cast("timestamp_ntz") + F.make_dt_interval(hours=F.lit(hours.start))
 
 
-def wait_seconds(time: ColumnOrName, hours: OpeningHours = BUSINESS_HOURS) -> Column:
-    """The seconds that really elapse until the next opening; 0 within the opening hours."""
+def wait_micros(time: ColumnOrName, hours: OpeningHours = BUSINESS_HOURS) -> Column:
+    """The microseconds that really elapse until the next opening; 0 within the opening hours."""
     opening = _shift(next_opening(time, hours), F.to_utc_timestamp, hours.zone)
-    return seconds_between(time, F.coalesce(opening, time))
+    return epoch_micros(F.coalesce(opening, time)) - epoch_micros(time)
+
+
+def wait_seconds(time: ColumnOrName, hours: OpeningHours = BUSINESS_HOURS) -> Column:
+    """``wait_micros`` in seconds, with their fraction."""
+    return wait_micros(time, hours) / _MICROS_PER_SECOND

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfmark.operators.merge import ACTIONS, DELETE, UNCHANGED, with_action
 from shelfmark.schemas import CATALOG, TEXT, schema
 from shelfmark.sources.published import PublishedTable
+from shelfmark.sources.storage import read_parquet
 from shelfmark.sources.tables import Source, read_table
 
 log = logging.getLogger(__name__)
@@ -104,6 +105,6 @@ class CatalogPass:
     def result(self) -> PassResult:
         """Read back what the pass published."""
         notes = self._table.version.notes
-        reader = self._table.spark.read.schema(DECISIONS)
-        decisions = reader.parquet(self._table.path_of(notes["decisions"]))
+        written_to = self._table.path_of(notes["decisions"])
+        decisions = read_parquet(self._table.spark, DECISIONS, written_to)
         return PassResult(self._table.read(), decisions, notes["counts"])

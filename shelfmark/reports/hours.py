@@ -39,12 +39,13 @@ def upload_hours(listing: DataFrame, hours: OpeningHours = BUSINESS_HOURS) -> Da
         .select(
             "product_id",
             times.local_time("mtime", hours.zone).alias("saved"),
-            times.wait_seconds("mtime", hours).alias("wait"),
+            times.wait_micros("mtime", hours).cast("decimal(12,0)").alias("wait"),
         )
         .groupBy(F.expr("weekday(saved) + 1 AS local_weekday"), F.expr("hour(saved) AS local_hour"))
         .agg(
             F.expr("count(*) AS files"),
             F.expr("count(DISTINCT product_id) AS products"),
-            F.expr("avg(wait) AS mean_wait_seconds"),
+            # An exact sum gives the same mean however the rows are partitioned.
+            F.expr("double(sum(wait)) / count(*) / 1e6 AS mean_wait_seconds"),
         )
     )

@@ -7,7 +7,7 @@ from shelfmark.functions import names
 from shelfmark.operators.cleanup import is_candidate, is_removable
 from shelfmark.operators.inventory import pictured_products, regular_files, rejected_files
 from shelfmark.operators.ranking import newest_first
-from shelfmark.operators.skew import lookup
+from shelfmark.operators.skew import gather_unless_hot, lookup
 
 
 def stranded_files(listing: DataFrame) -> DataFrame:
@@ -78,11 +78,13 @@ def case_collisions(listing: DataFrame) -> DataFrame:
     A share that ignores case shows just one of them, and copying to it overwrites the others.
     ``newest_name`` is the one to keep.
     """
+    keys = ["root", "folded_name"]
+    files = regular_files(listing).withColumn("folded_name", F.lower("name"))
     return (
-        regular_files(listing)
-        .groupBy("root", "name")
+        gather_unless_hot(files, keys)
+        .groupBy(*keys, "name")
         .agg(F.max("mtime").alias("mtime"))
-        .groupBy("root", F.lower("name").alias("folded_name"))
+        .groupBy(*keys)
         .agg(F.count("*").alias("files"), F.min(newest_first("mtime", "name")).alias("newest"))
         .where("files > 1")
         .selectExpr("root", "folded_name", "files", "newest.name AS newest_name")

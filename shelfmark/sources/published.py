@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfmark.sources.scratch import local_table, write_counted
-from shelfmark.sources.storage import StoragePath
+from shelfmark.sources.storage import StoragePath, read_parquet
 
 _DATA = "_data/"
 _VERSIONS = "_versions"
@@ -70,7 +70,7 @@ class PublishedTable:
         """The rows of some parts, such as a draft or those of an earlier version."""
         if not parts:
             return local_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self.path_of, parts))
+        return read_parquet(self.spark, self.schema, *map(self.path_of, parts))
 
     def is_from_run(self, run_id: str | None) -> bool:
         """Whether the run of this name published the current version."""

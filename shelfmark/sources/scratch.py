@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfmark.sources.storage import read_parquet
+
 MAX_BROADCAST_ROWS = 100_000
 
 
@@ -41,7 +43,7 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     spark = rows.sparkSession
     location = scratch_folder(spark, "stage")
     count = write_counted(rows, location)
-    return spark.read.schema(rows.schema).parquet(location), count
+    return read_parquet(spark, rows.schema, location), count
 
 
 def materialize(rows: DataFrame) -> DataFrame:

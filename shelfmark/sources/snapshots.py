@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmark.functions.times import as_utc, utc_now
 from shelfmark.schemas import LISTING, MARKERS
 from shelfmark.sources.scratch import local_table
-from shelfmark.sources.storage import StoragePath
+from shelfmark.sources.storage import StoragePath, read_parquet
 
 _PARTITION = "snapshot_id="
 
@@ -45,4 +45,4 @@ class SnapshotStore:
 
         marker = (snapshot_id, taken_at, path, taken_at + (utc_now() - began))
         local_table(self._spark, [marker], MARKERS).write.mode("append").parquet(self.markers)
-        return Snapshot(snapshot_id, taken_at, self._spark.read.schema(LISTING).parquet(path))
+        return Snapshot(snapshot_id, taken_at, read_parquet(self._spark, LISTING, path))

@@ -3,17 +3,30 @@
 Going through Hadoop's client gives paths the schemes and credentials of ``spark.read``.
 """
 
+import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+def _literal(location: str) -> str:
+    """Escape the characters that Hadoop would take for a glob."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", location)
+
+
+def read_parquet(spark: SparkSession, schema: StructType, *locations: str) -> DataFrame:
+    """Read back Parquet from locations that are taken literally, as they were when written."""
+    return spark.read.schema(schema).parquet(*map(_literal, locations))
 
 
 class StoragePath:
     """A file or folder on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(location)
+        hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = hadoop_path(location)
+        self._as_glob = hadoop_path(_literal(location))
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def is_file(self) -> bool:
@@ -22,7 +35,7 @@ class StoragePath:
 
     def last_child(self, pattern: str) -> str | None:
         """The greatest name in this folder that matches a glob pattern, if there is any."""
-        found = self._system.globStatus(self._path.suffix(f"/{pattern}"))
+        found = self._system.globStatus(self._as_glob.suffix(f"/{pattern}"))
         return found[len(found) - 1].getPath().getName() if found else None
 
     def read_text(self) -> str:

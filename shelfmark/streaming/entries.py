@@ -18,6 +18,7 @@ from shelfmark.operators import inventory
 from shelfmark.operators.cleanup import is_removable
 from shelfmark.schemas import BIGINT, BOOLEAN, CATALOG, ENTRIES, LISTING, TEXT, TIME, schema
 from shelfmark.sources.published import PublishedTable
+from shelfmark.sources.storage import read_parquet
 from shelfmark.sources.tables import Source, read_stream
 from shelfmark.streaming.runner import CATCH_UP, Pace, start_stream
 
@@ -129,7 +130,7 @@ def stream_run_counts(
         related = [part, *(other for other, ids in earlier.items() if set(ids) & set(touched))]
 
         is_touched = F.col("snapshot_id").isin(touched)
-        stored = spark.read.schema(_TALLIES).parquet(*map(table.path_of, related))
+        stored = read_parquet(spark, _TALLIES, *map(table.path_of, related))
         counts = table.read().where(~is_touched).unionByName(_totals(stored.where(is_touched)))
         table.replace(counts, batch_id=batch_id, tallies={**earlier, part: touched})
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfmark.functions.times import BUSINESS_HOURS, OpeningHours, from_epoch_micros, within_hours
+from shelfmark.functions.times import BUSINESS_HOURS, OpeningHours, utc_now, within_hours
 from shelfmark.plans.folders import take_optional_snapshot, take_snapshot
 from shelfmark.schemas import BIGINT, TEXT, TIME, schema
 from shelfmark.sources.scratch import local_table
@@ -24,12 +24,6 @@ ATTEMPTS = schema(tick=TIME, outcome=TEXT, snapshot_id=BIGINT, error=TEXT)
 HOURLY = Pace(interval="1 hour")
 
 
-def clock(spark: SparkSession) -> DataFrame:
-    """A stream with one row per trigger, whose ``tick`` is the time of that trigger in UTC."""
-    beats = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return beats.select(from_epoch_micros(F.unix_micros(F.current_timestamp())).alias("tick"))
-
-
 def watch_folders(
     spark: SparkSession,
     roots: Source,
@@ -67,6 +61,12 @@ def watch_folders(
             attempt = (tick, "failed", None, str(error))
         local_table(spark, [attempt], ATTEMPTS).write.mode("append").parquet(f"{target}/attempts")
 
-    requests = clock(spark) if ticks is None else ticks
-    stream = read_stream(spark, requests, TICKS, pace.files_per_batch)
-    return start_stream(stream, on_ticks, target, pace)
+    if ticks is not None:
+        requests = read_stream(spark, ticks, TICKS, pace.files_per_batch)
+        return start_stream(requests, on_ticks, target, pace)
+
+    def on_heartbeat(_beat: DataFrame, batch_id: int) -> None:
+        on_ticks(local_table(spark, [[utc_now()]], TICKS), batch_id)
+
+    heartbeat = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start_stream(heartbeat, on_heartbeat, target, pace)

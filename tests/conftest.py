@@ -18,7 +18,8 @@ JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Duser.ti
 def spark() -> SparkSession:
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a task that fails is tried again.
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             # Clocks change there on 10 March 2024, which exposes any use of the session's zone.

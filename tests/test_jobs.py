@@ -1,6 +1,7 @@
 """What the batch jobs write and report, and how they behave when they are interrupted."""
 
 import pytest
+from pyspark import TaskContext
 
 from shelfmark.plans import mirror, repair
 from shelfmark.plans.cleanup import PLAN, run_cleanup
@@ -49,6 +50,12 @@ def test_mirror_publishes_rejects_staging_and_catalog(spark, listing, live):
     assert_rows(reasons, ("non_numeric", 5), ("bad_key", 2))
 
 
+def test_a_first_pass_in_an_outage_still_hands_the_catalog_on(spark, listing, tmp_path):
+    target = str(tmp_path / "a {target} with [50%] odd characters")
+    mirror.run_mirror(spark, listing_of(spark), catalog_of(spark, *CATALOG_BEFORE), target)
+    assert_rows(mirror.run_mirror(spark, listing, None, target).decisions, *DECISIONS)
+
+
 @pytest.mark.parametrize("names", [[], ["Thumbs.db"]])
 def test_an_outage_leaves_staging_and_both_catalogs_alone(spark, live, names):
     publish(catalog_of(spark, (1, "jpg", NOON)), f"{live}/staging")
@@ -68,6 +75,18 @@ def test_mirror_can_be_rerun_after_a_crash(spark, listing, live, table):
     assert_rows(mirror.run_mirror(spark, listing, None, live).catalog, *CATALOG_AFTER)
 
 
+def test_tasks_that_die_halfway_are_neither_written_nor_counted_twice(spark, listing, live):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of a task")
+
+    flaky = listing.coalesce(2).mapInArrow(die_on_first_attempt, LISTING)
+    result = mirror.run_mirror(spark, flaky, None, live)
+    assert [result.counts[name] for name in ("files", "rejected_files", "products")] == [19, 7, 8]
+    assert_rows(result.decisions, *DECISIONS)
+
+
 def test_a_pass_that_stopped_after_staging_can_be_finished_and_repeated(spark, listing, live):
     with crash_on_commit("catalog"):
         mirror.run_mirror(spark, listing, None, live)
