@@ -86,11 +86,14 @@ def _build_parser() -> argparse.ArgumentParser:
 
 def parse(argv: Sequence[str] | None) -> tuple[Callable, dict[str, Any]]:
     """The function that a command line asks for, and its arguments besides the session."""
-    options = _build_parser().parse_args(argv)
+    parser = _build_parser()
+    options = parser.parse_args(argv)
     name = options.command
-    if name in JOBS:
-        return JOBS[name], _arguments(JOBS[name], options)
-    return partial(run_report, name, target=options.target), _arguments(REPORTS[name], options)
+    try:
+        arguments = _arguments(JOBS.get(name) or REPORTS[name], options)
+    except ValueError as error:
+        parser.error(str(error))
+    return JOBS.get(name) or partial(run_report, name, target=options.target), arguments
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -21,6 +21,7 @@ from shelfmark.schemas import CATALOG, ENTRIES, LISTING, MARKERS, PRODUCTS
 from shelfmark.sources.published import publish
 from shelfmark.sources.tables import read_table
 from shelfmark.streaming import entries, snapshots, watch
+from shelfmark.streaming.database import stream_last_seen_database, stream_mirror_database
 
 JOBS: dict[str, Callable[..., Any]] = {
     "mirror": mirror.run_mirror,
@@ -46,8 +47,9 @@ JOBS: dict[str, Callable[..., Any]] = {
     "watch": watch.watch_folders,
     "stream-mirror": snapshots.stream_mirror,
     "stream-mirror-grace": snapshots.stream_mirror_with_grace,
-    "stream-mirror-database": snapshots.stream_mirror_database,
     "stream-last-seen": snapshots.stream_last_seen,
+    "stream-mirror-database": stream_mirror_database,
+    "stream-last-seen-database": stream_last_seen_database,
     "stream-changes": snapshots.stream_change_feed,
     "stream-newest-files": entries.stream_newest_files,
     "stream-new-rejects": entries.stream_new_rejects,

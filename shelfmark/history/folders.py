@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.history.passes import timeline
+from shelfmark.history.passes import of_marked_passes, timeline
 from shelfmark.operators.inventory import picture_values, valid_files, winners, with_product
 from shelfmark.operators.skew import lookup, lookup_few
-from shelfmark.sources.scratch import broadcast_if_small, materialize
+from shelfmark.sources.scratch import materialize
 
 
 def _vanished_folders(markers: DataFrame, entries: DataFrame) -> DataFrame:
@@ -57,8 +57,7 @@ def carry_forward(markers: DataFrame, entries: DataFrame) -> DataFrame:
     This applies the guard against empty listings to each folder, so a lost mount keeps its last
     known files instead of having its products deleted.
     """
-    marked = broadcast_if_small(markers.select("snapshot_id").distinct())
-    files = valid_files(entries).join(marked, "snapshot_id")
+    files = of_marked_passes(valid_files(entries), markers)
     last_filled = files.groupBy("root").agg(F.max("snapshot_id").alias("snapshot_id"))
     pool = lookup_few(files, last_filled, ["root", "snapshot_id"], "left_semi")
     return winners(pool, keep=["root", "snapshot_id"]).select(

@@ -25,6 +25,11 @@ def finished_passes(markers: DataFrame) -> DataFrame:
     )
 
 
+def of_marked_passes(rows: DataFrame, markers: DataFrame) -> DataFrame:
+    """Keep the rows whose pass has finished, and add that pass's times."""
+    return rows.join(broadcast_if_small(finished_passes(markers)), "snapshot_id")
+
+
 def timeline(markers: DataFrame, files: DataFrame) -> DataFrame:
     """The usable snapshots in order of id, ready to be joined to their entries.
 

@@ -5,10 +5,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.history.passes import finished_passes, on_timeline, timeline
+from shelfmark.history.passes import of_marked_passes, on_timeline, timeline
 from shelfmark.operators.inventory import picture_values, valid_files, winners
 from shelfmark.schemas import BIGINT, BOOLEAN, schema
-from shelfmark.sources.scratch import broadcast_if_small, local_table, materialize
+from shelfmark.sources.scratch import local_table, materialize
 
 _VERDICTS = schema(
     snapshot_id=BIGINT,
@@ -59,54 +59,55 @@ def image_history(markers: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def _presence(markers: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each product with ``present``: the ids of the usable snapshots that hold it, in order."""
+    return (
+        of_marked_passes(valid_files(entries), markers)
+        .groupBy("product_id")
+        .agg(F.expr("sort_array(collect_set(snapshot_id)) AS present"))
+    )
+
+
+def _appearances(presence: DataFrame) -> DataFrame:
+    """A row per ``snapshot_id`` in ``present``, with the id before it there as ``last_seen``."""
+    exploded = presence.selectExpr("*", "posexplode(present) AS (i, snapshot_id)")
+    return exploded.withColumn("last_seen", F.expr("get(present, i - 1)"))
+
+
 def flapping_products(markers: DataFrame, entries: DataFrame) -> DataFrame:
     """The products that drop out of the listings and come back, with the gaps that they leave."""
-    files = valid_files(entries)
-    passes = timeline(markers, files)
-    returns = passes.selectExpr("position AS returned_at", "snapshot_id AS last_return")
+    appearances = _appearances(materialize(_presence(markers, entries)))
+    positions = timeline(markers, appearances).select("snapshot_id", "position")
     return (
-        on_timeline(files, passes)
-        .groupBy("product_id")
-        .agg(F.expr("sort_array(collect_set(position)) AS present"))
-        .where("element_at(present, -1) - present[0] >= size(present)")
-        .selectExpr("product_id", "present", "posexplode(present) AS (i, position)")
-        .withColumn("gap", F.expr("position - get(present, i - 1) - 1"))
+        appearances.join(positions, "snapshot_id")
+        .join(positions.toDF("last_seen", "last_position"), "last_seen", "left")
+        .withColumn("gap", F.expr("bigint(position - last_position - 1)"))
         .groupBy("product_id")
         .agg(
             F.expr("count_if(gap > 0) AS gaps"),
-            F.expr("bigint(max(gap)) AS longest_gap"),
+            F.expr("max(gap) AS longest_gap"),
             F.expr("count(*) AS present_in"),
-            F.expr("max(if(gap > 0, position, NULL)) AS returned_at"),
+            F.expr("max(if(gap > 0, snapshot_id, NULL)) AS last_return"),
         )
-        .join(returns, "returned_at")
-        .drop("returned_at")
+        .where("gaps > 0")
     )
 
 
 def guarded_replay(
     markers: DataFrame, entries: DataFrame, max_deleted: Fraction = Fraction(1, 5)
 ) -> DataFrame:
-    """Replay the usable snapshots, refusing any that would delete over ``max_deleted`` products.
+    """Replay the usable snapshots, refusing any that would delete too much of the catalog.
 
-    Each is compared with its baseline, the last accepted one. Products are first grouped by the
-    set of snapshots that hold them. From those groups one job counts what each snapshot shares
-    with the one before, and one more is needed per run of refusals. Only the verdicts, which
-    depend on one another and number one per pass, are drawn outside Spark.
+    Each may lack at most ``max_deleted`` of the products in its baseline, the last accepted one.
+    Products are first grouped by the set of snapshots that hold them. From those groups one job
+    counts what each snapshot shares with the one before, and one more is needed per run of
+    refusals. Only the verdicts, one per pass and each depending on the last, are drawn in Python.
     """
-    marked = broadcast_if_small(finished_passes(markers).select("snapshot_id"))
-    groups = materialize(
-        valid_files(entries)
-        .join(marked, "snapshot_id")
-        .groupBy("product_id")
-        .agg(F.expr("sort_array(collect_set(snapshot_id)) AS present"))
-        .groupBy("present")
-        .count()
-    )
-    held = groups.selectExpr("present", "count", "posexplode(present) AS (i, snapshot_id)")
+    held = _appearances(materialize(_presence(markers, entries).groupBy("present").count()))
     # No product can have been seen later than in the snapshot just before, so only the greatest
     # ``last_seen`` can be that one.
     sizes = (
-        held.groupBy("snapshot_id", F.expr("get(present, i - 1) AS last_seen"))
+        held.groupBy("snapshot_id", "last_seen")
         .agg(F.sum("count").alias("shared"))
         .groupBy("snapshot_id")
         .agg(F.sum("shared").alias("products"), F.expr("max(struct(last_seen, shared)) AS nearest"))

@@ -12,8 +12,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.functions.times import seconds_between, time_literal
-from shelfmark.history.passes import timeline
+from shelfmark.functions.times import as_utc, seconds_between, time_literal
+from shelfmark.history.passes import of_marked_passes
 from shelfmark.models.classifier import Classifier, Scores, evaluate
 from shelfmark.operators.inventory import valid_files
 from shelfmark.schemas import ENTRIES, MARKERS
@@ -68,16 +68,16 @@ def run_change_model(
     Publishes ``change_scores`` below the target, with the measured quality in its notes.
     """
     files = valid_files(read_table(spark, listings, ENTRIES))
-    passes = timeline(read_table(spark, markers, MARKERS), files)
     versions = materialize(
-        files.join(passes, "snapshot_id")
+        of_marked_passes(files, read_table(spark, markers, MARKERS))
         .groupBy("product_id", "root", "name", "mtime")
         .agg(F.min("taken_at").alias("first_seen"))
         .drop("root", "name")
     )
-    start, halfway, end = _rehearsal_times(passes, cutoff)
-    features = array_to_vector(F.col("profile")).alias("features")
+    end = as_utc(cutoff)
     earlier = versions.where(F.col("first_seen") < time_literal(end))
+    start, halfway = _rehearsal_times(earlier, end)
+    features = array_to_vector(F.col("profile")).alias("features")
     examples = product_activity(earlier, start, halfway).groupBy("profile", "outcome").count()
     classifier = Classifier.fit(examples.select("*", features), _PENALTY, target)
     current = product_activity(versions, start, end).select("*", features)
@@ -93,9 +93,9 @@ def run_change_model(
     return Scores(table.read(), quality)
 
 
-def _rehearsal_times(passes: DataFrame, cutoff: datetime) -> tuple[datetime, datetime, datetime]:
-    """When the earlier passes begin, when their second half begins, and the cutoff."""
-    end = time_literal(cutoff)
-    earlier = passes.where(F.col("taken_at") < end)
-    halfway = F.percentile_approx("taken_at", 0.51)
-    return tuple(earlier.agg(F.least(F.min("taken_at"), end), F.least(halfway, end), end).first())
+def _rehearsal_times(earlier: DataFrame, end: datetime) -> tuple[datetime, datetime]:
+    """When the earlier passes and their second half begin; ``end`` if there are none."""
+    upper_median = F.percentile_approx("first_seen", 0.51)
+    passes = earlier.select("first_seen").distinct()
+    start, halfway = passes.agg(F.min("first_seen"), upper_median).first()
+    return start or end, halfway or end

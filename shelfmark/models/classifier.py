@@ -56,7 +56,9 @@ class Classifier:
             return cls(base_rate)
         learner = LogisticRegression(weightCol="count", regParam=penalty, maxIter=_ITERATIONS)
         location = f"{target}/models/{uuid.uuid4().hex}"
-        learner.fit(stored.coalesce(math.ceil(size / _EXAMPLES_PER_TASK))).save(location)
+        # Sums of doubles depend on their order, so the examples are put in a fixed one.
+        tasks = math.ceil(size / _EXAMPLES_PER_TASK)
+        learner.fit(stored.coalesce(tasks).sortWithinPartitions("features", "label")).save(location)
         # Unlike a loaded model, a fresh one holds its session, which cannot be sent to executors.
         return cls(base_rate, LogisticRegressionModel.load(location), location)
 

@@ -53,9 +53,7 @@ def take_snapshot(
 ) -> Snapshot:
     """List folders and store the result with its marker; a missing root is an error."""
     listing = scan_folders(read_table(spark, roots, ROOTS), base)
-    snapshot = SnapshotStore(spark, target).add(listing, taken_at)
-    log.info("Stored snapshot %d in %s", snapshot.snapshot_id, target)
-    return snapshot
+    return SnapshotStore(spark, target).add(listing, taken_at)
 
 
 def take_optional_snapshot(

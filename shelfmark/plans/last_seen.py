@@ -4,7 +4,6 @@ Its catalog is keyed differently from the mirror's, so the two jobs must not sha
 """
 
 from datetime import datetime
-from functools import partial
 from typing import Literal
 
 from pyspark.sql import SparkSession
@@ -45,14 +44,15 @@ def run_last_seen(
     this_pass = CatalogPass(spark, catalog, target, run_id)
     if this_pass.is_published:
         return this_pass.result()
+    entries = read_table(spark, listing, LISTING)
 
     def prepare() -> PreparedPass:
-        seen = seen_pairs(read_table(spark, listing, LISTING))
+        seen = seen_pairs(entries)
         return this_pass.prepare(
             decide(this_pass.before, seen, touch.KEYS, touch.TIME, as_of, null_safe=null_safe)
         )
 
-    report, prepared = run_together(spark, partial(report_rejects, spark, listing, target), prepare)
+    report, prepared = run_together(spark, lambda: report_rejects(spark, entries, target), prepare)
     if not report.counts["valid_files"]:
         return this_pass.skip(report.counts)
     return this_pass.publish(prepared, report.counts)

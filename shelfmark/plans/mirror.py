@@ -6,7 +6,6 @@ For ``catalog``, ``target`` and ``run_id`` see ``CatalogPass``.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,10 +48,12 @@ def run_mirror(
     this_pass = CatalogPass(spark, catalog, target, run_id)
     if this_pass.is_published:
         return this_pass.result()
+
+    entries = read_table(spark, listing, LISTING)
     report, staging = run_together(
         spark,
-        partial(report_rejects, spark, listing, target),
-        partial(stage_listing, spark, listing, target, rules=rules),
+        lambda: report_rejects(spark, entries, target),
+        lambda: stage_listing(spark, entries, target, rules=rules),
     )
     counts = {**report.counts, **staging.counts}
     if not counts["products"]:

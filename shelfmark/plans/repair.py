@@ -53,6 +53,6 @@ def _publish_repair(rows: DataFrame, repaired: DataFrame, target: str) -> DataFr
     # A retry aims at the same version of the catalog, and so does not quarantine the rows again.
     run_id = f"repair for version {catalog.version.number + 1}"
     if not quarantine.is_from_run(run_id):
-        quarantine.append(rows.where("product_id IS NULL"), run_id=run_id)
+        quarantine.append(rows.where("product_id IS NULL").hint("rebalance"), run_id=run_id)
     catalog.replace(repaired, run_id=run_id)
     return catalog.read()

@@ -7,6 +7,7 @@ so data and progress can never disagree. Nothing is ever overwritten or deleted.
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Sequence
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 from shelfmark.sources.scratch import local_table, write_counted
 from shelfmark.sources.storage import StoragePath, read_parquet
 
+log = logging.getLogger(__name__)
+
 _DATA = "_data/"
 _VERSIONS = "_versions"
 
@@ -133,5 +136,6 @@ class PublishedTable:
 def publish(rows: DataFrame, location: str, **notes: Any) -> DataFrame:
     """Replace the table at ``location`` with ``rows`` and return it as read back."""
     table = PublishedTable(rows.sparkSession, location, rows.schema)
-    table.replace(rows, **notes)
+    count = table.replace(rows, **notes)
+    log.info("Published %s: %d rows", location, count)
     return table.read()

@@ -1,5 +1,6 @@
 """A growing collection of listings, in the layout that the streams and history reports read."""
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -10,6 +11,8 @@ from shelfmark.schemas import LISTING, MARKERS
 from shelfmark.sources.scratch import local_table
 from shelfmark.sources.storage import StoragePath, read_parquet
 
+log = logging.getLogger(__name__)
+
 _PARTITION = "snapshot_id="
 
 
@@ -45,4 +48,5 @@ class SnapshotStore:
 
         marker = (snapshot_id, taken_at, path, taken_at + (utc_now() - began))
         local_table(self._spark, [marker], MARKERS).write.mode("append").parquet(self.markers)
+        log.info("Stored snapshot %d in %s", snapshot_id, path)
         return Snapshot(snapshot_id, taken_at, read_parquet(self._spark, LISTING, path))

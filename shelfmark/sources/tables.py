@@ -4,7 +4,6 @@ import posixpath
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmark.schemas import TABLES
@@ -22,7 +21,8 @@ _CSV_OPTIONS = {"header": True, "enforceSchema": False, "escape": '"', "mode": "
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Select and cast the columns of ``schema``; a missing one is an error."""
-    return rows.select([F.col(c.name).cast(c.dataType).alias(c.name) for c in schema])
+    casts = [f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema]
+    return rows.selectExpr(casts)
 
 
 def read_table(spark: SparkSession, source: Source, schema: StructType) -> DataFrame:

@@ -19,7 +19,6 @@ from shelfmark.functions.times import ANY_HOUR, BUSINESS_HOURS, OpeningHours
 from shelfmark.history import replay
 from shelfmark.history.passes import Pass, passes_to_apply
 from shelfmark.operators.mirror import DEFAULT_RULES, MirrorRules
-from shelfmark.plans.database import DatabaseCatalog, mirror_database
 from shelfmark.schemas import BIGINT, CATALOG, ENTRIES, INT, MARKERS, TEXT, TIME, schema
 from shelfmark.sources.published import PublishedTable
 from shelfmark.sources.tables import Source, read_stream, read_table
@@ -105,36 +104,6 @@ def stream_change_feed(
     return _follow_markers(spark, markers, listings, target, CATALOG, advance, hours, pace)
 
 
-def stream_mirror_database(
-    spark: SparkSession,
-    markers: Source,
-    listings: Source,
-    catalog: DatabaseCatalog,
-    target: str,
-    *,
-    hours: OpeningHours = BUSINESS_HOURS,
-    rules: MirrorRules = DEFAULT_RULES,
-    pace: Pace = CATCH_UP,
-) -> StreamingQuery:
-    """Mirror each finished listing into a database table, in one transaction per listing.
-
-    The last applied id is kept in ``<target>/progress``. A stop just after a transaction repeats
-    that one listing, which changes nothing.
-    """
-
-    def apply_batch(arrived: DataFrame, _batch_id: int) -> None:
-        progress = PublishedTable(spark, f"{target}/progress", schema())
-        entries = read_table(spark, listings, ENTRIES)
-        last_applied = progress.version.notes.get("snapshot_id")
-        for due in passes_to_apply(arrived, entries, hours, last_applied):
-            listing = entries.where(F.col("snapshot_id") == due.snapshot_id)
-            result = mirror_database(spark, listing, catalog, target, rules=rules)
-            progress.commit([], snapshot_id=due.snapshot_id, counts=result.counts)
-
-    stream = read_stream(spark, markers, MARKERS, pace.files_per_batch)
-    return start_stream(stream, apply_batch, target, pace)
-
-
 def _follow_markers(
     spark: SparkSession,
     markers: Source,

@@ -54,6 +54,12 @@ def test_settings_objects_are_built_from_options_and_presets():
     assert arguments["pace"] == Pace("1 hour")
 
 
+def test_impossible_settings_are_a_usage_error(capsys):
+    with pytest.raises(SystemExit):
+        cli.parse(["opening-wait", "--listing=l", "--target=t", "--start=19", "--end=7"])
+    assert "Opening hours" in capsys.readouterr().err
+
+
 def test_database_credentials_come_from_the_environment(monkeypatch):
     # The credentials are made up for the test.
     monkeypatch.setenv("SHELFMARK_DB_USER", "nobody")
