@@ -48,8 +48,9 @@ def _value(digits: Column) -> Column:
 
 
 def _has_extension_dot(name: ColumnOrName) -> Column:
+    """Whether a dot is left once the leading ones are gone; the slash shields trailing dots."""
     dot = F.lit(".")
-    return F.contains(F.ltrim(name, dot), dot)
+    return F.contains(F.btrim(F.concat(name, F.lit("/")), dot), dot)
 
 
 def file_stem(name: ColumnOrName) -> Column:

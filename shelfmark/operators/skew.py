@@ -79,10 +79,13 @@ def _salted_join(
 ) -> DataFrame:
     """Deal the rows of each hot key into its shares and give every share the key's partner."""
     shares = F.coalesce(_SHARES, F.lit(1))
-    # The partition id separates exact copies. Unlike a random number or a row counter, it is the
-    # same when a lost task runs again, so no row changes its share halfway through a shuffle.
-    spread = F.hash(*many.columns, F.spark_partition_id())
-    dealt = join_on(many, hot, keys, "left", True).withColumn(_SALT, F.pmod(spread, shares))
+    # Only their position tells exact copies apart. Sorting first gives a task that runs again the
+    # same positions, so that no row changes its share halfway through a shuffle.
+    dealt = (
+        join_on(many, hot, keys, "left", null_safe=True)
+        .sortWithinPartitions(*many.columns)
+        .withColumn(_SALT, F.pmod(F.hash(F.monotonically_increasing_id()), shares))
+    )
     copied = join_on(one, hot, keys, "left", null_safe).withColumn(
         _SALT, F.explode(F.sequence(F.lit(0), shares - 1))
     )

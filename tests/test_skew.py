@@ -70,18 +70,30 @@ def test_lookup_equals_a_plain_join(many, one, how, null_safe):
 
 
 @pytest.mark.parametrize("null_safe", [False, True])
-@pytest.mark.parametrize("partitions", [1, 30], ids=["most shares empty", "all shares filled"])
-def test_outer_lookup_equals_a_full_join(many, one, null_safe, partitions):
+@pytest.mark.parametrize("per_share", [0.01, 100], ids=["most shares empty", "all shares filled"])
+def test_outer_lookup_equals_a_full_join(many, one, monkeypatch, null_safe, per_share):
+    monkeypatch.setattr(skew, "ROWS_PER_SHARE", per_share)
     equal = many.key.eqNullSafe(one.key) if null_safe else many.key == one.key
     key = F.coalesce(many.key, one.key)
     expected = many.join(one, equal, "full").select(key, "value", "partner")
-    joined = skew.outer_lookup(many.coalesce(partitions), one, ["key"], null_safe=null_safe)
-    assert bag(joined) == bag(expected)
+    assert bag(skew.outer_lookup(many, one, ["key"], null_safe=null_safe)) == bag(expected)
 
 
-def test_no_task_gets_a_whole_hot_key(many, one):
+@pytest.mark.parametrize("input_tasks", [1, 30])
+def test_no_task_gets_a_whole_hot_key(many, one, input_tasks):
     assert largest_task(many.join(one, "key", "full")) > ROWS / 3
-    assert largest_task(skew.outer_lookup(many, one, ["key"])) < ROWS / 4
+    assert largest_task(skew.outer_lookup(many.coalesce(input_tasks), one, ["key"])) < ROWS / 4
+
+
+def test_rows_go_to_the_same_tasks_when_a_retry_reads_them_in_another_order(many, one, monkeypatch):
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+
+    def placement(rows):
+        table = local_table(many.sparkSession, rows, many.schema).coalesce(1)
+        return bag(skew.outer_lookup(table, one, ["key"]).select("*", F.spark_partition_id()))
+
+    rows = many.collect()
+    assert placement(rows) == placement(reversed(rows))
 
 
 def test_hot_keys_are_not_gathered(many, one):
