@@ -4,8 +4,6 @@ The model must not see anything from after the cutoff. So it is trained on a reh
 half of the earlier passes gives the features, and the second half says which products changed.
 """
 
-import logging
-from dataclasses import asdict
 from datetime import datetime
 
 from pyspark.ml.functions import array_to_vector
@@ -17,12 +15,9 @@ from shelfmark.history.passes import of_marked_passes
 from shelfmark.models.classifier import Classifier, Scores, evaluate
 from shelfmark.operators.inventory import valid_files
 from shelfmark.schemas import ENTRIES, MARKERS
-from shelfmark.sources.published import PublishedTable
 from shelfmark.sources.scratch import materialize
 from shelfmark.sources.tables import Source, read_table
 
-log = logging.getLogger(__name__)
-
 _PENALTY = 0.01
 
 
@@ -84,13 +79,11 @@ def run_change_model(
     scored = classifier.score(current, "change_score").selectExpr(
         "product_id", "outcome AS changed_later", "change_score"
     )
-
-    table = PublishedTable(spark, f"{target}/change_scores", scored.schema)
-    parts = [table.draft(scored).part]
-    quality = evaluate(table.read_parts(parts), "change_score", "changed_later")
-    log.info("On the later passes: %s", quality)
-    table.commit(parts, model=classifier.location, quality=asdict(quality))
-    return Scores(table.read(), quality)
+    return classifier.publish_scores(
+        scored,
+        f"{target}/change_scores",
+        lambda scores: evaluate(scores, "change_score", "changed_later"),
+    )
 
 
 def _rehearsal_times(earlier: DataFrame, end: datetime) -> tuple[datetime, datetime]:

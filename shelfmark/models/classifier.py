@@ -1,8 +1,10 @@
 """Logistic regression that also copes with having nothing to learn from, and its evaluation."""
 
+import logging
 import math
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -10,8 +12,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.sources.published import PublishedTable
 from shelfmark.sources.scratch import materialize_counted
 
+log = logging.getLogger(__name__)
+
 _ITERATIONS = 20
 _EXAMPLES_PER_TASK = 100_000
 
@@ -69,6 +74,17 @@ class Classifier:
         chance = vector_to_array(F.col("probability"))[1]
         return self.model.transform(rows).select(*rows.columns, chance.alias(name))
 
+    def publish_scores(
+        self, scored: DataFrame, location: str, measure: Callable[[DataFrame], Quality]
+    ) -> Scores:
+        """Publish scores with the model's location and their measured quality in the notes."""
+        table = PublishedTable(scored.sparkSession, location, scored.schema)
+        parts = [table.draft(scored).part]
+        quality = measure(table.read_parts(parts))
+        table.commit(parts, model=self.location, quality=asdict(quality))
+        log.info("Published %s: %s", location, quality)
+        return Scores(table.read(), quality)
+
 
 def evaluate(scored: DataFrame, score: str, outcome: str) -> Quality:
     """Measure a score against a boolean outcome, leaving out the rows where that is unknown."""

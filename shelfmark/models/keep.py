@@ -1,7 +1,5 @@
 """Learn from past verdicts which cleanup candidates are misnamed pictures rather than junk."""
 
-import logging
-from dataclasses import asdict
 from datetime import datetime
 
 from pyspark.ml.feature import HashingTF
@@ -13,11 +11,10 @@ from shelfmark.functions.times import time_literal
 from shelfmark.models.classifier import Classifier, Scores, evaluate
 from shelfmark.operators.cleanup import candidates
 from shelfmark.schemas import LISTING, REVIEWS
+from shelfmark.session import run_together
 from shelfmark.sources.published import publish
 from shelfmark.sources.tables import Source, read_table
 
-log = logging.getLogger(__name__)
-
 _HASHED_FEATURES = 1 << 12
 _PENALTY = 0.02
 
@@ -44,8 +41,7 @@ def run_keep_model(
     """Train on the verdicts before ``held_out_from`` and measure the model on the later ones.
 
     Publishes ``review_scores``, one per review, and ``candidates``: the listing's cleanup
-    candidates with their ``keep_score``, to be checked before a cleanup. The measured quality is
-    stored in the notes of the latter.
+    candidates with their ``keep_score``, to be checked before a cleanup.
     """
     hasher = HashingTF(
         inputCol="traits", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True
@@ -60,15 +56,17 @@ def run_keep_model(
     )
     classifier = Classifier.fit(hasher.transform(examples), _PENALTY, target)
 
-    scored = classifier.score(hasher.transform(reviewed), "keep_score")
-    scores = publish(
-        scored.select("review_id", "held_out", "keep_score", "worth_keeping"),
-        f"{target}/review_scores",
-    )
-    quality = evaluate(scores.where("held_out"), "keep_score", "worth_keeping")
-    log.info("On held-out reviews: %s", quality)
+    def score_reviews() -> Scores:
+        scored = classifier.score(hasher.transform(reviewed), "keep_score")
+        return classifier.publish_scores(
+            scored.select("review_id", "held_out", "keep_score", "worth_keeping"),
+            f"{target}/review_scores",
+            lambda scores: evaluate(scores.where("held_out"), "keep_score", "worth_keeping"),
+        )
 
     waiting = hasher.transform(with_traits(candidates(read_table(spark, listing, LISTING))))
     to_check = classifier.score(waiting, "keep_score").select("root", "name", "keep_score")
-    publish(to_check, f"{target}/candidates", model=classifier.location, quality=asdict(quality))
-    return Scores(scores.drop("worth_keeping"), quality)
+    result, _ = run_together(
+        spark, score_reviews, lambda: publish(to_check, f"{target}/candidates")
+    )
+    return Scores(result.scores.drop("worth_keeping"), result.quality)
