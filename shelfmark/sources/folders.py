@@ -13,8 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructType
 
@@ -26,82 +25,87 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _PRESENCE = schema(root=TEXT, is_present=BOOLEAN)
 _NAMES = schema(root=TEXT, raw_name=BinaryType())
 _BATCH_ROWS = 10_000
-_LEADS_NOWHERE = {errno.ENOENT, errno.ENOTDIR, errno.ELOOP, errno.ENAMETOOLONG}
+_ABSENT = {errno.ENOENT, errno.ENAMETOOLONG}
+_LEADS_NOWHERE = _ABSENT | {errno.ENOTDIR, errno.ELOOP}
 
 Batches = Iterable[pa.RecordBatch]
 
 
-def folder_path(base: str | None) -> Column:
-    """The path of ``root``: below ``base`` if there is one, else ``root`` itself."""
-    prefix = f"{base.rstrip('/')}/" if base else ""
-    return F.concat(F.lit(prefix), "root").alias("folder")
-
-
 def probe_roots(roots: DataFrame, base: str | None = None) -> DataFrame:
     """Each distinct ``root`` with whether it ``is_present``. Other errors than absence raise."""
 
     def probe(batches: Batches) -> Batches:
-        return _batched(((root, _exists(folder)) for root, folder in _rows(batches)), _PRESENCE)
+        return _batched(((root, _exists(base, root)) for (root,) in _rows(batches)), _PRESENCE)
 
-    return _distinct_folders(roots, base).mapInArrow(probe, _PRESENCE)
+    return _distinct_roots(roots).mapInArrow(probe, _PRESENCE)
 
 
 def scan_folders(roots: DataFrame, base: str | None = None) -> DataFrame:
     """List the entries directly inside each distinct ``root``, without opening any file.
 
-    Links are followed, and one that leads nowhere is listed as no file. A missing or unreadable
-    root fails the scan. The result changes with the folders, so store it before reading it twice.
+    Roots are full paths, or lie below ``base`` if that is given. Links are followed, and one that
+    leads nowhere is listed as no file. A missing or unreadable root fails the scan. The result
+    changes with the folders, so store it before reading it twice.
 
     Only reading a folder's names is sequential, and they are streamed. The costly part, one
     metadata lookup per entry, comes after a shuffle, so all tasks share even one huge folder.
     """
 
     def read_names(batches: Batches) -> Batches:
-        found = ((root, name) for root, folder in _rows(batches) for name in _names_in(folder))
+        found = ((root, name) for (root,) in _rows(batches) for name in _names_in(base, root))
         return _batched(found, _NAMES)
 
     def describe(batches: Batches) -> Batches:
         entries = (
-            (root, name.decode(errors="backslashreplace"), *_kind_and_time(folder, name))
-            for root, name, folder in _rows(batches)
+            (root, name.decode(errors="backslashreplace"), *_kind_and_time(base, root, name))
+            for root, name in _rows(batches)
         )
         return _batched(entries, LISTING)
 
-    names = _distinct_folders(roots, base).mapInArrow(read_names, _NAMES)
-    spread = _over_all_cores(names, "root", "raw_name")
-    return spread.select("root", "raw_name", folder_path(base)).mapInArrow(describe, LISTING)
+    names = _distinct_roots(roots).mapInArrow(read_names, _NAMES)
+    return _over_all_cores(names).mapInArrow(describe, LISTING)
 
 
-def _over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+def _over_all_cores(rows: DataFrame) -> DataFrame:
     # These rows are small but slow to process, so Spark must not merge partitions by size.
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns)
+
 
+def _distinct_roots(roots: DataFrame) -> DataFrame:
+    return _over_all_cores(roots.select("root").distinct())
 
-def _distinct_folders(roots: DataFrame, base: str | None) -> DataFrame:
-    distinct = _over_all_cores(roots.select("root").distinct(), "root")
-    return distinct.select("root", folder_path(base))
 
+def _folder(base: str | None, root: str) -> bytes:
+    """The path of a root. Below a base, no root stands for the base itself or anything above it."""
+    if base is None:
+        return root.encode()
+    if {"", ".", ".."} & set(root.split("/")):
+        raise FileNotFoundError(errno.ENOENT, f"Not a folder below {base}", root)
+    return os.path.join(base, root).encode()
 
-def _exists(folder: str) -> bool:
+
+def _exists(base: str | None, root: str) -> bool:
     try:
-        os.stat(folder.encode())
-    except FileNotFoundError:
-        return False
+        os.stat(_folder(base, root))
+    except OSError as error:
+        if error.errno in _ABSENT:
+            return False
+        raise
     return True
 
 
-def _names_in(folder: str) -> Iterator[bytes]:
-    with os.scandir(folder.encode()) as entries:
+def _names_in(base: str | None, root: str) -> Iterator[bytes]:
+    with os.scandir(_folder(base, root)) as entries:
         yield from (entry.name for entry in entries)
 
 
-def _kind_and_time(folder: str, name: bytes) -> tuple[bool, int | None]:
+def _kind_and_time(base: str | None, root: str, name: bytes) -> tuple[bool, int | None]:
     """Whether the entry leads to a file, and the modification time in epoch microseconds."""
     try:
-        found = os.stat(os.path.join(folder.encode(), name))
+        found = os.stat(os.path.join(_folder(base, root), name))
     except OSError as error:
         # If the folder itself is gone, a mount was lost midway and its files are not really absent.
-        if error.errno in _LEADS_NOWHERE and _exists(folder):
+        if error.errno in _LEADS_NOWHERE and _exists(base, root):
             return False, None
         raise
     return stat.S_ISREG(found.st_mode), found.st_mtime_ns // 1000

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from shelfmark.functions.times import ANY_HOUR, utc_now
 from shelfmark.plans import folders
 from shelfmark.schemas import CATALOG, ENTRIES, MARKERS, ROOTS
-from shelfmark.sources.folders import scan_folders
+from shelfmark.sources.folders import probe_roots, scan_folders
 from shelfmark.sources.scratch import local_table
 from shelfmark.sources.tables import read_table
 from shelfmark.streaming import watch
@@ -91,6 +91,13 @@ def test_optional_roots_only_warn_when_missing(spark, tmp_path, target, caplog):
     assert "'f*'" in caplog.text
 
 
+def test_no_root_reaches_outside_its_base(spark, tmp_path):
+    base = save(tmp_path / "share" / "volume" / "lot").parents[1]
+    impossible = ["", ".", "..", "../share", str(tmp_path), "x" * 300]
+    probed = probe_roots(roots_of(spark, "volume/lot", *impossible), str(base))
+    assert_rows(probed, ("volume/lot", True), *((root, False) for root in impossible))
+
+
 def test_an_optional_root_that_cannot_be_read_stops_the_scan(spark, tmp_path, target):
     roots = roots_of(spark, save(tmp_path, "1.jpg") / "1.jpg")
     with pytest.raises(PySparkException, match="NotADirectoryError"):
