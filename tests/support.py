@@ -5,22 +5,19 @@ import os
 import time
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
-from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfmark.schemas import CATALOG, LISTING
-from shelfmark.sources.published import PublishedTable
 from shelfmark.sources.scratch import local_table
 
 
@@ -90,20 +87,3 @@ def assert_matches_sql(actual: DataFrame, folder: Path, sql: str) -> None:
         expected = connection.sql(sql)
         assert actual.columns == expected.columns
         assert bag(actual) == bag(expected.fetchall())
-
-
-@contextmanager
-def crash_on_commit(table: str, *, afterwards: bool = False) -> Iterator[None]:
-    """Expect the enclosed job to die just before, or just after, it publishes ``table``."""
-    commit = PublishedTable.commit
-
-    def interrupted(self: PublishedTable, parts: Sequence[str], **notes) -> None:
-        doomed = self.location.endswith(f"/{table}")
-        if afterwards or not doomed:
-            commit(self, parts, **notes)
-        if doomed:
-            raise RuntimeError("made-up crash")
-
-    with patch.object(PublishedTable, "commit", interrupted):
-        with pytest.raises(Exception, match="made-up crash"):
-            yield

@@ -12,7 +12,8 @@ from shelfmark.sources.published import PublishedTable, publish
 from shelfmark.sources.scratch import local_table
 from shelfmark.sources.tables import read_table
 from tests.examples import CANDIDATES, CATALOG_AFTER, CATALOG_BEFORE, DECISIONS, ENTRIES
-from tests.support import assert_rows, at, catalog_of, crash_on_commit, listing_of
+from tests.faults import crash_on_commit
+from tests.support import assert_rows, at, catalog_of, listing_of
 
 NOON = at("12:00")
 

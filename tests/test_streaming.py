@@ -12,8 +12,9 @@ from shelfmark.sources.scratch import local_table
 from shelfmark.specs import spec_sql
 from shelfmark.streaming import entries, snapshots
 from shelfmark.streaming.runner import Pace
+from tests.faults import crash_on_commit
 from tests.odd_tables import dirty_tables, write_tables
-from tests.support import assert_matches_sql, assert_rows, at, crash_on_commit, deliver
+from tests.support import assert_matches_sql, assert_rows, at, deliver
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 MARKED, LISTED = "snapshot_markers", "snapshot_entries"
