@@ -38,21 +38,29 @@ class StoragePath:
         found = self._system.globStatus(self._as_glob.suffix(f"/{pattern}"))
         return found[len(found) - 1].getPath().getName() if found else None
 
-    def read_text(self) -> str:
-        """The content of a small UTF-8 file."""
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
         stream = self._system.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
+    def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
+        return self.read_bytes().decode()
+
+    def create_bytes(self, content: bytes) -> None:
         """Make a small file appear whole; raises ``FileExistsError`` if one is already here."""
         pending = self._path.suffix(f".{uuid.uuid4().hex}.pending")
         stream = self._system.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._system.exists(self._path) or not self._system.rename(pending, self._path):
             raise FileExistsError(self._path.toString())
+
+    def create_text(self, text: str) -> None:
+        """As ``create_bytes``, for UTF-8 text."""
+        self.create_bytes(text.encode())
