@@ -74,22 +74,24 @@ def join_on(
     return joined.drop(*twins.values())
 
 
-def _salted_join(
-    many: DataFrame, one: DataFrame, keys: Sequence[str], hot: DataFrame, how: str, null_safe: bool
-) -> DataFrame:
+def _salted(
+    many: DataFrame, one: DataFrame, keys: Sequence[str], hot: DataFrame, null_safe: bool
+) -> tuple[DataFrame, DataFrame]:
     """Deal the rows of each hot key into its shares and give every share the key's partner."""
-    shares = F.coalesce(_SHARES, F.lit(1))
     # Only their position tells exact copies apart. Sorting first gives a task that runs again the
     # same positions, so that no row changes its share halfway through a shuffle.
+    order = [F.col(name).cast("string") if "map<" in kind else name for name, kind in many.dtypes]
     dealt = (
-        join_on(many, hot, keys, "left", null_safe=True)
-        .sortWithinPartitions(*many.columns)
-        .withColumn(_SALT, F.pmod(F.hash(F.monotonically_increasing_id()), shares))
+        join_on(many, hot, keys, "inner", null_safe=True)
+        .sortWithinPartitions(*order)
+        .withColumn(_SALT, F.pmod(F.hash(F.monotonically_increasing_id()), _SHARES))
+        .drop(_SHARES)
     )
+    others = join_on(many, hot, keys, "left_anti", null_safe=True).withColumn(_SALT, F.lit(0))
     copied = join_on(one, hot, keys, "left", null_safe).withColumn(
-        _SALT, F.explode(F.sequence(F.lit(0), shares - 1))
+        _SALT, F.explode(F.sequence(F.lit(0), F.coalesce(_SHARES, F.lit(1)) - 1))
     )
-    return join_on(dealt.drop(_SHARES), copied, [*keys, _SALT], how, null_safe).drop(_SALT)
+    return others.unionByName(dealt), copied
 
 
 def lookup(
@@ -100,16 +102,19 @@ def lookup(
     *,
     null_safe: bool = False,
     estimate_from: DataFrame | None = None,
+    hash_join: bool = False,
 ) -> DataFrame:
     """Join ``many`` to ``one``, which holds each key once: left, inner, semi or anti.
 
     If ``many`` is costly to compute, pass the rows it is derived from as ``estimate_from``, and
-    those are sampled instead.
+    those are sampled instead. With ``hash_join`` neither side is sorted.
     """
     hot = hot_keys(many if estimate_from is None else estimate_from, keys)
-    if hot is None:
-        return join_on(many, one, keys, how, null_safe)
-    return _salted_join(many, one, keys, hot, how, null_safe).drop(_SHARES)
+    if hot is not None:
+        many, one = _salted(many, one, keys, hot, null_safe)
+        keys = [*keys, _SALT]
+    built = one.hint("shuffle_hash") if hash_join else one
+    return join_on(many, built, keys, how, null_safe).drop(_SALT, _SHARES)
 
 
 def lookup_few(
@@ -133,6 +138,7 @@ def outer_lookup(
     hot = hot_keys(many, keys)
     if hot is None:
         return join_on(many, one, keys, "full", null_safe)
-    joined = _salted_join(many.withColumn(_IN_MANY, F.lit(True)), one, keys, hot, "full", null_safe)
+    dealt, copied = _salted(many.withColumn(_IN_MANY, F.lit(True)), one, keys, hot, null_safe)
+    joined = join_on(dealt, copied, [*keys, _SALT], "full", null_safe).drop(_SALT)
     # A hot key is known to have a match, so a copy of it that met an empty share is no new row.
     return joined.where(f"{_IN_MANY} OR {_SHARES} IS NULL").drop(_IN_MANY, _SHARES)

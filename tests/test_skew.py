@@ -96,6 +96,18 @@ def test_rows_go_to_the_same_tasks_when_a_retry_reads_them_in_another_order(many
     assert placement(rows) == placement(reversed(rows))
 
 
+def test_only_the_hot_rows_are_sorted_for_dealing(many, one, monkeypatch):
+    sizes, sort = [], type(many).sortWithinPartitions
+
+    def counting(rows, *order):
+        sizes.append(rows.count())
+        return sort(rows, *order)
+
+    monkeypatch.setattr(type(many), "sortWithinPartitions", counting)
+    skew.lookup(many, one, ["key"])
+    assert sizes == [ROWS * 2 / 3]
+
+
 def test_hot_keys_are_not_gathered(many, one):
     assert "hashpartitioning" in plan_of(skew.gather_unless_hot(one, ["key"]))
     assert skew.gather_unless_hot(many, ["key"]) is many
