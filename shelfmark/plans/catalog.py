@@ -72,7 +72,7 @@ class CatalogPass:
     @property
     def is_published(self) -> bool:
         """Whether an earlier attempt of this pass already finished."""
-        return self._table.is_from_run(self._run_id)
+        return self._table.version_of_run(self._run_id) is not None
 
     def prepare(self, decisions: DataFrame) -> PreparedPass:
         """Write the decisions, in one folder per action, where no reader sees them yet."""
@@ -103,8 +103,8 @@ class CatalogPass:
         return untouched(self.before, counts)
 
     def result(self) -> PassResult:
-        """Read back what the pass published."""
-        notes = self._table.version.notes
+        """Read back what the pass published, with the catalog as it is now."""
+        notes = (self._table.version_of_run(self._run_id) or self._table.version).notes
         written_to = self._table.path_of(notes["decisions"])
         decisions = read_parquet(self._table.spark, DECISIONS, written_to)
         return PassResult(self._table.read(), decisions, notes["counts"])

@@ -52,20 +52,22 @@ def run_cleanup(
     """
     entries = read_table(spark, listing, LISTING)
     plans = PublishedTable(spark, f"{target}/plan", PLAN)
-    if not (plans.is_from_run(run_id) and plans.version.notes["dry_run"] == dry_run):
+    version = plans.version_of_run(run_id)
+    if not version or version.notes["dry_run"] != dry_run:
         planned = cleanup.cleanup_plan(entries, dry_run)
         if reviews is not None:
             spared = files_worth_keeping(read_table(spark, reviews, REVIEWS))
             planned = new_rows(spared, planned, ["root", "name"])
         plans.replace(planned, run_id=run_id, dry_run=dry_run)
-    plan = plans.read()
-    counts = {"candidates": plans.version.notes["rows_written"], "dry_run": dry_run}
+        version = plans.version
+    plan = plans.read_parts(version.parts)
+    counts = {"candidates": version.notes["rows_written"], "dry_run": dry_run}
     log.info("Published %s: %s", plans.location, counts)
     if dry_run:
         return CleanupResult(plan, entries, counts)
 
     cleaned = PublishedTable(spark, f"{target}/listing", LISTING)
-    if not cleaned.is_from_run(run_id):
+    if not cleaned.version_of_run(run_id):
         # The name settles the fate of every file that is no candidate, so those are not shuffled.
         remaining = entries.where(~cleanup.is_candidate())
         if reviews is not None:

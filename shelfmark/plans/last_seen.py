@@ -10,10 +10,11 @@ from pyspark.sql import SparkSession
 
 from shelfmark.operators import touch
 from shelfmark.operators.inventory import seen_pairs
-from shelfmark.plans.catalog import CatalogPass, PassResult, PreparedPass
+from shelfmark.plans.catalog import CatalogPass, PassResult
 from shelfmark.plans.rejects import report_rejects
 from shelfmark.schemas import LISTING
 from shelfmark.session import run_together
+from shelfmark.sources.scratch import materialize_counted
 from shelfmark.sources.tables import Source, read_table
 
 _MODES = {
@@ -45,14 +46,12 @@ def run_last_seen(
     if this_pass.is_published:
         return this_pass.result()
     entries = read_table(spark, listing, LISTING)
-
-    def prepare() -> PreparedPass:
-        seen = seen_pairs(entries)
-        return this_pass.prepare(
-            decide(this_pass.before, seen, touch.KEYS, touch.TIME, as_of, null_safe=null_safe)
-        )
-
-    report, prepared = run_together(spark, lambda: report_rejects(spark, entries, target), prepare)
-    if not report.counts["valid_files"]:
+    report, (seen, files) = run_together(
+        spark,
+        lambda: report_rejects(spark, entries, target),
+        lambda: materialize_counted(seen_pairs(entries)),
+    )
+    if not files:
         return this_pass.skip(report.counts)
-    return this_pass.publish(prepared, report.counts)
+    decisions = decide(this_pass.before, seen, touch.KEYS, touch.TIME, as_of, null_safe=null_safe)
+    return this_pass.publish(this_pass.prepare(decisions), report.counts)

@@ -1,7 +1,8 @@
 """Bring the catalogs back to one row per key, which the passes themselves never do.
 
 Both jobs add the rows without a product to ``quarantine`` and then publish ``catalog`` below their
-target. The catalog carries the extra column ``merged_rows``, which later passes ignore.
+target. The catalog carries the extra column ``merged_rows``, which later passes ignore. A stream's
+own catalog may be repaired in place while the stream is stopped; its progress is kept.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,7 +53,7 @@ def _publish_repair(rows: DataFrame, repaired: DataFrame, target: str) -> DataFr
     quarantine = PublishedTable(rows.sparkSession, f"{target}/quarantine", CATALOG)
     # A retry aims at the same version of the catalog, and so does not quarantine the rows again.
     run_id = f"repair for version {catalog.version.number + 1}"
-    if not quarantine.is_from_run(run_id):
+    if not quarantine.version_of_run(run_id):
         quarantine.append(rows.where("product_id IS NULL").hint("rebalance"), run_id=run_id)
     catalog.replace(repaired, run_id=run_id)
     return catalog.read()

@@ -6,11 +6,13 @@ write goes to a new folder below ``_data``, and takes effect only when a small n
 so data and progress can never disagree. Nothing is ever overwritten or deleted.
 """
 
+import hashlib
 import json
 import logging
 import re
 import uuid
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -24,6 +26,9 @@ log = logging.getLogger(__name__)
 
 _DATA = "_data/"
 _VERSIONS = "_versions"
+_RUNS = "_runs"
+# Notes that outlast their version, so that no repair or batch pass makes a stream start over.
+_PROGRESS = ("snapshot_id", "batch_id", "undone")
 
 
 class ConcurrentPublishError(RuntimeError):
@@ -54,11 +59,12 @@ class PublishedTable:
         self.spark = spark
         self.location = location.rstrip("/")
         self.schema = schema
-        latest = StoragePath(spark, f"{self.location}/{_VERSIONS}").last_child("*.json")
-        self.version = self.version_at(int(latest.removesuffix(".json"))) if latest else Version()
+        self.version = self.version_at(self._latest_number())
 
     def version_at(self, number: int) -> Version:
         """Look up a published version by its number."""
+        if not number:
+            return Version()
         return Version(**json.loads(self._version_file(number).read_text()))
 
     def path_of(self, part: str) -> str:
@@ -75,9 +81,19 @@ class PublishedTable:
             return local_table(self.spark, [], self.schema)
         return read_parquet(self.spark, self.schema, *map(self.path_of, parts))
 
-    def is_from_run(self, run_id: str | None) -> bool:
-        """Whether the run of this name published the current version."""
-        return run_id is not None and self.version.notes.get("run_id") == run_id
+    def version_of_run(self, run_id: str | None) -> Version | None:
+        """The version that the run of this name published, however long ago, unless undone."""
+        if run_id is None:
+            return None
+        undone = self.version.notes.get("undone", ())
+        for claim in reversed(self._path(_claims_of(run_id)).children("*.claim")):
+            number = int(claim.removesuffix(".claim"))
+            if number > self.version.number or any(kept < number <= last for kept, last in undone):
+                continue
+            # A run claims its number before it publishes, so the version has the last word.
+            if (version := self.version_at(number)).notes.get("run_id") == run_id:
+                return version
+        return None
 
     def replace(self, rows: DataFrame, **notes: Any) -> int:
         """Publish ``rows`` as the whole table and return their number."""
@@ -101,9 +117,25 @@ class PublishedTable:
         part = _DATA + uuid.uuid4().hex
         return Draft(part, write_counted(rows, self.path_of(part), *partition_by))
 
+    def partitions(self, column: str, values: Iterable) -> list[str]:
+        """The current parts that ``draft`` wrote for some values of a partition column."""
+        folders = {f"{column}={value}" for value in values}
+        return [part for part in self.version.parts if part.rpartition("/")[2] in folders]
+
+    def swap_partitions(self, draft: Draft, column: str, values: Sequence, **notes: Any) -> None:
+        """Publish a draft's partitions in place of the current ones, and keep all other parts."""
+        replaced = set(self.partitions(column, values))
+        kept = [part for part in self.version.parts if part not in replaced]
+        self.commit([*kept, *(f"{draft.part}/{column}={value}" for value in values)], **notes)
+
     def commit(self, parts: Sequence[str], **notes: Any) -> None:
-        """Switch readers to ``parts`` in one step."""
-        version = Version(self.version.number + 1, list(parts), notes)
+        """Switch readers to ``parts`` in one step. Progress notes stay unless they are given."""
+        progress = {name: value for name, value in self.version.notes.items() if name in _PROGRESS}
+        version = Version(self.version.number + 1, list(parts), {**progress, **notes})
+        if notes.get("run_id") is not None:
+            claim = self._path(f"{_claims_of(notes['run_id'])}/{version.number:010d}.claim")
+            if not claim.exists():
+                claim.create_text(notes["run_id"])
         try:
             self._version_file(version.number).create_text(json.dumps(asdict(version), indent=2))
         except FileExistsError as error:
@@ -111,26 +143,52 @@ class PublishedTable:
             raise ConcurrentPublishError(message) from error
         self.version = version
 
+    def revert(self, number: int) -> None:
+        """Publish an earlier version again, with its notes. The runs since may be applied anew."""
+        earlier = self.version_at(number)
+        undone = [*earlier.notes.get("undone", ()), [number, self.version.number]]
+        notes = {**dict.fromkeys(_PROGRESS), **earlier.notes, "undone": undone}
+        self.commit(earlier.parts, **notes)
+
     def has_only_drafts(self) -> bool:
         """Whether a job began to write this table but has never published it."""
-        drafts = StoragePath(self.spark, f"{self.location}/{_DATA}")
-        return not self.version.number and drafts.last_child("*") is not None
+        return not self.version.number and self._path(_DATA).last_child("*") is not None
 
     def obsolete_folders(self, versions_to_keep: int) -> list[str]:
-        """The folders that only older versions use, for a retention tool to remove."""
-
-        def used_by(numbers: range) -> set[str]:
-            text = "".join(self._version_file(number).read_text() for number in numbers)
-            return set(re.findall(rf'"({_DATA}\w+)', text))
+        """The folders of older versions and of abandoned drafts, for a retention tool to remove.
 
+        Ask while no job is writing, as a draft that is under way looks like an abandoned one.
+        """
         if versions_to_keep < 1:
             raise ValueError("The current version must be kept")
-        numbers = range(1, self.version.number + 1)
-        obsolete = used_by(numbers[:-versions_to_keep]) - used_by(numbers[-versions_to_keep:])
-        return sorted(map(self.path_of, obsolete))
+        stored = {_DATA + name for name in self._path(_DATA).children("*")}
+        kept = range(1, self._latest_number() + 1)[-versions_to_keep:]
+        text = "".join(self._version_file(number).read_text() for number in kept)
+        return sorted(map(self.path_of, stored - set(re.findall(rf'"({_DATA}\w+)', text))))
+
+    def _latest_number(self) -> int:
+        """Versions are numbered without gaps, so a few probes find the last of however many."""
+
+        def is_missing(number: int) -> bool:
+            return not self._version_file(number).exists()
+
+        if is_missing(1):
+            last = self._path(_VERSIONS).last_child("*.json")
+            return int(last.removesuffix(".json")) if last else 0
+        beyond = 2
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
 
     def _version_file(self, number: int) -> StoragePath:
-        return StoragePath(self.spark, f"{self.location}/{_VERSIONS}/{number:010d}.json")
+        return self._path(f"{_VERSIONS}/{number:010d}.json")
+
+    def _path(self, name: str) -> StoragePath:
+        return StoragePath(self.spark, f"{self.location}/{name}")
+
+
+def _claims_of(run_id: str) -> str:
+    return f"{_RUNS}/{hashlib.sha256(run_id.encode()).hexdigest()}"
 
 
 def publish(rows: DataFrame, location: str, **notes: Any) -> DataFrame:

@@ -1,5 +1,6 @@
 """Intermediate results, kept where they outlive the loss of an executor."""
 
+import json
 import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
@@ -51,6 +52,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return materialize_counted(rows)[0]
 
 
+def materialize_noting(rows: DataFrame, column: str) -> tuple[DataFrame, list[int]]:
+    """Store rows, and note on the way the distinct values of an integer column that has few."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, F.to_json(F.collect_set(column)).alias("values")))
+    return stored, sorted(json.loads(seen.get["values"]))
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """Turn a few rows into a table that is part of the plan and needs no Python worker."""
     records = [dict(zip(schema.names, row)) for row in rows]

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def _literal(location: str) -> str:
+def literal_path(location: str) -> str:
     """Escape the characters that Hadoop would take for a glob."""
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", location)
 
 
 def read_parquet(spark: SparkSession, schema: StructType, *locations: str) -> DataFrame:
     """Read back Parquet from locations that are taken literally, as they were when written."""
-    return spark.read.schema(schema).parquet(*map(_literal, locations))
+    return spark.read.schema(schema).parquet(*map(literal_path, locations))
 
 
 class StoragePath:
@@ -26,13 +26,22 @@ class StoragePath:
     def __init__(self, spark: SparkSession, location: str) -> None:
         hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = hadoop_path(location)
-        self._as_glob = hadoop_path(_literal(location))
+        self._as_glob = hadoop_path(literal_path(location))
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def is_file(self) -> bool:
         """Whether a file, as opposed to a folder or nothing, is here."""
         return self._system.isFile(self._path)
 
+    def exists(self) -> bool:
+        """Whether a file or folder is here."""
+        return self._system.exists(self._path)
+
+    def children(self, pattern: str) -> list[str]:
+        """The names in this folder that match a glob pattern, in order."""
+        found = self._system.globStatus(self._as_glob.suffix(f"/{pattern}"))
+        return [status.getPath().getName() for status in found or ()]
+
     def last_child(self, pattern: str) -> str | None:
         """The greatest name in this folder that matches a glob pattern, if there is any."""
         found = self._system.globStatus(self._as_glob.suffix(f"/{pattern}"))

@@ -1,14 +1,19 @@
 """Read inputs with their declared schemas, as batches or as streams."""
 
 import posixpath
+from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructField, StructType
 
-from shelfmark.schemas import TABLES
+from shelfmark.schemas import BIGINT, ENTRIES, LISTING, TABLES, TEXT, TIME
 from shelfmark.sources.published import PublishedTable
-from shelfmark.sources.storage import StoragePath
+from shelfmark.sources.scratch import local_table
+from shelfmark.sources.storage import StoragePath, literal_path
 
 Source = str | DataFrame
 
@@ -17,6 +22,16 @@ LISTED_AT = datetime(2024, 3, 11, 12)
 
 _METASTORE = "table:"
 _CSV_OPTIONS = {"header": True, "enforceSchema": False, "escape": '"', "mode": "FAILFAST"}
+# Values that no real row holds, which a stream reads in place of a column that a file lacks.
+_ABSENT = {
+    TEXT: "'/no such column/7f3a9c51e8d24b06/'",
+    BIGINT: "-9182736450918273645L",
+    TIME: "TIMESTAMP_NTZ '0002-03-04 05:06:07.080910'",
+}
+
+
+class MissingColumnsError(ValueError):
+    """A Parquet input lacks declared columns, which Spark would silently read as nulls."""
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -28,7 +43,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 def read_table(spark: SparkSession, source: Source, schema: StructType) -> DataFrame:
     """Read Parquet, a ``.csv`` with a header, a published table or a ``table:<name>``.
 
-    A DataFrame is passed through, so that jobs can feed one another.
+    A DataFrame is passed through, so that jobs can feed one another. A missing column is an error.
     """
     if not isinstance(source, str):
         return conform(source, schema)
@@ -40,14 +55,35 @@ def read_table(spark: SparkSession, source: Source, schema: StructType) -> DataF
     if published.has_only_drafts():
         raise FileNotFoundError(f"{source} has never been published")
     if published.version.number:
+        for part in published.version.parts[-1:]:
+            _require_columns(spark, literal_path(published.path_of(part)), schema)
         return published.read()
-    return spark.read.schema(schema).parquet(source)
+    return _read_parquet(spark, source, schema)
+
+
+def read_snapshots(spark: SparkSession, listings: Source, ids: Sequence[int]) -> DataFrame:
+    """The entries of some passes. Of a store with a folder per pass, only theirs are opened."""
+    if isinstance(listings, str) and not listings.startswith(_METASTORE):
+        names = {f"snapshot_id={number:{padding}}" for number in ids for padding in ("d", "010d")}
+        folders = [f"{listings.rstrip('/')}/{name}" for name in sorted(names)]
+        found = [literal_path(folder) for folder in folders if StoragePath(spark, folder).exists()]
+        for folder in found:
+            _require_columns(spark, folder, LISTING)
+        if found:
+            reader = spark.read.schema(ENTRIES).option("basePath", listings)
+            return reader.parquet(*found).select(ENTRIES.names)
+        if StoragePath(spark, listings).last_child("snapshot_id=*"):
+            return local_table(spark, [], ENTRIES)
+    return read_table(spark, listings, ENTRIES).where(F.col("snapshot_id").isin(list(ids)))
 
 
 def read_stream(
     spark: SparkSession, source: Source, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow a Parquet location, a ``table:<name>`` or a ready streaming DataFrame."""
+    """Follow a Parquet location, a ``table:<name>`` or a ready streaming DataFrame.
+
+    A missing column is an error at the start, or else in the micro-batch that reads the file.
+    """
     if not isinstance(source, str):
         return conform(source, schema)
     reader = spark.readStream
@@ -55,11 +91,41 @@ def read_stream(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if source.startswith(_METASTORE):
         return conform(reader.table(source.removeprefix(_METASTORE)), schema)
+    _require_columns(spark, source, schema)
     if StoragePath(spark, source).is_file():
         # A file stream takes a folder or a glob, so a single file is spelled as a glob.
         folder, name = posixpath.split(source)
         source = posixpath.join(folder, f"{{{name}}}")
-    return reader.schema(schema).parquet(source)
+    return _follow_parquet(reader, source, schema)
+
+
+def _read_parquet(spark: SparkSession, source: str, schema: StructType) -> DataFrame:
+    _require_columns(spark, source, schema)
+    return spark.read.schema(schema).parquet(source)
+
+
+def _require_columns(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Compare the names in a Parquet footer with the schema, if there is a file yet."""
+    try:
+        stored = {name.lower() for name in spark.read.parquet(path).columns}
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return
+        raise
+    if missing := [name for name in schema.names if name.lower() not in stored]:
+        raise MissingColumnsError(f"{path} lacks the columns {', '.join(missing)}")
+
+
+def _follow_parquet(reader: DataStreamReader, source: str, schema: StructType) -> DataFrame:
+    fields, checked = [], {}
+    for field in schema:
+        name, absent = field.name, _ABSENT.get(field.dataType)
+        default = {"EXISTS_DEFAULT": absent} if absent else None
+        fields.append(StructField(name, field.dataType, metadata=default))
+        if absent:
+            refusal = F.raise_error(f"A file in {source} lacks the column {name}")
+            checked[name] = F.when(F.col(name) == F.expr(absent), refusal).otherwise(F.col(name))
+    return reader.schema(StructType(fields)).parquet(source).withColumns(checked)
 
 
 def table_path(folder: str, name: str) -> str:
@@ -69,7 +135,7 @@ def table_path(folder: str, name: str) -> str:
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one of the standard tables in ``schemas.TABLES`` from a folder of them."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+    return _read_parquet(spark, table_path(folder, name), TABLES[name])
 
 
 def load_snapshots(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

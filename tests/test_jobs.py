@@ -10,10 +10,10 @@ from shelfmark.plans.maintenance import run_maintenance
 from shelfmark.schemas import CATALOG, LISTING, REVIEWS, TEXT, schema
 from shelfmark.sources.published import PublishedTable, publish
 from shelfmark.sources.scratch import local_table
-from shelfmark.sources.tables import read_table
+from shelfmark.sources.tables import MissingColumnsError, read_table
 from tests.examples import CANDIDATES, CATALOG_AFTER, CATALOG_BEFORE, DECISIONS, ENTRIES
 from tests.faults import crash_on_commit
-from tests.support import assert_rows, at, catalog_of, listing_of
+from tests.support import assert_rows, at, catalog_of, listing_of, write_table
 
 NOON = at("12:00")
 
@@ -63,6 +63,7 @@ def test_an_outage_leaves_staging_and_both_catalogs_alone(spark, live, names):
     mirrored = mirror.run_mirror(spark, listing_of(spark, *names), None, live)
     seen = run_last_seen(spark, listing_of(spark, *names), None, live, NOON)
     assert versions(spark, live, "staging", "catalog") == [1, 1]
+    assert PublishedTable(spark, f"{live}/catalog", CATALOG).obsolete_folders(1) == []
     for result in (mirrored, seen):
         assert result.counts["rejected_files"] == len(names)
         assert_rows(result.catalog, *CATALOG_BEFORE)
@@ -109,6 +110,24 @@ def test_a_retried_last_seen_pass_inserts_once(spark, target, afterwards):
     assert run("next").catalog.count() == 2
 
 
+def test_a_run_is_remembered_after_other_runs(spark, target):
+    def run(run_id, *names):
+        return run_last_seen(spark, listing_of(spark, *names), None, target, NOON, run_id=run_id)
+
+    first = run("A", "3")
+    run("B", "4", "5")
+    again = run("A", "3")
+    assert again.counts == first.counts
+    assert_rows(again.catalog, (3, None, NOON), (4, None, NOON), (5, None, NOON))
+
+
+def test_a_listing_without_times_publishes_nothing(spark, live, tmp_path):
+    write_table(tmp_path / "listing.parquet", ENTRIES, LISTING[:3])
+    with pytest.raises(MissingColumnsError, match="mtime"):
+        mirror.run_mirror(spark, str(tmp_path / "listing.parquet"), None, live)
+    assert versions(spark, live, "rejects", "staging", "catalog") == [0, 0, 1]
+
+
 def test_a_restarted_maintenance_pass_runs_only_the_unfinished_job(spark, listing, target):
     def run():
         images = catalog_of(spark, *CATALOG_BEFORE)

@@ -7,11 +7,11 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 
-from shelfmark.schemas import CATALOG, LISTING
+from shelfmark.schemas import BIGINT, CATALOG, LISTING, TEXT, TIME, schema
 from shelfmark.session import run_together
 from shelfmark.sources.published import ConcurrentPublishError, PublishedTable
 from shelfmark.sources.scratch import scratch_folder
-from shelfmark.sources.tables import read_table
+from shelfmark.sources.tables import MissingColumnsError, load, read_stream, read_table
 from tests.support import assert_rows, catalog_of, write_table
 
 OLD, NEW = (1, "jpg", None), (2, None, datetime(2024, 3, 10, 2, 30))
@@ -70,7 +70,8 @@ def test_the_slower_of_two_writers_is_refused(spark, target, table):
 def test_the_latest_of_many_versions_is_found(spark, target, table):
     for number in range(2, 13):
         table.commit(table.version.parts, expected=number)
-    assert PublishedTable(spark, target, CATALOG).version.notes == {"expected": 12}
+        found = PublishedTable(spark, target, CATALOG).version
+        assert found.notes == {"snapshot_id": 7, "expected": number}
 
 
 def test_only_folders_that_no_kept_version_uses_are_obsolete(spark, table):
@@ -81,6 +82,36 @@ def test_only_folders_that_no_kept_version_uses_are_obsolete(spark, table):
     assert table.obsolete_folders(1) == [table.path_of(first)]
 
 
+def test_an_abandoned_draft_is_obsolete(spark, table):
+    abandoned = table.draft(catalog_of(spark, NEW))
+    assert table.obsolete_folders(9) == [table.path_of(abandoned.part)]
+
+
+def test_reverting_restores_the_notes_and_forgets_the_runs_since(spark, table):
+    table.replace(catalog_of(spark, OLD), run_id="kept")
+    table.replace(catalog_of(spark, NEW), run_id="undone", snapshot_id=8)
+    table.revert(2)
+    table.commit(table.version.parts)
+    assert_rows(table.read(), OLD)
+    assert table.version.notes["snapshot_id"] == 7
+    assert table.version_of_run("kept").parts == table.version_at(2).parts
+    assert table.version_of_run("undone") is None
+
+
+def test_parquet_that_lacks_a_column_is_refused_by_every_reader(spark, tmp_path, table):
+    misnamed = tmp_path / "staged_images.parquet"
+    write_table(misnamed, [OLD], schema(id=BIGINT, EXTENSION=TEXT, updated_at=TIME))
+    table.adopt(str(misnamed))
+    for read in (
+        lambda: read_table(spark, str(misnamed), CATALOG),
+        lambda: read_table(spark, table.location, CATALOG),
+        lambda: read_stream(spark, str(misnamed), CATALOG),
+        lambda: load(spark, str(tmp_path), "staged_images"),
+    ):
+        with pytest.raises(MissingColumnsError, match="lacks the columns product_id$"):
+            read()
+
+
 def test_every_kind_of_source_gives_the_declared_columns(spark, tmp_path, table):
     plain = tmp_path / "plain.parquet"
     write_table(plain, [NEW], CATALOG)
