@@ -1,13 +1,13 @@
 """Jobs that publish tables derived from past listings."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.times import BUSINESS_HOURS, OpeningHours, as_utc, time_literal
 from shelfmark.history import folders, products, replay
-from shelfmark.history.passes import passes_to_apply
 from shelfmark.operators.mirror import DEFAULT_RULES, MirrorRules
 from shelfmark.schemas import CATALOG, ENTRIES, MARKERS
 from shelfmark.sources.published import publish
@@ -31,18 +31,12 @@ def restore_catalog(
     """
     by_then = F.col("finished_at") <= time_literal(moment)
     arrived = read_table(spark, markers, MARKERS).where(by_then)
-    entries = read_table(spark, listings, ENTRIES)
-    passes = passes_to_apply(arrived, entries, hours)
-    catalog = local_table(spark, [], CATALOG)
-    for done, step in enumerate(replay.steps(passes)):
-        start = materialize(catalog) if done else catalog
-        catalog = replay.replay_mirror(start, entries, step, rules)
-    return publish(
-        catalog,
-        f"{target}/catalog",
-        snapshot_id=passes[-1].snapshot_id if passes else None,
-        restored_to=as_utc(moment).isoformat(),
-    )
+    catalog, last_applied = local_table(spark, [], CATALOG), None
+    for step in replay.steps(arrived, listings, partial(replay.pictures, rules=rules), hours):
+        start = catalog if last_applied is None else materialize(catalog)
+        catalog, last_applied = replay.replay_mirror(start, step, rules), step.ids[-1]
+    restored_to = as_utc(moment).isoformat()
+    return publish(catalog, f"{target}/catalog", snapshot_id=last_applied, restored_to=restored_to)
 
 
 def publish_image_history(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.times import BUSINESS_HOURS, OpeningHours, within_hours
-from shelfmark.operators.inventory import valid_files, with_product
+from shelfmark.operators.inventory import with_product
 from shelfmark.sources.scratch import broadcast_if_small
 
 
@@ -90,23 +90,13 @@ def pass_ledger(
     )
 
 
-def passes_to_apply(
-    markers: DataFrame, entries: DataFrame, hours: OpeningHours, after: int | None = None
-) -> list[Pass]:
-    """The passes that a recurring job takes, in order, once it has applied the id ``after``.
+def arrivals(markers: DataFrame, hours: OpeningHours, after: int | None = None) -> list[Pass]:
+    """The passes in the opening hours with an id above ``after``, in the order of their markers.
 
-    These are the ledger's ``applied`` passes. They come as a list, one item per pass, because
-    literal ids let Spark skip the files of all other snapshots.
+    They come as a list, one item per pass, because literal ids let a job open only their files.
     """
     due = finished_passes(markers).where(within_hours("taken_at", hours))
     if after is not None:
         due = due.where(F.col("snapshot_id") > after)
     arrived = sorted(due.select("finished_at", "snapshot_id", "taken_at").collect())
-    theirs = entries.where(F.col("snapshot_id").isin([marker.snapshot_id for marker in arrived]))
-    filled = {row[0] for row in valid_files(theirs).select("snapshot_id").distinct().collect()}
-
-    applied: list[Pass] = []
-    for _, snapshot_id, taken_at in arrived:
-        if snapshot_id in filled and (not applied or snapshot_id > applied[-1].snapshot_id):
-            applied.append(Pass(snapshot_id, taken_at))
-    return applied
+    return [Pass(snapshot_id, taken_at) for _, snapshot_id, taken_at in arrived]

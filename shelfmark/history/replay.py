@@ -3,58 +3,106 @@
 Catching up on a backlog then costs one join and one rewrite of the catalog, not one per snapshot.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.times import time_literal
-from shelfmark.history.passes import Pass
+from shelfmark.functions.times import OpeningHours, time_literal
+from shelfmark.history.passes import Pass, arrivals
 from shelfmark.operators import merge, mirror, touch
-from shelfmark.operators.inventory import picture_values, seen_pairs, valid_files
+from shelfmark.operators.inventory import seen_pairs, valid_files, winners
 from shelfmark.operators.mirror import DEFAULT_RULES, MirrorRules
-from shelfmark.operators.ranking import newest_first
 from shelfmark.operators.skew import outer_lookup
+from shelfmark.sources.scratch import materialize_noting
+from shelfmark.sources.tables import Source, read_snapshots
 
 PASSES_PER_STEP = 24
 
+# Turns entries into what a replay needs of them, with rows only for snapshots with a valid file.
+Reduction = Callable[[DataFrame], DataFrame]
 
-def steps(passes: Sequence[Pass]) -> Iterator[Sequence[Pass]]:
-    """Cut a backlog into the pieces to replay at once, which bounds the width of every row."""
-    for start in range(0, len(passes), PASSES_PER_STEP):
-        yield passes[start : start + PASSES_PER_STEP]
 
+class Step(NamedTuple):
+    """Passes to replay at once, in order, and their stored, reduced entries."""
 
-def replay_mirror(
-    catalog: DataFrame,
-    entries: DataFrame,
-    passes: Sequence[Pass],
-    rules: MirrorRules = DEFAULT_RULES,
-) -> DataFrame:
-    """The mirror catalog after ``passes``.
+    passes: Sequence[Pass]
+    rows: DataFrame
 
-    The last snapshot alone does not settle it, since a null can hide a change from the merge.
+    @property
+    def ids(self) -> list[int]:
+        """The passes' snapshot ids, which ascend."""
+        return [one.snapshot_id for one in self.passes]
+
+
+def pictures(entries: DataFrame, rules: MirrorRules = DEFAULT_RULES) -> DataFrame:
+    """The reduction for mirror replays: each product's catalog values in each snapshot."""
+    newest = winners(valid_files(entries), per=["snapshot_id"])
+    return newest.select("snapshot_id", "product_id", *rules.stored_values())
+
+
+def sightings(entries: DataFrame) -> DataFrame:
+    """The reduction for last-seen replays: the pair and snapshot of each valid file."""
+    return seen_pairs(entries, "snapshot_id")
+
+
+def steps(
+    markers: DataFrame,
+    listings: Source,
+    reduction: Reduction,
+    hours: OpeningHours,
+    after: int | None = None,
+) -> Iterator[Step]:
+    """What a recurring job applies once it has applied the id ``after``: the ledger's ``applied``.
+
+    A backlog is cut into steps, which bounds the width of every row. Only the snapshots of these
+    markers are opened. Each is parsed once, and storing the result shows which ones are empty.
+    """
+    arrived = arrivals(markers, hours, after)
+    for start in range(0, len(arrived), PASSES_PER_STEP):
+        due = arrived[start : start + PASSES_PER_STEP]
+        entries = read_snapshots(markers.sparkSession, listings, [one.snapshot_id for one in due])
+        rows, filled = materialize_noting(reduction(entries), "snapshot_id")
+        applied = []
+        for one in due:
+            if one.snapshot_id in filled and (after is None or one.snapshot_id > after):
+                applied.append(one)
+                after = one.snapshot_id
+        if applied:
+            ids = [one.snapshot_id for one in applied]
+            yield Step(applied, rows.where(F.col("snapshot_id").isin(ids)))
+
+
+def replay_mirror(catalog: DataFrame, step: Step, rules: MirrorRules = DEFAULT_RULES) -> DataFrame:
+    """The mirror catalog after a step of ``pictures``.
+
+    The last snapshot alone does not settle it, since a null can hide a change from the merge. A
+    product that some pass lacks loses all its rows there, and so comes back as a single one.
     """
+    offers = _offers(step).where("element_at(offers, -1) IS NOT NULL")
+    pairs = outer_lookup(
+        _held(catalog).withColumn("unbroken", F.lit(True)),
+        offers.withColumn("unbroken", F.forall("offers", F.isnotnull)),
+        [*mirror.KEYS, "unbroken"],
+    )
     final = F.aggregate("offers", "held", lambda held, offer: _after_pass(held, offer, rules))
-    surviving = _offers(catalog, entries, passes, rules).where("in_last_pass")
+    surviving = pairs.where("offers IS NOT NULL")
     return surviving.withColumn("final", final).select("product_id", "final.*")
 
 
-def replay_changes(
-    catalog: DataFrame,
-    entries: DataFrame,
-    passes: Sequence[Pass],
-    rules: MirrorRules = DEFAULT_RULES,
-) -> DataFrame:
-    """Every insert, update and delete that ``passes`` make to the mirror catalog."""
+def replay_changes(catalog: DataFrame, step: Step, rules: MirrorRules = DEFAULT_RULES) -> DataFrame:
+    """The inserts, updates and deletes of a step of ``pictures``, in a catalog of unique ids."""
 
     def extend(states: Column, offer: Column) -> Column:
         return F.array_append(states, _after_pass(F.element_at(states, -1), offer, rules))
 
+    # A product that none of the passes holds has no row of offers, and must still be deleted.
+    offers = F.coalesce("offers", F.array_repeat(F.lit(None), len(step.passes)))
     return (
-        _offers(catalog, entries, passes, rules)
-        .select("product_id", F.aggregate("offers", F.array("held"), extend).alias("states"))
-        .select("*", F.posexplode(F.lit(_ids(passes))).alias("step", "snapshot_id"))
+        outer_lookup(_held(catalog), _offers(step), mirror.KEYS)
+        .select("product_id", F.aggregate(offers, F.array("held"), extend).alias("states"))
+        .select("*", F.posexplode(F.lit(step.ids)).alias("step", "snapshot_id"))
         .selectExpr("*", "states[step] AS old", "states[step + 1] AS new")
         .where("old IS DISTINCT FROM new")
         .transform(merge.decide, F.lit(True), merge.DELETE)
@@ -77,38 +125,34 @@ def apply_changes(catalog: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def replay_with_grace(
-    catalog: DataFrame, entries: DataFrame, passes: Sequence[Pass], patience: int
-) -> DataFrame:
-    """The catalog after ``passes`` if a product is deleted only on ``patience`` misses in a row.
+def replay_with_grace(catalog: DataFrame, step: Step, patience: int) -> DataFrame:
+    """The catalog after a step of ``pictures`` if only ``patience`` misses in a row delete.
 
     The catalog has the extra column ``missed``. A product takes its latest winner's values as they
-    are, nulls included, so only the last ``patience`` snapshots need to be read.
+    are, nulls included, so only the last ``patience`` snapshots matter.
     """
-    recent = passes[-patience:]
-    missed = F.array_position(F.lit(_ids(recent)[::-1]), F.col("snapshot_id")).cast("int") - 1
-    sighting = F.struct(missed.alias("missed"), newest_first("mtime", "name").alias("file"))
-    values = picture_values("last.file.name", "last.file.mtime")
+    recent = step.ids[-patience:]
+    missed = F.array_position(F.lit(recent[::-1]), F.col("snapshot_id")).cast("int") - 1
     seen = (
-        valid_files(_entries_of(entries, recent))
+        step.rows.where(F.col("snapshot_id") >= recent[0])
         .groupBy("product_id")
-        .agg(F.min(sighting).alias("last"))
-        .select("product_id", *values, "last.missed")
+        .agg(F.min(F.struct(missed.alias("missed"), *mirror.VALUES)).alias("last"))
+        .select("product_id", "last.*")
     )
-    aged = catalog.withColumn("missed", F.col("missed") + len(passes))
+    # A repair leaves the column out, and the count then starts again.
+    aged = catalog.withColumn("missed", F.coalesce("missed", F.lit(0)) + len(step.passes))
     waiting = aged.where(F.col("missed") < patience)
     pairs = merge.align(waiting, seen, mirror.KEYS, [*mirror.VALUES, "missed"])
     return pairs.withColumn("row", F.coalesce("new", "old")).select("product_id", "row.*")
 
 
-def replay_last_seen(catalog: DataFrame, entries: DataFrame, passes: Sequence[Pass]) -> DataFrame:
-    """The last-seen catalog after ``passes``, each of which stamps with its own ``taken_at``."""
-    times = F.array(*(time_literal(one.taken_at) for one in passes))
-    taken_at = F.map_from_arrays(F.lit(_ids(passes)), times)[F.col("snapshot_id")]
-    stamped = seen_pairs(_entries_of(entries, passes).withColumn(touch.TIME, taken_at), touch.TIME)
+def replay_last_seen(catalog: DataFrame, step: Step) -> DataFrame:
+    """The last-seen catalog after a step of ``sightings``; each pass stamps its ``taken_at``."""
+    times = F.array(*(time_literal(one.taken_at) for one in step.passes))
+    taken_at = F.map_from_arrays(F.lit(step.ids), times)[F.col("snapshot_id")]
+    stamped = step.rows.select(*touch.KEYS, taken_at.alias(touch.TIME))
     stamps = (
-        seen_pairs(_entries_of(entries, passes), "snapshot_id")
-        .dropna()
+        step.rows.dropna()
         .groupBy(*touch.KEYS)
         .agg(F.max("snapshot_id").alias("snapshot_id"))
         .withColumn(touch.TIME, taken_at)
@@ -117,33 +161,19 @@ def replay_last_seen(catalog: DataFrame, entries: DataFrame, passes: Sequence[Pa
     return touch.add_unmatchable(decisions, stamped, touch.KEYS).drop("action")
 
 
-def _ids(passes: Sequence[Pass]) -> list[int]:
-    return [one.snapshot_id for one in passes]
-
+def _held(catalog: DataFrame) -> DataFrame:
+    return catalog.select("product_id", F.struct(*mirror.VALUES).alias("held"))
 
-def _entries_of(entries: DataFrame, passes: Sequence[Pass]) -> DataFrame:
-    return entries.where(F.col("snapshot_id").isin(_ids(passes)))
 
-
-def _offers(
-    catalog: DataFrame, entries: DataFrame, passes: Sequence[Pass], rules: MirrorRules
-) -> DataFrame:
-    """Each product's ``held`` catalog values beside ``offers``: its winner in each pass or null."""
-    ids = _ids(passes)
-    picture = F.struct(*rules.stored_values()).alias("picture")
-    offered = ", ".join(f"`{snapshot_id}`.picture" for snapshot_id in ids)
-    offers = (
-        valid_files(_entries_of(entries, passes))
-        .withColumn("file", newest_first("mtime", "name", picture))
-        .groupBy("product_id")
-        .pivot("snapshot_id", ids)
-        .agg(F.min("file"))
-        .selectExpr(
-            "product_id", f"array({offered}) AS offers", f"`{ids[-1]}` IS NOT NULL AS in_last_pass"
-        )
+def _offers(step: Step) -> DataFrame:
+    """Each product's ``offers``: its winner's values in each pass, or null."""
+    offer = F.struct("snapshot_id", F.struct(*mirror.VALUES))
+    in_order = ", ".join(f"by_pass[{snapshot_id}L]" for snapshot_id in step.ids)
+    return (
+        step.rows.groupBy("product_id")
+        .agg(F.map_from_entries(F.collect_list(offer)).alias("by_pass"))
+        .selectExpr("product_id", f"array({in_order}) AS offers")
     )
-    held = catalog.select("product_id", F.struct(*mirror.VALUES).alias("held"))
-    return outer_lookup(held, offers, mirror.KEYS)
 
 
 def _after_pass(held: Column, offer: Column, rules: MirrorRules) -> Column:

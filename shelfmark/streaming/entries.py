@@ -6,9 +6,10 @@ number of passes.
 """
 
 import json
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -18,7 +19,8 @@ from shelfmark.operators import inventory
 from shelfmark.operators.cleanup import is_removable
 from shelfmark.schemas import BIGINT, BOOLEAN, CATALOG, ENTRIES, LISTING, TEXT, TIME, schema
 from shelfmark.sources.published import PublishedTable
-from shelfmark.sources.storage import read_parquet
+from shelfmark.sources.scratch import materialize_noting
+from shelfmark.sources.storage import StoragePath, read_parquet
 from shelfmark.sources.tables import Source, read_stream
 from shelfmark.streaming.runner import CATCH_UP, Pace, start_stream
 
@@ -55,18 +57,28 @@ def first_sightings(stream: DataFrame) -> DataFrame:
 
 
 def stream_newest_files(
-    spark: SparkSession, entries: Source, target: str, *, pace: Pace = CATCH_UP
+    spark: SparkSession, entries: Source, target: str, *, buckets: int = 32, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Keep each product's newest file so far in ``newest_files``, and never delete.
 
     The table is the only state. It keeps the exact ``mtime``, so fractions count across batches.
+    Products are hashed into ``buckets``, fixed by the first batch, and a batch rewrites only those
+    in which it has a file. Choose about one for each gigabyte that the table may reach.
     """
+    if buckets < 1:
+        raise ValueError(f"buckets must be at least 1, not {buckets}")
 
     def upsert(table: PublishedTable, arrived: DataFrame, batch_id: int) -> None:
-        files = table.read().select(arrived.columns).unionByName(arrived)
-        newest = inventory.winners(files, keep=["root"])
-        values = inventory.picture_values("name", "mtime")
-        table.replace(newest.select("*", *values), batch_id=batch_id)
+        count = table.version.notes.get("buckets", buckets)
+        bucket = F.pmod(F.hash("product_id"), F.lit(count)).alias("bucket")
+        offered, touched = materialize_noting(
+            inventory.winners(arrived, keep=["root"]).select("*", bucket), "bucket"
+        )
+        held = table.read_parts(table.partitions("bucket", touched)).select(arrived.columns)
+        newest = inventory.winners(held.unionByName(offered.drop("bucket")), keep=["root"])
+        rows = newest.select("*", *inventory.picture_values("name", "mtime"), bucket)
+        draft = table.draft(rows.hint("rebalance", "bucket"), "bucket")
+        table.swap_partitions(draft, "bucket", touched, batch_id=batch_id, buckets=count)
 
     valid = inventory.valid_files(read_stream(spark, entries, LISTING, pace.files_per_batch))
     return _maintain(valid.drop("is_file"), target, "newest_files", NEWEST_FILES, upsert, pace)
@@ -117,27 +129,37 @@ def stream_run_counts(
     """Keep exact counts per pass and folder in ``run_counts`` while listings are being written.
 
     Exact distinct counts need every product of every pass, which would outgrow a state store. So
-    each micro-batch leaves its tallies as Parquet, the table's notes say which passes those hold,
-    and only the passes that a batch touches are counted again.
+    each micro-batch leaves its tallies as Parquet in ``tallies``. The table has a part per pass,
+    which names that pass's tallies, and only the passes that a batch touches are counted again.
     """
 
+    def tallies_behind(table: PublishedTable, part: str) -> StoragePath:
+        return StoragePath(spark, f"{table.path_of(part)}/_tallies.json")
+
     def recount(table: PublishedTable, arrived: DataFrame, batch_id: int) -> None:
-        seen = Observation()
-        tallies = _tally(arrived).observe(seen, F.expr("to_json(collect_set(snapshot_id)) AS ids"))
-        part = table.draft(tallies).part
-        touched = json.loads(seen.get["ids"])
-        earlier = table.version.notes.get("tallies", {})
-        related = [part, *(other for other, ids in earlier.items() if set(ids) & set(touched))]
-
-        is_touched = F.col("snapshot_id").isin(touched)
-        stored = read_parquet(spark, _TALLIES, *map(table.path_of, related))
-        counts = table.read().where(~is_touched).unionByName(_totals(stored.where(is_touched)))
-        table.replace(counts, batch_id=batch_id, tallies={**earlier, part: touched})
+        folder = f"tallies/{uuid.uuid4().hex}"
+        _by_pass(_tally(arrived)).write.partitionBy("pass").parquet(f"{target}/{folder}")
+        written = StoragePath(spark, f"{target}/{folder}").children("pass=*")
+        tallies = {name.removeprefix("pass="): [f"{folder}/{name}"] for name in written}
+        for part in table.partitions("pass", tallies):
+            tallies[part.rpartition("=")[2]] += json.loads(tallies_behind(table, part).read_text())
+
+        paths = [f"{target}/{name}" for names in tallies.values() for name in names]
+        counts = _by_pass(_totals(read_parquet(spark, _TALLIES, *paths)))
+        draft = table.draft(counts.hint("rebalance", "pass"), "pass")
+        for number, names in tallies.items():
+            tallies_behind(table, f"{draft.part}/pass={number}").create_text(json.dumps(names))
+        table.swap_partitions(draft, "pass", list(tallies), batch_id=batch_id)
 
     stream = read_stream(spark, entries, ENTRIES, pace.files_per_batch)
     return _maintain(stream, target, "run_counts", RUN_COUNTS, recount, pace)
 
 
+def _by_pass(rows: DataFrame) -> DataFrame:
+    """Add a copy of the id to partition by, since a partition column is not stored in the files."""
+    return rows.withColumn("pass", F.col("snapshot_id"))
+
+
 def _tally(entries: DataFrame) -> DataFrame:
     """The entries and files per pass, root and product; the product is null for all the invalid."""
     return (
@@ -163,8 +185,8 @@ def _maintain(
 
     def handle(arrived: DataFrame, batch_id: int) -> None:
         table = PublishedTable(stream.sparkSession, f"{target}/{name}", table_schema)
-        published = table.version.notes.get("batch_id", -1)
-        if batch_id == published + 1:
+        published = table.version.notes.get("batch_id")
+        if batch_id == (0 if published is None else published + 1):
             take(table, arrived, batch_id)
         elif batch_id == published:
             # The table has this batch already, but the state only advances if the rows are read.

@@ -3,11 +3,13 @@
 Deletes need a complete listing, so these follow the markers rather than the entries. A snapshot is
 applied if it was taken in the opening hours, holds a valid file, and has a greater id than all that
 were applied before. The last applied id is published together with the catalog, which makes
-repeated markers and repeated micro-batches harmless.
+repeated markers and repeated micro-batches harmless. A batch opens only its own snapshots.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +19,9 @@ from pyspark.sql.types import StructType
 
 from shelfmark.functions.times import ANY_HOUR, BUSINESS_HOURS, OpeningHours
 from shelfmark.history import replay
-from shelfmark.history.passes import Pass, passes_to_apply
 from shelfmark.operators.mirror import DEFAULT_RULES, MirrorRules
-from shelfmark.schemas import BIGINT, CATALOG, ENTRIES, INT, MARKERS, TEXT, TIME, schema
-from shelfmark.sources.published import PublishedTable
+from shelfmark.schemas import BIGINT, CATALOG, INT, MARKERS, TEXT, TIME, schema
+from shelfmark.sources.published import PublishedTable, Version
 from shelfmark.sources.tables import Source, read_stream, read_table
 from shelfmark.streaming.runner import CATCH_UP, Pace, start_stream
 
@@ -31,7 +32,15 @@ CHANGES = schema(
     snapshot_id=BIGINT, product_id=BIGINT, action=TEXT, extension=TEXT, updated_at=TIME
 )
 
-Replay = Callable[[DataFrame, DataFrame, Sequence[Pass]], DataFrame]
+
+@dataclass(frozen=True)
+class _Job:
+    """How a stream reduces its snapshots and advances its catalog."""
+
+    reduction: replay.Reduction
+    advance: Callable[[DataFrame, replay.Step], DataFrame]
+    hours: OpeningHours
+    schema: StructType
 
 
 def stream_mirror(
@@ -40,21 +49,35 @@ def stream_mirror(
     listings: Source,
     target: str,
     *,
+    catalog: Source | None = None,
     hours: OpeningHours = BUSINESS_HOURS,
     rules: MirrorRules = DEFAULT_RULES,
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
-    """Mirror each finished listing into the catalog during the opening hours."""
+    """Mirror each finished listing into the catalog during the opening hours.
+
+    A target that has no catalog yet starts from ``catalog``, or else empty.
+    """
     advance = partial(replay.replay_mirror, rules=rules)
-    return _follow_markers(spark, markers, listings, target, CATALOG, advance, hours, pace)
+    job = _Job(partial(replay.pictures, rules=rules), advance, hours, CATALOG)
+    return _follow_markers(spark, markers, listings, target, job, pace, catalog)
 
 
 def stream_last_seen(
-    spark: SparkSession, markers: Source, listings: Source, target: str, *, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    markers: Source,
+    listings: Source,
+    target: str,
+    *,
+    catalog: Source | None = None,
+    pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
-    """Record each finished listing in the last-seen catalog, at any hour and exactly once."""
-    advance = replay.replay_last_seen
-    return _follow_markers(spark, markers, listings, target, CATALOG, advance, ANY_HOUR, pace)
+    """Record each finished listing in the last-seen catalog, at any hour and exactly once.
+
+    A target that has no catalog yet starts from ``catalog``, or else empty.
+    """
+    job = _Job(replay.sightings, replay.replay_last_seen, ANY_HOUR, CATALOG)
+    return _follow_markers(spark, markers, listings, target, job, pace, catalog)
 
 
 def stream_mirror_with_grace(
@@ -71,7 +94,8 @@ def stream_mirror_with_grace(
     if patience < 1:
         raise ValueError(f"patience must be at least 1, not {patience}")
     advance = partial(replay.replay_with_grace, patience=patience)
-    return _follow_markers(spark, markers, listings, target, GRACE_CATALOG, advance, hours, pace)
+    job = _Job(replay.pictures, advance, hours, GRACE_CATALOG)
+    return _follow_markers(spark, markers, listings, target, job, pace)
 
 
 def stream_change_feed(
@@ -90,18 +114,27 @@ def stream_change_feed(
     the catalog catches up and the feed gets nothing twice.
     """
 
-    def advance(catalog: DataFrame, entries: DataFrame, passes: Sequence[Pass]) -> DataFrame:
-        first, last = passes[0].snapshot_id, passes[-1].snapshot_id
+    def advance(catalog: DataFrame, step: replay.Step) -> DataFrame:
+        first, last = step.ids[0], step.ids[-1]
         feed = PublishedTable(spark, f"{target}/changes", CHANGES)
-        fed = feed.version.notes.get("snapshot_id", first - 1)
+        fed = _last_fed(feed.version)
         if fed < last:
-            changes = replay.replay_changes(catalog, entries, passes, rules)
-            feed.append(changes.where(F.col("snapshot_id") > fed), snapshot_id=last)
-        return replay.apply_changes(
-            catalog, feed.read().where(F.col("snapshot_id").between(first, last))
-        )
+            changes = replay.replay_changes(catalog, step, rules)
+            unfed = [snapshot_id for snapshot_id in step.ids if snapshot_id > fed]
+            feed.append(changes.where(F.col("snapshot_id") >= unfed[0]), snapshot_id=last)
+        before = feed.version
+        while _last_fed(before) >= first:
+            before = feed.version_at(before.number - 1)
+        recent = feed.read_parts(feed.version.parts[len(before.parts) :])
+        return replay.apply_changes(catalog, recent.where(F.col("snapshot_id").isin(step.ids)))
 
-    return _follow_markers(spark, markers, listings, target, CATALOG, advance, hours, pace)
+    job = _Job(partial(replay.pictures, rules=rules), advance, hours, CATALOG)
+    return _follow_markers(spark, markers, listings, target, job, pace)
+
+
+def _last_fed(version: Version) -> float:
+    snapshot_id = version.notes.get("snapshot_id")
+    return -math.inf if snapshot_id is None else snapshot_id
 
 
 def _follow_markers(
@@ -109,19 +142,21 @@ def _follow_markers(
     markers: Source,
     listings: Source,
     target: str,
-    catalog_schema: StructType,
-    advance: Replay,
-    hours: OpeningHours,
+    job: _Job,
     pace: Pace,
+    start_from: Source | None = None,
 ) -> StreamingQuery:
+    def open_catalog() -> PublishedTable:
+        return PublishedTable(spark, f"{target}/catalog", job.schema)
+
     def apply_batch(arrived: DataFrame, _batch_id: int) -> None:
-        catalog = PublishedTable(spark, f"{target}/catalog", catalog_schema)
-        entries = read_table(spark, listings, ENTRIES)
-        due = passes_to_apply(arrived, entries, hours, catalog.version.notes.get("snapshot_id"))
-        for passes in replay.steps(due):
-            ids = [one.snapshot_id for one in passes]
-            rows = catalog.replace(advance(catalog.read(), entries, passes), snapshot_id=ids[-1])
-            log.info("Applied snapshots %s; %s has %d rows", ids, catalog.location, rows)
+        catalog = open_catalog()
+        last_applied = catalog.version.notes.get("snapshot_id")
+        for step in replay.steps(arrived, listings, job.reduction, job.hours, last_applied):
+            rows = catalog.replace(job.advance(catalog.read(), step), snapshot_id=step.ids[-1])
+            log.info("Applied snapshots %s; %s has %d rows", step.ids, catalog.location, rows)
 
     stream = read_stream(spark, markers, MARKERS, pace.files_per_batch)
+    if start_from is not None and not (catalog := open_catalog()).version.number:
+        catalog.replace(read_table(spark, start_from, job.schema))
     return start_stream(stream, apply_batch, target, pace)

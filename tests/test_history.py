@@ -115,7 +115,8 @@ def test_restoring_equals_mirroring_snapshot_by_snapshot(spark, target, monkeypa
     entries = local_table(spark, tables["snapshot_entries"], ENTRIES)
     applied = sorted(passes.pass_ledger(markers, entries).where("outcome = 'applied'").collect())
     assert len(applied) > replay.PASSES_PER_STEP
-    assert passes.passes_to_apply(markers, entries, BUSINESS_HOURS) == [row[:2] for row in applied]
+    steps = replay.steps(markers, entries, replay.pictures, BUSINESS_HOURS)
+    assert [one for step in steps for one in step.passes] == [row[:2] for row in applied]
 
     catalog = []
     for one in applied:

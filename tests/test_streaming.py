@@ -6,17 +6,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfmark.functions.times import OpeningHours
+from shelfmark.plans import repair
 from shelfmark.schemas import CATALOG, ENTRIES, LISTING, MARKERS, TABLES
 from shelfmark.sources.published import PublishedTable
 from shelfmark.sources.scratch import local_table
+from shelfmark.sources.snapshots import SnapshotStore
 from shelfmark.specs import spec_sql
 from shelfmark.streaming import entries, snapshots
 from shelfmark.streaming.runner import Pace
 from tests.faults import crash_on_commit
 from tests.odd_tables import dirty_tables, write_tables
-from tests.support import assert_matches_sql, assert_rows, at, deliver
+from tests.support import assert_matches_sql, assert_rows, at, catalog_of, deliver, listing_of
 
 FILE_BY_FILE = Pace(files_per_batch=1)
+NINE, TEN, NOON = at("09:00"), at("10:00"), at("12:00")
 MARKED, LISTED = "snapshot_markers", "snapshot_entries"
 
 # Per query: its job, the table that is streamed, and the name and schema of its result.
@@ -120,3 +123,177 @@ def test_state_goes_to_disk_without_changing_the_session(spark, tmp_path, target
     entries.stream_new_rejects(spark, str(tmp_path / "inbox"), target).awaitTermination()
     assert "RocksDB" in Path(target, "checkpoint", "offsets", "0").read_text()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    return SnapshotStore(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def follow(spark, store, target, monkeypatch):
+    """Store some more listings, all taken and finished at noon, and let a stream catch up."""
+    monkeypatch.setattr("shelfmark.sources.snapshots.utc_now", lambda: NOON)
+
+    def run(job, *listings, **options):
+        for files in listings:
+            store.add(listing_of(spark, *files), NOON)
+        job(spark, store.markers, store.entries, target, **options).awaitTermination()
+
+    return run
+
+
+def published(spark, target, name="catalog", table_schema=CATALOG):
+    return PublishedTable(spark, f"{target}/{name}", table_schema)
+
+
+def spoil(folder):
+    """Replace the Parquet files below a folder with made-up rubbish, so that opening them fails."""
+    for file in Path(folder).rglob("*.parquet"):
+        file.write_text("rubbish")
+
+
+def test_the_change_feed_by_hand(spark, follow, target):
+    follow(
+        snapshots.stream_change_feed,
+        ["1.jpg", "2.jpg", "3.jpg"],
+        [("1.PNG", NINE), "2"],
+        ["Thumbs.db"],
+        ["2", "3.gif"],
+    )
+    assert_rows(
+        published(spark, target, "changes", snapshots.CHANGES).read(),
+        *((1, product, "insert", "jpg", TEN) for product in (1, 2, 3)),
+        (2, 1, "update", "png", NINE),
+        (2, 3, "delete", "jpg", TEN),
+        (4, 1, "delete", "png", NINE),
+        (4, 3, "insert", "gif", TEN),
+    )
+
+
+def test_grace_by_hand(spark, follow, target):
+    job = snapshots.stream_mirror_with_grace
+    follow(job, ["1.jpg", "2.jpg", "3.jpg", "4.jpg"], ["2.png", "3.jpg", "4.jpg"])
+    follow(job, ["Thumbs.db"], ["3", "4.jpg"], ["4.jpg"])
+    catalog = published(spark, target, table_schema=snapshots.GRACE_CATALOG).read()
+    assert_rows(catalog, (2, "png", TEN, 2), (3, None, TEN, 1), (4, "jpg", TEN, 0))
+
+
+def test_a_batch_opens_neither_old_snapshots_nor_old_feed_parts(spark, follow, store, target):
+    follow(snapshots.stream_change_feed, ["1.jpg", "2.jpg"])
+    spoil(store.entries)
+    spoil(f"{target}/changes")
+    # Merely indexing the whole store would fail on a folder that fits no partitioning.
+    deliver(Path(store.entries, "snapshot_id=0000000001", "stray=1"), [], LISTING)
+    follow(snapshots.stream_change_feed, ["2.png"])
+    assert_rows(published(spark, target).read(), (2, "png", TEN))
+
+
+@pytest.mark.parametrize(
+    ("job", "mend", "expected"),
+    [
+        (snapshots.stream_mirror, repair.repair_mirror, [(1, "jpg", TEN), (2, "jpg", TEN)]),
+        (
+            snapshots.stream_last_seen,
+            repair.compact_last_seen,
+            [(1, "jpg", NOON), (2, "jpg", NOON), (3, None, NOON)],
+        ),
+    ],
+)
+def test_a_repair_in_place_keeps_the_progress(spark, follow, store, target, job, mend, expected):
+    follow(job, ["1.jpg", "3"], ["1.jpg", "2.jpg"])
+    mend(spark, f"{target}/catalog", target)
+    deliver(Path(store.markers), [(1, NOON, "", NOON)], MARKERS)
+    follow(job)
+    assert_rows(published(spark, target).read(), *expected)
+
+
+EXISTING = [(None, "jpg", NINE), *[(1, "jpg", NINE), (2, "jpg", NINE)] * 2, (1, None, None)]
+
+
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (snapshots.stream_mirror, [*[(1, "jpg", TEN)] * 2, (1, None, None), (2, "jpg", TEN)]),
+        (
+            snapshots.stream_last_seen,
+            [(None, "jpg", NINE), *[(1, "jpg", NOON), (2, "jpg", NOON)] * 2, (1, None, None)],
+        ),
+    ],
+)
+def test_an_existing_catalog_seeds_only_a_new_target(spark, follow, target, job, expected):
+    follow(job, ["1.jpg"], ["1.jpg", "2.jpg"], catalog=catalog_of(spark, *EXISTING))
+    assert_rows(published(spark, target).read(), *expected)
+    follow(job, ["1.jpg", "2.jpg"], catalog=catalog_of(spark, *EXISTING * 2))
+    assert_rows(published(spark, target).read(), *expected)
+
+
+@pytest.fixture
+def flow(spark, tmp_path, target):
+    """Deliver some more entries, and let a stream catch up with them."""
+
+    def run(job, *rows):
+        deliver(tmp_path / "inbox", rows, ENTRIES)
+        job(spark, str(tmp_path / "inbox"), target).awaitTermination()
+
+    return run
+
+
+def test_one_new_file_rewrites_one_bucket(spark, flow, target):
+    job, later = entries.stream_newest_files, at("10:00:00.5")
+    flow(job, *((1, "/b", f"{product}.jpg", True, TEN) for product in range(10)))
+    before = published(spark, target, "newest_files").version.parts
+    flow(job, (1, "/a", "07.PNG", True, later), (1, "/a", "7.gif", True, NINE))
+    table = published(spark, target, "newest_files", entries.NEWEST_FILES)
+    assert len(set(before) - set(table.version.parts)) == 1 < len(before)
+    assert_rows(
+        table.read(),
+        (7, "png", TEN, "/a", "07.PNG", later),
+        *((n, "jpg", TEN, "/b", f"{n}.jpg", TEN) for n in range(10) if n != 7),
+    )
+
+
+def test_late_entries_recount_only_their_pass(spark, flow, target):
+    names = {"1.jpg": True, "junk": True, "folder": False}
+    first = [(n, "/a", name, is_file, TEN) for n in (1, 2) for name, is_file in names.items()]
+    flow(entries.stream_run_counts, *first)
+    untouched = published(spark, target, "run_counts").partitions("pass", [1])
+    for tallies in Path(target, "tallies").glob("*/pass=1"):
+        spoil(tallies)
+    flow(entries.stream_run_counts, (2, "/a", "01.png", True, TEN))
+    table = published(spark, target, "run_counts", entries.RUN_COUNTS)
+    assert table.partitions("pass", [1]) == untouched != []
+    assert_rows(table.read(), (1, "/a", 3, 1, 1, 1), (2, "/a", 4, 2, 1, 1))
+
+
+def test_new_rejects_by_hand(spark, flow, target):
+    job = entries.stream_new_rejects
+    flow(job, *((1, "/a", name, name != " 1.jpg", TEN) for name in ("junk", " 1.jpg", "1.jpg")))
+    flow(job, *((2, "/a", name, True, NOON) for name in ("junk", " 1.jpg", "².jpg")))
+    assert_rows(
+        published(spark, target, "new_rejects", entries.NEW_REJECTS).read(),
+        ("/a", "junk", "non_numeric", True),
+        ("/a", " 1.jpg", "non_numeric", False),
+        ("/a", "².jpg", "bad_key", False),
+    )
+
+
+def test_hourly_saves_by_hand(spark, flow, target):
+    saves = [("1.jpg", at("09:59:59.9")), ("1.jpg", TEN), ("junk", TEN), ("2.jpg", None)]
+    for number, root in ((1, "/a"), (2, "/a"), (2, "/b")):
+        flow(entries.stream_hourly_saves, *((number, root, name, True, t) for name, t in saves))
+    counted = published(spark, target, "hourly_saves", entries.HOURLY_SAVES).read()
+    assert_rows(counted, (NINE, 2, False), (TEN, 2, True))
+
+
+def test_a_later_file_that_lacks_a_column_stops_the_stream(spark, tmp_path, target):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    stream = entries.stream_newest_files(spark, str(inbox), target, pace=Pace("100 milliseconds"))
+    deliver(inbox, [("/a", "1.gif", True)], LISTING[:3])
+    try:
+        with pytest.raises(StreamingQueryException, match="lacks the column mtime"):
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert published(spark, target, "newest_files").version.number == 0
