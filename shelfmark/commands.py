@@ -16,8 +16,8 @@ from shelfmark.models import change, families, keep
 from shelfmark.operators import inventory
 from shelfmark.plans import cleanup, database, folders, last_seen, maintenance, mirror, repair
 from shelfmark.plans.rejects import report_rejects
-from shelfmark.reports import catalogs, hours, listing, misnamed, products
-from shelfmark.schemas import CATALOG, ENTRIES, LISTING, MARKERS, PRODUCTS
+from shelfmark.reports import catalogs, hours, links, listing, misnamed, products
+from shelfmark.schemas import CATALOG, ENTRIES, LISTING, MARKERS, NODES, PRODUCTS
 from shelfmark.sources.published import publish
 from shelfmark.sources.tables import read_table
 from shelfmark.streaming import entries, snapshots, watch
@@ -35,6 +35,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "compact-last-seen": repair.compact_last_seen,
     "scan": folders.take_snapshot,
     "scan-optional": folders.take_optional_snapshot,
+    "skipped-entries": folders.report_skipped_entries,
     "mirror-folders": folders.mirror_folders,
     "last-seen-folders": folders.register_folders,
     "plan-folder-cleanup": folders.plan_folder_cleanup,
@@ -84,6 +85,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "image-coverage": products.image_coverage,
     "orphan-images": products.orphan_images,
     "deletes-to-check": products.deletes_to_check,
+    "cleanup-impact": links.cleanup_impact,
     "pass-ledger": pass_ledger,
     "snapshot-diff": snapshot_diff,
     "rename-chains": rename_chains,
@@ -104,6 +106,7 @@ HELP = {
     "as_of": "the time to take as the present, in ISO 8601; UTC unless it has an offset",
     "base": "the folder that holds the roots, if they are not full paths",
     "batch_size": "rows per fetch and per batch of inserts",
+    "buckets": "how many parts to hash the products into",
     "catalog": "the catalog; a job that is given none continues from its target's own",
     "connections": "the most database connections to hold at once",
     "cutoff": "learn only from passes taken before this time",
@@ -111,10 +114,12 @@ HELP = {
     "dry_run": "only plan",
     "end": "the local hour at which the opening hours end",
     "entries": "the listing entries",
+    "extension_column": "the database table's column for the extension",
     "files_per_batch": "the most input files per micro-batch",
     "held_out_from": "learn only from verdicts given before this time",
     "interval": "how often to run, such as '1 hour'; without it, catch up and stop",
     "keep_fraction": "store microseconds instead of whole seconds",
+    "key_column": "the database table's column for the product id",
     "listing": "the stored listing",
     "listings": "the entries of all passes",
     "markers": "the markers of the finished passes",
@@ -123,6 +128,7 @@ HELP = {
     "mirror_catalog": "the mirror catalog",
     "mode": "stamp and add pairs (upsert), only stamp (touch) or only add (insert)",
     "moment": "the time to go back to",
+    "nodes": "the files, folders and links of a share",
     "null_safe": "treat null as a value like any other",
     "optional_roots": "only warn about missing roots",
     "patience": "how many listings in a row must lack a product before it is deleted",
@@ -138,7 +144,9 @@ HELP = {
     "table": "the catalog table in the database",
     "taken_at": "the time to record for the pass; now by default",
     "target": "the folder to publish to",
+    "tasks": "how many tasks share a scan; one per core by default",
     "ticks": "a folder of scan requests to follow instead of the clock",
+    "time_column": "the database table's column for the time",
     "upsert": "insert and update from staging",
     "url": f"the JDBC URL; credentials come from {' and '.join(JDBC_VARIABLES.values())}",
     "zone": "the local time zone",
@@ -151,6 +159,7 @@ _REPORT_INPUTS = {
     "mirror_catalog": CATALOG,
     "seen_catalog": CATALOG,
     "products": PRODUCTS,
+    "nodes": NODES,
     "markers": MARKERS,
     "entries": ENTRIES,
 }

@@ -17,6 +17,7 @@ from shelfmark.plans.catalog import Counts, PassResult
 from shelfmark.plans.cleanup import PLAN, CleanupResult, run_cleanup
 from shelfmark.plans.last_seen import run_last_seen
 from shelfmark.plans.mirror import run_mirror
+from shelfmark.reports.links import skipped_entries
 from shelfmark.schemas import ROOTS
 from shelfmark.sources.folders import probe_roots, scan_folders
 from shelfmark.sources.published import publish
@@ -49,10 +50,11 @@ def take_snapshot(
     target: str,
     *,
     base: str | None = None,
+    tasks: int | None = None,
     taken_at: datetime | None = None,
 ) -> Snapshot:
     """List folders and store the result with its marker; a missing root is an error."""
-    listing = scan_folders(read_table(spark, roots, ROOTS), base)
+    listing = scan_folders(read_table(spark, roots, ROOTS), base, tasks)
     return SnapshotStore(spark, target).add(listing, taken_at)
 
 
@@ -62,6 +64,7 @@ def take_optional_snapshot(
     target: str,
     *,
     base: str | None = None,
+    tasks: int | None = None,
     taken_at: datetime | None = None,
 ) -> OptionalScan:
     """List folders of which some may not be mounted; those give a warning and no entries.
@@ -80,7 +83,7 @@ def take_optional_snapshot(
         log.warning("%(roots)d roots are missing or not mounted, such as %(example)r", absent.get)
 
     present = probed.where("is_present")
-    snapshot = take_snapshot(spark, present, target, base=base, taken_at=taken_at)
+    snapshot = take_snapshot(spark, present, target, base=base, tasks=tasks, taken_at=taken_at)
     found = (
         snapshot.listing.where("is_file")
         .groupBy("root")
@@ -89,6 +92,19 @@ def take_optional_snapshot(
     return OptionalScan(snapshot, probed.join(found, "root", "left").fillna({"files": 0}))
 
 
+def report_skipped_entries(
+    spark: SparkSession,
+    roots: Source,
+    target: str,
+    *,
+    base: str | None = None,
+    tasks: int | None = None,
+) -> DataFrame:
+    """Store a listing of real folders, and publish as ``skipped`` the entries that are no files."""
+    snapshot = take_snapshot(spark, roots, target, base=base, tasks=tasks)
+    return publish(skipped_entries(snapshot.listing), f"{target}/skipped")
+
+
 def mirror_folders(
     spark: SparkSession,
     roots: Source,
@@ -96,10 +112,11 @@ def mirror_folders(
     target: str,
     *,
     base: str | None = None,
+    tasks: int | None = None,
     rules: MirrorRules = DEFAULT_RULES,
 ) -> PassResult:
     """Mirror real folders into the catalog; a missing or unreadable root leaves it untouched."""
-    snapshot = take_snapshot(spark, roots, f"{target}/snapshots", base=base)
+    snapshot = take_snapshot(spark, roots, f"{target}/snapshots", base=base, tasks=tasks)
     return run_mirror(spark, snapshot.listing, catalog, target, rules=rules)
 
 
@@ -111,11 +128,12 @@ def register_folders(
     as_of: datetime,
     *,
     base: str | None = None,
+    tasks: int | None = None,
     null_safe: bool = False,
     run_id: str | None = None,
 ) -> PassResult:
     """Record real folders in the last-seen catalog; a missing or unreadable root is an error."""
-    snapshot = take_snapshot(spark, roots, f"{target}/snapshots", base=base)
+    snapshot = take_snapshot(spark, roots, f"{target}/snapshots", base=base, tasks=tasks)
     return run_last_seen(
         spark, snapshot.listing, catalog, target, as_of, null_safe=null_safe, run_id=run_id
     )
@@ -127,6 +145,7 @@ def plan_folder_cleanup(
     target: str,
     *,
     base: str | None = None,
+    tasks: int | None = None,
     dry_run: bool = False,
 ) -> CleanupResult:
     """Classify every file in real folders and publish the plan of those to remove.
@@ -134,7 +153,7 @@ def plan_folder_cleanup(
     Carrying the plan out is left to the owner of the share, after which ``confirm_folder_cleanup``
     reports how it went. A new plan holds only the candidates that are still there.
     """
-    snapshot = take_snapshot(spark, roots, f"{target}/snapshots", base=base)
+    snapshot = take_snapshot(spark, roots, f"{target}/snapshots", base=base, tasks=tasks)
     return run_cleanup(spark, snapshot.listing, target, dry_run=dry_run)
 
 

@@ -46,21 +46,25 @@ def folder_health(listing: DataFrame) -> DataFrame:
 def folder_tree(listing: DataFrame) -> DataFrame:
     """``folder_health`` added up for every folder above the roots, such as shares and volumes.
 
-    ``winners`` tells how many of the catalog's pictures an outage of that folder would affect.
+    ``winners`` tells how many of the catalog's pictures an outage of that folder would affect. A
+    folder that is a root itself counts its own entries too.
     """
     totals = ("entries", "valid_files", "removable", "winners")
     return (
         folder_health(listing)
         .withColumn("segments", F.split("root", "/"))
         .selectExpr("*", "posexplode(segments) AS (depth, segment)")
-        .withColumn("folder", F.expr("array_join(slice(segments, 1, depth), '/')"))
+        .withColumn("folder", F.expr("array_join(slice(segments, 1, depth + 1), '/')"))
         .where("folder <> ''")
         .groupBy("folder")
         .agg(
             F.count("*").alias("roots"),
             *(F.sum(name).alias(name) for name in totals),
             F.max("newest_mtime").alias("newest_mtime"),
+            F.expr("bool_or(folder <> root) AS is_above"),
         )
+        .where("is_above")
+        .drop("is_above")
     )
 
 

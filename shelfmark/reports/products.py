@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.names import leading_product, strip_space
 from shelfmark.operators.inventory import pictured_products, rejected_files, valid_files
-from shelfmark.operators.skew import lookup
+from shelfmark.operators.merge import DELETE, delete_unless_empty
 
 
 def image_coverage(products: DataFrame, catalog: DataFrame, listing: DataFrame) -> DataFrame:
@@ -36,15 +36,19 @@ def orphan_images(listing: DataFrame, products: DataFrame) -> DataFrame:
     """The products that have valid files although they are ``unknown`` or ``inactive``."""
     standing = products.selectExpr("product_id", "is_active <=> false AS retired")
     return (
-        lookup(valid_files(listing), standing, ["product_id"])
-        .where("retired IS NULL OR retired")
-        .withColumn("reason", F.expr("if(retired, 'inactive', 'unknown')"))
-        .groupBy("product_id", "reason")
+        valid_files(listing)
+        .groupBy("product_id", "root")
+        .agg(F.expr("count(DISTINCT name) AS files"), F.expr("max(mtime) AS mtime"))
+        .groupBy("product_id")
         .agg(
-            F.expr("count(DISTINCT root, name) AS files"),
-            F.expr("count(DISTINCT root) AS roots"),
+            F.expr("sum(files) AS files"),
+            F.expr("count(*) AS roots"),
             F.expr("max(mtime) AS newest_mtime"),
         )
+        .join(standing, "product_id", "left")
+        .where("retired IS NULL OR retired")
+        .withColumn("reason", F.expr("if(retired, 'inactive', 'unknown')"))
+        .select("product_id", "reason", "files", "roots", "newest_mtime")
     )
 
 
@@ -55,9 +59,11 @@ def deletes_to_check(
 
     The next pass will take their picture away. ``last_seen`` tells when a file was last recorded,
     and ``misnamed_files`` counts the rejected files that start with the id and might be renamed.
+    In an outage the pass deletes nothing, and the report is empty.
     """
     keys = ["product_id"]
-    published = mirror_catalog.select(keys).distinct()
+    will_delete = delete_unless_empty(valid_files(listing)) == DELETE
+    published = mirror_catalog.where(F.lit(will_delete)).select(keys).distinct()
     seen = seen_catalog.groupBy(keys).agg(F.max("updated_at").alias("last_seen"))
     misnamed = (
         rejected_files(listing)

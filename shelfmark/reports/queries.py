@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.reports import catalogs, hours, listing, misnamed, products
+from shelfmark.reports import catalogs, hours, links, listing, misnamed, products
 from shelfmark.sources.tables import LISTED_AT, load
 
 
@@ -121,3 +121,8 @@ def deletes_to_check(spark: SparkSession, folder: str) -> DataFrame:
     """The active products that are about to lose their picture, with clues to getting it back."""
     tables = ("file_listing", "image_catalog", "seen_catalog", "product_master")
     return products.deletes_to_check(*(load(spark, folder, name) for name in tables))
+
+
+def cleanup_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """The products that a cleanup would harm because their picture is a link to a misnamed file."""
+    return links.cleanup_impact(load(spark, folder, "disk_nodes"))

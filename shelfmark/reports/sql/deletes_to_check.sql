@@ -8,4 +8,4 @@ SELECT product_id, category,
 FROM product_master p
 SEMI JOIN image_catalog USING (product_id)
 ANTI JOIN valid USING (product_id)
-WHERE is_active
+WHERE is_active AND EXISTS (SELECT 1 FROM valid)

@@ -33,6 +33,7 @@ MARKERS = schema(snapshot_id=BIGINT, taken_at=TIME, listing_path=TEXT, finished_
 ENTRIES = schema(schema(snapshot_id=BIGINT), LISTING)
 PRODUCTS = schema(product_id=BIGINT, category=TEXT, is_active=BOOLEAN)
 REVIEWS = schema(review_id=BIGINT, root=TEXT, name=TEXT, reviewed_at=TIME, worth_keeping=BOOLEAN)
+NODES = schema(root=TEXT, rel_path=TEXT, kind=TEXT, link_to=TEXT, size_bytes=BIGINT, mtime=TIME)
 
 TABLES = {
     "file_listing": LISTING,
@@ -41,6 +42,7 @@ TABLES = {
     "seen_catalog": CATALOG,
     "snapshot_markers": MARKERS,
     "snapshot_entries": ENTRIES,
+    "disk_nodes": NODES,
     "scan_roots": ROOTS,
     "product_master": PRODUCTS,
     "cleanup_reviews": REVIEWS,

@@ -26,7 +26,7 @@ _PRESENCE = schema(root=TEXT, is_present=BOOLEAN)
 _NAMES = schema(root=TEXT, raw_name=BinaryType())
 _BATCH_ROWS = 10_000
 _ABSENT = {errno.ENOENT, errno.ENAMETOOLONG}
-_LEADS_NOWHERE = _ABSENT | {errno.ENOTDIR, errno.ELOOP}
+_UNREACHABLE = _ABSENT | {errno.ENOTDIR, errno.ELOOP, errno.EACCES, errno.EPERM}
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -40,15 +40,17 @@ def probe_roots(roots: DataFrame, base: str | None = None) -> DataFrame:
     return _distinct_roots(roots).mapInArrow(probe, _PRESENCE)
 
 
-def scan_folders(roots: DataFrame, base: str | None = None) -> DataFrame:
+def scan_folders(roots: DataFrame, base: str | None = None, tasks: int | None = None) -> DataFrame:
     """List the entries directly inside each distinct ``root``, without opening any file.
 
-    Roots are full paths, or lie below ``base`` if that is given. Links are followed, and one that
-    leads nowhere is listed as no file. A missing or unreadable root fails the scan. The result
-    changes with the folders, so store it before reading it twice.
+    Roots are full paths, or lie below ``base`` if that is given. Links are followed. An entry that
+    leads to neither a file nor a folder, or whose lookup is refused, is listed as no file and with
+    no time. A missing or unreadable root fails the scan, and so does a fault of the storage. The
+    result changes with the folders, so store it before reading it twice.
 
     Only reading a folder's names is sequential, and they are streamed. The costly part, one
-    metadata lookup per entry, comes after a shuffle, so all tasks share even one huge folder.
+    metadata lookup per entry, comes after a shuffle, so all tasks share even one huge folder. There
+    is one for each core, unless ``tasks`` asks for more to keep them short on a huge share.
     """
 
     def read_names(batches: Batches) -> Batches:
@@ -62,17 +64,18 @@ def scan_folders(roots: DataFrame, base: str | None = None) -> DataFrame:
         )
         return _batched(entries, LISTING)
 
-    names = _distinct_roots(roots).mapInArrow(read_names, _NAMES)
-    return _over_all_cores(names).mapInArrow(describe, LISTING)
+    names = _distinct_roots(roots, tasks).mapInArrow(read_names, _NAMES)
+    return _spread(names, tasks).mapInArrow(describe, LISTING)
 
 
-def _over_all_cores(rows: DataFrame) -> DataFrame:
+def _spread(rows: DataFrame, tasks: int | None) -> DataFrame:
     # These rows are small but slow to process, so Spark must not merge partitions by size.
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns)
+    tasks = tasks or rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(tasks, *rows.columns)
 
 
-def _distinct_roots(roots: DataFrame) -> DataFrame:
-    return _over_all_cores(roots.select("root").distinct())
+def _distinct_roots(roots: DataFrame, tasks: int | None = None) -> DataFrame:
+    return _spread(roots.select("root").distinct(), tasks)
 
 
 def _folder(base: str | None, root: str) -> bytes:
@@ -104,10 +107,13 @@ def _kind_and_time(base: str | None, root: str, name: bytes) -> tuple[bool, int
     try:
         found = os.stat(os.path.join(_folder(base, root), name))
     except OSError as error:
-        # If the folder itself is gone, a mount was lost midway and its files are not really absent.
-        if error.errno in _LEADS_NOWHERE and _exists(base, root):
-            return False, None
-        raise
+        if error.errno not in _UNREACHABLE:
+            raise
+        # This raises if the folder itself is gone or closed, whose files are not really absent.
+        os.stat(os.path.join(_folder(base, root), b"."))
+        return False, None
+    if not (stat.S_ISREG(found.st_mode) or stat.S_ISDIR(found.st_mode)):
+        return False, None
     return stat.S_ISREG(found.st_mode), found.st_mtime_ns // 1000
 
 

@@ -11,6 +11,9 @@ from importlib.resources import files
 from string import Template
 
 _STORED_LISTING = "SELECT * FROM file_listing"
+_TOP_NODES = """
+SELECT root, rel_path AS name, true AS is_file FROM disk_nodes WHERE NOT contains(rel_path, '/')
+"""
 
 
 def _text(package: str, name: str) -> str:
@@ -35,6 +38,7 @@ def with_definitions(query: str, listing: str = _STORED_LISTING) -> str:
     definitions = Template(_text("shelfmark", "definitions")).substitute(
         listed=classify.substitute(_characters(), entries=listing),
         snapshots=classify.substitute(_characters(), entries="SELECT * FROM snapshot_entries"),
+        top_nodes=classify.substitute(_characters(), entries=_TOP_NODES),
     )
     return f"{definitions}\nSELECT * FROM (\n{query}\n)"
 

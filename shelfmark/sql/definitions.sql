@@ -10,6 +10,9 @@ winners AS (
         PARTITION BY product_id ORDER BY mtime DESC NULLS LAST, name, root) = 1
 ),
 
+-- The nodes directly inside a root, judged as if they were all files.
+top_nodes AS (${top_nodes}),
+
 snapshots AS (${snapshots}),
 snapshot_valid AS (SELECT * FROM snapshots WHERE product_id IS NOT NULL),
 snapshot_winners AS (

@@ -1,25 +1,30 @@
 """Streams that apply each finished listing to a database, in one transaction per listing.
 
 They take the same snapshots as their counterparts in ``snapshots``. The last applied id is kept in
-``<target>/progress``. A stop just after a transaction makes that one pass run again, to no effect.
+``<target>/progress``, and each transaction leaves a receipt, so a stop between the two repeats
+nothing. A pass that fails is rolled back and reported, and does not end the stream: it waits in the
+notes of ``progress``, with those behind it, for the next marker or the next start.
 """
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfmark.functions.times import ANY_HOUR, BUSINESS_HOURS, OpeningHours
-from shelfmark.history.passes import Pass, passes_to_apply
+from shelfmark.history.passes import Pass, arrivals
 from shelfmark.operators.mirror import DEFAULT_RULES, MirrorRules
 from shelfmark.plans.catalog import PassResult
 from shelfmark.plans.database import DatabaseCatalog, mirror_database, register_database
-from shelfmark.schemas import ENTRIES, MARKERS, schema
+from shelfmark.schemas import MARKERS, schema
 from shelfmark.sources.published import PublishedTable
-from shelfmark.sources.tables import Source, read_stream, read_table
+from shelfmark.sources.tables import Source, read_snapshots, read_stream
 from shelfmark.streaming.runner import CATCH_UP, Pace, start_stream
 
+log = logging.getLogger(__name__)
+
 
 def stream_mirror_database(
     spark: SparkSession,
@@ -34,8 +39,8 @@ def stream_mirror_database(
 ) -> StreamingQuery:
     """Mirror each finished listing into a database table during the opening hours."""
 
-    def run_pass(listing: DataFrame, _due: Pass) -> PassResult:
-        return mirror_database(spark, listing, catalog, target, rules=rules)
+    def run_pass(listing: DataFrame, due: Pass) -> PassResult:
+        return mirror_database(spark, listing, catalog, target, rules=rules, run_id=_name(due))
 
     return _pass_by_pass(spark, markers, listings, target, run_pass, hours, pace)
 
@@ -52,12 +57,15 @@ def stream_last_seen_database(
     """Record each finished listing in a last-seen database table, at any hour and exactly once."""
 
     def run_pass(listing: DataFrame, due: Pass) -> PassResult:
-        run_id = f"snapshot {due.snapshot_id} of {due.taken_at}"
-        return register_database(spark, listing, catalog, target, due.taken_at, run_id=run_id)
+        return register_database(spark, listing, catalog, target, due.taken_at, run_id=_name(due))
 
     return _pass_by_pass(spark, markers, listings, target, run_pass, ANY_HOUR, pace)
 
 
+def _name(due: Pass) -> str:
+    return f"snapshot {due.snapshot_id} of {due.taken_at}"
+
+
 def _pass_by_pass(
     spark: SparkSession,
     markers: Source,
@@ -67,13 +75,26 @@ def _pass_by_pass(
     hours: OpeningHours,
     pace: Pace,
 ) -> StreamingQuery:
-    def apply_batch(arrived: DataFrame, _batch_id: int) -> None:
+    def catch_up(arrived: Sequence[Pass]) -> None:
         progress = PublishedTable(spark, f"{target}/progress", schema())
-        entries = read_table(spark, listings, ENTRIES)
-        last_applied = progress.version.notes.get("snapshot_id")
-        for due in passes_to_apply(arrived, entries, hours, last_applied):
-            result = run_pass(entries.where(F.col("snapshot_id") == due.snapshot_id), due)
-            progress.commit([], snapshot_id=due.snapshot_id, counts=result.counts)
+        noted = progress.version.notes.get("waiting", ())
+        waiting = [Pass(number, datetime.fromisoformat(time)) for number, time in noted]
+        queue = list(dict.fromkeys([*waiting, *arrived]))
+        for place, due in enumerate(queue):
+            last_applied = progress.version.notes.get("snapshot_id")
+            if last_applied is not None and due.snapshot_id <= last_applied:
+                continue
+            rest = [(one.snapshot_id, one.taken_at.isoformat()) for one in queue[place:]]
+            listing = read_snapshots(spark, listings, [due.snapshot_id])
+            try:
+                counts = run_pass(listing, due).counts
+            except Exception as error:
+                log.exception("Could not apply %s; %d passes wait", _name(due), len(rest))
+                progress.commit([], waiting=rest, error=str(error))
+                return
+            applied = last_applied if counts.get("valid_files") == 0 else due.snapshot_id
+            progress.commit([], snapshot_id=applied, waiting=rest[1:], counts=counts)
 
     stream = read_stream(spark, markers, MARKERS, pace.files_per_batch)
-    return start_stream(stream, apply_batch, target, pace)
+    catch_up([])
+    return start_stream(stream, lambda batch, _: catch_up(arrivals(batch, hours)), target, pace)
