@@ -3,13 +3,17 @@
 import logging
 from datetime import datetime
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfmark.functions.times import BUSINESS_HOURS, OpeningHours, utc_now, within_hours
+from shelfmark.functions.times import (
+    BUSINESS_HOURS,
+    OpeningHours,
+    time_literal,
+    utc_now,
+    within_hours,
+)
 from shelfmark.plans.folders import take_optional_snapshot, take_snapshot
 from shelfmark.schemas import BIGINT, TEXT, TIME, schema
 from shelfmark.sources.scratch import local_table
@@ -30,6 +34,7 @@ def watch_folders(
     target: str,
     *,
     base: str | None = None,
+    tasks: int | None = None,
     optional_roots: bool = False,
     hours: OpeningHours = BUSINESS_HOURS,
     pace: Pace = HOURLY,
@@ -38,28 +43,35 @@ def watch_folders(
     """List folders at every tick in the opening hours and store each listing with its marker.
 
     The target is a ``SnapshotStore``. A pass that fails gets no marker and does not stop the
-    service; the table ``attempts`` records how each one went. A missing root fails its pass unless
-    ``optional_roots`` is set. A table of roots given by location is read anew for each pass.
+    service, whatever the error; the table ``attempts`` records each tick as ``listed``, ``failed``
+    or ``skipped`` for a later one. A missing root fails its pass unless ``optional_roots`` is set.
+    A table of roots given by location is read anew for each pass.
     ``ticks`` replaces the clock with a stream of requests that has the column ``tick``.
     """
 
     def scan(tick: datetime) -> Snapshot:
+        options = {"base": base, "tasks": tasks, "taken_at": tick}
         if optional_roots:
-            return take_optional_snapshot(spark, roots, target, base=base, taken_at=tick).snapshot
-        return take_snapshot(spark, roots, target, base=base, taken_at=tick)
+            return take_optional_snapshot(spark, roots, target, **options).snapshot
+        return take_snapshot(spark, roots, target, **options)
 
     def on_ticks(arrived: DataFrame, _batch_id: int) -> None:
         # A listing can only show the present, so ticks that have piled up make a single pass.
-        tick = arrived.where(within_hours("tick", hours)).agg(F.max("tick")).first()[0]
+        due = arrived.where(within_hours("tick", hours))
+        tick = due.agg(F.max("tick")).first()[0]
         if tick is None:
             log.info("Outside the opening hours; waiting for the next tick")
             return
         try:
             attempt = (tick, "listed", scan(tick).snapshot_id, None)
-        except (PySparkException, Py4JJavaError) as error:
+        except Exception as error:
             log.exception("The pass of %s failed; trying again at the next tick", tick)
-            attempt = (tick, "failed", None, str(error))
-        local_table(spark, [attempt], ATTEMPTS).write.mode("append").parquet(f"{target}/attempts")
+            attempt = (tick, "failed", None, f"{type(error).__name__}: {error}")
+        overtaken = due.where(F.col("tick") < time_literal(tick))
+        attempts = local_table(spark, [attempt], ATTEMPTS).unionByName(
+            overtaken.withColumn("outcome", F.lit("skipped")), allowMissingColumns=True
+        )
+        attempts.write.mode("append").parquet(f"{target}/attempts")
 
     if ticks is not None:
         requests = read_stream(spark, ticks, TICKS, pace.files_per_batch)

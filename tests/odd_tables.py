@@ -106,9 +106,22 @@ def dirty_tables(seed: int, stems: list[str] = GOOD_STEMS + BAD_STEMS, passes: i
             (number, root, name, datetime(2023, random.choice([6, 12]), 1), random.choice(truth))
             for number, (root, name, *_) in enumerate(random.choices(listing, k=120))
         ],
+        "disk_nodes": [node for root in "abcdefgh" for node in _linked_nodes(random, root)],
     }
 
 
+def _linked_nodes(random: Random, root: str) -> list[tuple]:
+    """A folder full of chains and loops of links, to valid, misnamed and nested files."""
+    paths = [f"{product}.{kind}" for product in random.sample(range(25), 5) for kind in "ab"]
+    paths += ["junk", "old 1.a", " 2.a", "sub/junk", "sub/3.a"]
+    nodes = [(root, "sub", "dir", None, None, datetime(2024, 1, 1))]
+    for path in paths:
+        kind = random.choice(["file", "link", "link"])
+        target = random.choice([*paths, "sub", "gone", None]) if kind == "link" else None
+        nodes.append((root, path, kind, target, None, datetime(2024, 1, random.randint(1, 3))))
+    return nodes
+
+
 def _some_products(random: Random, count: int) -> list[int | None]:
     return random.choices([*PRODUCTS, None], k=count)
 

@@ -1,5 +1,6 @@
 """Scanning real folders, the jobs that start from them, and the live service."""
 
+import errno
 import os
 import time
 from datetime import datetime, timedelta
@@ -10,7 +11,8 @@ from pyspark.errors import PySparkException
 from shelfmark.functions.times import ANY_HOUR, utc_now
 from shelfmark.plans import folders
 from shelfmark.schemas import CATALOG, ENTRIES, MARKERS, ROOTS
-from shelfmark.sources.folders import probe_roots, scan_folders
+from shelfmark.sources.folders import _kind_and_time, probe_roots, scan_folders
+from shelfmark.sources.published import PublishedTable
 from shelfmark.sources.scratch import local_table
 from shelfmark.sources.tables import read_table
 from shelfmark.streaming import watch
@@ -62,6 +64,35 @@ def test_the_lookups_in_one_large_folder_are_shared_among_tasks(spark, tmp_path)
     names, tasks = zip(*listing.collect())
     assert len(names) == len(set(names)) == 500
     assert len(set(tasks)) >= min(spark.sparkContext.defaultParallelism, 8)
+    finer = scan_folders(roots_of(spark, tmp_path), tasks=20)
+    assert finer.selectExpr("spark_partition_id()").distinct().count() == 20
+
+
+def test_a_forbidden_entry_is_skipped_but_a_forbidden_root_is_an_error(tmp_path, monkeypatch):
+    # Permissions do not bind the superuser, so the refusals are made up.
+    def refusing(path, stat=os.stat, **options):
+        if b"closed" in os.fsencode(path):
+            raise PermissionError(errno.EACCES, "made-up refusal")
+        return stat(path, **options)
+
+    monkeypatch.setattr(os, "stat", refusing)
+    assert _kind_and_time(None, str(tmp_path), b"link to closed") == (False, None)
+    with pytest.raises(PermissionError):
+        _kind_and_time(str(tmp_path), "closed", b"1.jpg")
+
+
+def test_skipped_entries_are_reported_with_their_products(spark, tmp_path, target):
+    folder = save(tmp_path / ROOT, "1.jpg")
+    save(folder / "2")
+    for name, leads_to in {"01.png": "gone", "3.jpg": "3.jpg", "shortcut": "2"}.items():
+        (folder / name).symlink_to(leads_to)
+    assert_rows(
+        folders.report_skipped_entries(spark, roots_of(spark, folder), target).drop("root"),
+        ("01.png", "unreachable", 1, True),
+        ("2", "folder", 2, False),
+        ("3.jpg", "unreachable", 3, False),
+        ("shortcut", "folder", None, False),
+    )
 
 
 def test_a_missing_root_fails_the_pass_and_leaves_no_marker(spark, tmp_path, target):
@@ -157,6 +188,20 @@ def test_the_service_survives_a_failed_pass_and_feeds_the_mirror(spark, tmp_path
     assert_rows(catalog, (1, "jpg", STORED), (2, "jpg", STORED))
 
 
+def test_the_service_outlives_a_python_error_and_records_piled_up_ticks(spark, tmp_path, target):
+    roots, ticks = PublishedTable(spark, str(tmp_path / "roots"), ROOTS), tmp_path / "ticks"
+    roots.draft(roots_of(spark, tmp_path))
+    deliver(ticks, [[at("10:00")], [at("11:00")]], watch.TICKS)
+    service = watch.watch_folders(spark, roots.location, target, ticks=str(ticks), pace=Pace())
+    service.awaitTermination()
+    attempts = read_table(spark, f"{target}/attempts", watch.ATTEMPTS)
+    assert_rows(
+        attempts.selectExpr("tick", "outcome", "contains(error, 'never been published')"),
+        (at("10:00"), "skipped", None),
+        (at("11:00"), "failed", True),
+    )
+
+
 def test_the_service_ticks_by_the_clock_in_utc(spark, tmp_path, target):
     roots, began = roots_of(spark, save(tmp_path / ROOT, "1.jpg")), utc_now()
     service = watch.watch_folders(spark, roots, target, hours=ANY_HOUR, pace=Pace("1 day"))

@@ -4,14 +4,10 @@ import re
 
 import pytest
 
-from shelfmark.history.passes import Pass
-from shelfmark.history.replay import replay_mirror
 from shelfmark.operators.mirror import newest_pictures, sync_catalog
 from shelfmark.queries import QUERIES
-from shelfmark.schemas import ENTRIES
-from shelfmark.sources.snapshots import SnapshotStore
-from shelfmark.sources.tables import load, read_table
-from tests.support import at, catalog_of, listing_of, plan_of
+from shelfmark.sources.tables import load
+from tests.support import plan_of
 
 # The packages whose queries return their whole plan rather than a table that they have written.
 UNWRITTEN = ("shelfmark.operators", "shelfmark.reports", "shelfmark.estimates")
@@ -42,10 +38,37 @@ def test_a_mirror_pass_shuffles_each_side_once(spark, folder):
     assert plan_of(sync_catalog(listing, catalog)).count("hashpartitioning") == 2
 
 
-def test_a_replay_reads_only_the_partitions_of_its_snapshots(spark, target):
-    store = SnapshotStore(spark, target)
-    for name in ("1.jpg", "2.jpg"):
-        store.add(listing_of(spark, name))
-    entries = read_table(spark, store.entries, ENTRIES)
-    plan = plan_of(replay_mirror(catalog_of(spark), entries, [Pass(2, at("12:00"))]))
-    assert re.search(r"PartitionFilters: \[.*snapshot_id#\d+L = 2", plan)
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plan of everything that is written from now on."""
+    frame = type(spark.range(0))
+    plans, writer = [], frame.write.fget
+
+    def recording(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return writer(rows)
+
+    monkeypatch.setattr(frame, "write", property(recording))
+    return plans
+
+
+def test_the_mirror_job_shuffles_the_listing_once_and_each_joined_side_once(
+    spark, folder, written_plans
+):
+    QUERIES["mirror_sync"](spark, folder)
+    assert sorted(plan.count("hashpartitioning") for plan in written_plans) == [0, 1, 2]
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_sync", "stream_seen", "stream_sync_grace", "stream_change_feed"]
+)
+def test_a_marker_stream_parses_its_snapshots_once(spark, folder, written_plans, name):
+    QUERIES[name](spark, folder)
+    plans = "".join(written_plans)
+    assert len(re.findall("ReadSchema: .*is_file", plans)) == 1
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plans)
+
+
+def test_orphans_are_aggregated_before_they_are_joined(spark, folder):
+    plan = plan_of(QUERIES["orphan_images"](spark, folder))
+    assert plan.index("Join") < plan.index("Aggregate")

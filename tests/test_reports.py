@@ -1,9 +1,10 @@
-"""Hand-worked cases for the reports whose rules are easiest to misread."""
+"""Hand-worked cases for the reports, with rows worked out from their rules."""
 
 from datetime import timedelta
 
-from shelfmark.reports import catalogs, listing, misnamed, products
-from shelfmark.schemas import LISTING, PRODUCTS
+from shelfmark.operators import inventory, merge, mirror
+from shelfmark.reports import catalogs, hours, links, listing, misnamed, products
+from shelfmark.schemas import LISTING, NODES, PRODUCTS
 from shelfmark.sources.scratch import local_table
 from tests.examples import ENTRIES, TEN
 from tests.support import assert_rows, at, catalog_of, listing_of
@@ -89,3 +90,133 @@ def test_deletes_to_check_lists_active_products_with_clues(spark):
         local_table(spark, master, PRODUCTS),
     )
     assert_rows(report, (2, "food", TEN, 2))
+
+
+def test_no_delete_needs_checking_in_an_outage(spark):
+    catalog = catalog_of(spark, (1, "jpg", NINE))
+    master = local_table(spark, [(1, "food", True)], PRODUCTS)
+    assert_rows(products.deletes_to_check(listing_of(spark, "Thumbs.db"), catalog, catalog, master))
+
+
+def test_folder_tree_counts_a_folder_that_is_a_root_itself(spark):
+    entries = [(root, f"{n}.jpg", True, TEN) for n, root in enumerate(["/s/v", "/s/v", "/s/v/a"])]
+    tree = listing.folder_tree(local_table(spark, entries, LISTING))
+    assert_rows(tree.select("folder", "roots", "winners"), ("/s", 2, 3), ("/s/v", 2, 3))
+
+
+def test_staged_differences_mark_hidden_and_backdated_changes(spark):
+    held = [(1, "jpg", TEN), (1, "JPG", TEN), (2, None, TEN), (3, None, NOON), (4, None, None)]
+    staged = [(1, "jpg", TEN), (2, "png", TEN), (3, "png", TEN), (4, None, None), (5, "a", TEN)]
+    catalog = catalog_of(spark, *held, held[1], (None, "jpg", TEN))
+    assert_rows(
+        catalogs.staged_differences(catalog, catalog_of(spark, *staged)),
+        *[(1, "JPG", TEN, "jpg", TEN, False, False)] * 2,
+        (2, None, TEN, "png", TEN, True, False),
+        (3, None, NOON, "png", TEN, False, True),
+    )
+
+
+def test_only_the_key_makes_a_row_new(spark):
+    catalog = catalog_of(spark, (1, "gif", None), (1, "gif", None), (None, None, None))
+    staged = catalog_of(spark, (1, "jpg", TEN), (2, None, None))
+    assert_rows(merge.new_rows(catalog, staged, mirror.KEYS), (2, None, None))
+
+
+def test_raw_pairs_keep_every_spelling(spark):
+    pairs = inventory.raw_pairs(listing_of(spark, " 1.JPG", "a.tar.gz", ".10", "2.", "2."))
+    assert_rows(pairs, (" 1", "JPG"), ("a.tar", "gz"), (".10", ""), ("2", ""), ("2", ""))
+
+
+def test_sync_preview(spark):
+    held = [(1, "jpg", NOON), (1, "jpg", NINE), (2, "jpg", TEN), (None, None, TEN), (9, None, TEN)]
+    assert_rows(
+        catalogs.sync_preview(listing_of(spark, "1.PNG", "2", "3.gif"), catalog_of(spark, *held)),
+        ("update", "jpg", "png", 2, 1),
+        ("unchanged", "jpg", "", 1, 0),
+        ("insert", "", "gif", 1, 0),
+        ("delete", "", "", 2, 0),
+    )
+
+
+def test_the_audit_keys_each_catalog_in_its_own_way(spark):
+    rows = [*[(None, "a", TEN), (1, None, None)] * 2, (1, "a", NOON), (1, "A", TEN), (2, "a", TEN)]
+    assert_rows(
+        catalogs.catalog_audit(catalog_of(spark, *rows), catalog_of(spark, *rows), TEN),
+        ("image_catalog", 7, 2, 2, 2, 1, 1, 3),
+        ("seen_catalog", 7, 2, 2, 2, 1, 1, 1),
+    )
+
+
+def test_catalogs_agree_if_every_mirrored_extension_was_seen(spark):
+    mirrored = [(1, "jpg"), (1, None), (2, "jpg"), (2, "png"), (3, "jpg"), (None, "jpg")]
+    seen = [(1, "JPG"), (1, ""), (1, "gif"), (2, "jpg"), (2, "png "), (4, None)]
+    assert_rows(
+        catalogs.compare_catalogs(catalog_of(spark, *mirrored), catalog_of(spark, *seen)),
+        (1, "agree", 2, 3),
+        (2, "conflict", 2, 2),
+        (3, "mirror_only", 1, 0),
+        (4, "seen_only", 0, 1),
+    )
+
+
+def test_coverage_counts_each_active_product_once(spark):
+    master = [*((n, "food", True) for n in (1, 2, 3, 4)), (5, "food", None), (6, None, True)]
+    coverage = products.image_coverage(
+        local_table(spark, master, PRODUCTS),
+        catalog_of(spark, *((product, "jpg", TEN) for product in (1, 1, 2, 5))),
+        listing_of(spark, "1.jpg", "1.png", "3.jpg", " 4.jpg", "5.jpg"),
+    )
+    assert_rows(coverage, ("food", 4, 2, 2, 1, 1, 0.5), ("", 1, 0, 0, 0, 0, 0.0))
+
+
+def test_orphans_are_unknown_or_surely_inactive(spark):
+    master = local_table(spark, [(1, "", True), (2, "", None), (3, "", False)], PRODUCTS)
+    files = listing_of(spark, "1.jpg", "2.jpg", "3.jpg", ("3.jpg", NOON), "03.jpg", ("4", None))
+    elsewhere = local_table(spark, [("/other", "3.jpg", True, NINE)], LISTING)
+    assert_rows(
+        products.orphan_images(files.union(elsewhere), master),
+        (3, "inactive", 3, 2, NOON),
+        (4, "unknown", 1, 1, None),
+    )
+
+
+def test_extension_mix(spark):
+    files = listing_of(spark, "1.jpg", "1.jpg", "2.JPG", ("2.gif", NINE), "3.jpg", "4")
+    assert_rows(
+        listing.extension_mix(files),
+        ("jpg", 4, 2, 3, 3, 0.75),
+        ("gif", 1, 1, 1, 0, 0.0),
+        ("", 1, 1, 1, 1, 0.25),
+    )
+
+
+def test_upload_hours_are_local(spark):
+    saves = [("1", "02:00"), ("2", "09:00"), ("2", "09:59:59"), ("3", "10:00"), ("junk", "10:00")]
+    files = listing_of(spark, *((name, at(clock)) for name, clock in saves), ("4", None))
+    assert_rows(
+        hours.upload_hours(files), (7, 23, 1, 1, 28_800.0), (1, 6, 2, 1, 1_800.5), (1, 7, 1, 1, 0.0)
+    )
+
+
+def test_reject_name_patterns(spark):
+    files = listing_of(spark, "IMG_12.JPG", "co\u0301pia_7.jpg", "IMG_12.JPG", "12 (1)", "1.jpg")
+    assert_rows(
+        misnamed.reject_name_patterns(files),
+        ("a_9", "jpg", 3, 1, "IMG_12.JPG"),
+        ("9 (9)", "", 1, 1, "12 (1)"),
+    )
+
+
+def test_cleanup_impact_follows_links_to_and_through_candidates(spark):
+    files = {"junk": NOON, "older junk": NINE, "2.png": TEN, "3.png": TEN, "sub/junk": TEN}
+    chain = {f"sub/{n}": f"sub/{n + 1}" for n in range(60)} | {"sub/60": "shortcut"}
+    leads_to = {"1.jpg": "sub/0", **chain, "shortcut": "2.png", "2.jpg": "junk"}
+    leads_to |= {"3.jpg": "older junk", "4.jpg": "sub/junk", "5.jpg": "loop", "loop": "5.jpg"}
+    nodes = [("r", path, "file", None, 0, time) for path, time in files.items()]
+    nodes += [("r", path, "link", to, None, NOON) for path, to in leads_to.items()]
+    assert_rows(
+        links.cleanup_impact(local_table(spark, nodes, NODES)),
+        (1, 1, "lost", None, None),
+        (2, 1, "replaced", "r", "2.png"),
+        (3, 1, "kept", "r", "3.png"),
+    )
