@@ -1,6 +1,6 @@
 """Document fingerprints of closed syncmers (Edgar, 2021), with built-in functions only.
 
-A run of k bytes is a closed syncmer if the smallest of its inner runs of s bytes, in hash order, is
+A run of k bytes is a closed syncmer if the smallest of its inner runs of s bytes, in byte order, is
 its first or its last. That depends on the run alone, so a passage has the same anchors wherever it
 is copied, and any shared passage of 2k - s bytes is certain to hold one. About 2 in k - s + 1 runs
 are chosen.
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm.columns import annotate, let, whole_text
 
-# Long texts are searched in overlapping windows of this many positions, to bound the hash arrays.
+# Long texts are searched in overlapping windows of this many positions, to bound the arrays.
 WINDOW = 1 << 16
 
 
@@ -105,54 +105,58 @@ def as_text(anchors: Column) -> Column:
 
 def _offsets(data: Column, lengths: Syncmers) -> Column:
     """Where the closed syncmers of some bytes start."""
+    half, final = (lengths.k - lengths.s) // 2, F.length(data) - lengths.k
 
     def in_window(start: Column) -> Column:
         window = F.substring(data, start + 1, WINDOW + lengths.k - 1)
-        found = let(let(window, lambda part: _hash_blocks(part, lengths)), _closed_positions)
-        return F.transform(found, lambda position: start + position)
+        blocks = let(window, lambda part: _blocks_of_runs(part, lengths.s, half))
+        end = F.least(start + WINDOW - 1, final)
+        return let(blocks, lambda runs: _closed(runs, half, start, end))
 
-    last = F.greatest(F.length(data) - lengths.k, F.lit(0))
-    return F.flatten(F.transform(F.sequence(F.lit(0), last, F.lit(WINDOW)), in_window))
+    starts = F.sequence(F.lit(0), F.greatest(final, F.lit(0)), F.lit(WINDOW))
+    return F.flatten(F.transform(starts, in_window))
 
 
-def _hash_blocks(data: Column, lengths: Syncmers) -> Column:
-    """The hash of every inner run, in blocks of half the distance between a k-mer's two edges."""
-    half = (lengths.k - lengths.s) // 2
-    runs = F.greatest(F.length(data) - lengths.s + 1, F.lit(1))
+def _blocks_of_runs(data: Column, s: int, half: int) -> Column:
+    """The inner run at every byte, in blocks of half the way between two edges."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(data) - s + 1, F.lit(1)), F.lit(half))
     return F.transform(
-        F.sequence(F.lit(1), runs, F.lit(half)),
-        lambda first: F.transform(
-            F.sequence(first, F.least(first + half - 1, runs)),
-            lambda at: F.crc32(F.substring(data, at, lengths.s)),
-        ),
+        F.transform(starts, lambda first: F.substring(data, first, half + s - 1)),
+        lambda block: F.array(*(F.substring(block, n + 1, s) for n in range(half))),
     )
 
 
-def _closed_positions(blocks: Column) -> Column:
-    """The k-mers with their smallest inner run at an edge.
+def _closed(blocks: Column, half: int, start: Column, end: Column) -> Column:
+    """The offsets, from ``start`` to ``end``, of k-mers with their smallest inner run at an edge.
 
-    A k-mer covers the tail of one block, the whole next one and the head of a third. The minimum of
-    the middle block rules out most k-mers at once, and only the rest are checked in full.
+    A k-mer covers the tail of one block, the whole next one and the head of a third. Spark does not
+    compile lambdas, so the blocks' minima settle as much as they can before any run is looked at.
     """
 
-    def closed(first: Column, middle: Column, last: Column, number: Column) -> Column:
-        def at_edge(n: Column) -> Column:
-            edge = F.least(first[n], last[n])
-            return (
-                ((first[n] <= middle) | (last[n] <= middle))
-                & (edge <= F.array_min(F.slice(first, n + 1, F.size(first))))
-                & (edge <= F.array_min(F.slice(last, 1, n + 1)))
-            )
+    def with_edge_in(side: int, minima: Column) -> Column:
+        def around(middle: Column, number: Column) -> Column:
+            def is_below(edge: Column, block: Column, *span: Column | int) -> Column:
+                part = F.slice(blocks[block], *span)
+                return (edge <= minima[block]) | (edge <= F.array_min(part))
 
-        found = F.filter(F.sequence(F.lit(0), F.size(last) - 1), at_edge)
-        return F.transform(found, lambda n: number * F.size(first) + n)
+            def if_closed(edge: Column, n: Column) -> Column:
+                offset = start + number * half + n
+                rest = is_below(edge, number, n + 1, half) & is_below(edge, number + 2, 1, n + 1)
+                return _only_if(edge <= middle, _only_if(rest & (offset <= end), offset))
+
+            found = F.transform(blocks[number + side], if_closed)
+            return F.when(minima[number + side] <= middle, found).otherwise(F.array())
+
+        middles = F.slice(minima, 2, F.greatest(F.size(minima) - 2, F.lit(0)))
+        return F.flatten(F.transform(middles, around))
+
+    found = let(
+        F.transform(blocks, lambda block: F.array_min(block)),
+        lambda minima: F.array_union(with_edge_in(0, minima), with_edge_in(2, minima)),
+    )
+    return F.sort_array(F.array_compact(found))
 
-    def ending_in(last: Column, number: Column) -> Column:
-        return let(
-            blocks[number],
-            lambda first: let(
-                F.array_min(blocks[number + 1]), lambda middle: closed(first, middle, last, number)
-            ),
-        )
 
-    return F.flatten(F.transform(F.slice(blocks, 3, F.size(blocks)), ending_in))
+def _only_if(condition: Column, value: Column) -> Column:
+    """As ``when``, but quicker to interpret."""
+    return F.call_function("if", condition, value, F.lit(None))
