@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.llm.columns import annotate, named, whole_text
-from shelfmark.llm.workers import SLICE_BYTES, over_texts, records, share, ship_library
+from shelfmark.llm.workers import SLICE_BYTES, over_texts, share, ship_library, text_slices
 from shelfmark.schemas import DOUBLE, TEXT, schema
 from shelfmark.sources.scratch import materialize
 
@@ -71,9 +71,9 @@ def train_language_filters(
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in records(batches):
+        for rows in text_slices(batches):
             found = defaultdict(list)
-            for row in rows:
+            for row in rows.to_pylist():
                 found[row["lang"]].extend(_ngrams(row["text"], gram_bytes))
             for language, grams in found.items():
                 values, counts = pc.value_counts(pa.chunked_array(grams, pa.int64())).flatten()

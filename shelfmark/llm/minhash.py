@@ -3,13 +3,15 @@
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
-from shelfmark.llm.workers import records, ship_library
+from shelfmark.llm.workers import ship_library, text_slices
 
 # Document frequencies are counted in this many hashed cells, which bounds their broadcast to 4 MB.
 # Sharing a cell adds (shingles per document) / CELLS to a shingle's share of the documents: about
@@ -21,19 +23,50 @@ _SEGMENT_SCHEMA = "segment bigint, counts binary"
 _POOL_BITS = 12
 _SHINGLES_AT_ONCE = 512
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def shingle_counts(text: str, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of a text's runs of ``width`` lower-cased words, and how often each occurs.
+def shingles_of(texts: pa.Array, width: int) -> list[np.ndarray]:
+    """For each text, the hashes of its runs of ``width`` lower-cased words, in order.
 
     A text with fewer words is one shingle, and a text without words has none.
     """
-    words = text.lower().encode().split()
-    hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-    shingles = hashes
-    for taken in range(1, min(width, len(words))):
-        shingles = (shingles[:-1] ^ shingles[:-1] >> np.uint64(32)) * _MIX + hashes[taken:]
-    return np.unique(shingles, return_counts=True)
+    spaced = pc.binary_join_element_wise(pc.utf8_lower(texts.cast(pa.string())), "", " ")
+    bounds = np.frombuffer(spaced.buffers()[1], np.int32, len(texts) + 1)
+    starts, hashes = _word_hashes(spaced.buffers()[2][: bounds[-1]].to_pybytes())
+    runs, first_words = _runs(hashes, width), starts.searchsorted(bounds).tolist()
+    return [
+        runs[first : end - width + 1] if end - first >= width else _runs(hashes[first:end], width)
+        for first, end in pairwise(first_words)
+    ]
+
+
+def _word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run between ASCII white space starts, and its hash."""
+    codes = np.frombuffer(data, np.uint8)
+    in_word = (codes != 0x20) & (codes - 0x09 > 0x0D - 0x09)
+    starts, ends = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2).T
+    # Nearly all words fit into two 64-bit loads, which are made for all of them at once.
+    loads = np.ndarray(len(data) + 8, "<u8", data + bytes(15), strides=1)
+    lengths = ends - starts
+    hashes = _mixed(loads[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64)
+    longer = np.flatnonzero(lengths > 8)
+    hashes[longer] = _mixed(hashes[longer]) ^ loads[ends[longer] - 8]
+    for word in np.flatnonzero(lengths > 16):
+        hashes[word] = xxh3_64_intdigest(data[starts[word] : ends[word]])
+    return starts, _mixed(hashes)
+
+
+def _runs(hashes: np.ndarray, width: int) -> np.ndarray:
+    runs = hashes
+    for taken in range(1, min(width, len(hashes))):
+        runs = runs[:-1] * _MIX + hashes[taken:]
+    return _mixed(runs)
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ values >> np.uint64(32)) * _MIX
+    return values ^ values >> np.uint64(29)
 
 
 def _cells(shingles: np.ndarray) -> np.ndarray:
@@ -49,9 +82,10 @@ def document_frequencies(texts: DataFrame, width: int) -> np.ndarray:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(CELLS, np.int64)
-        for rows in records(batches):
-            for row in rows:
-                table[_cells(shingle_counts(row["text"], width)[0])] += 1
+        for rows in text_slices(batches):
+            for shingles in shingles_of(rows["text"], width):
+                # A cell that is indexed several times is still raised only by one.
+                table[_cells(shingles)] += 1
         return _segments(table)
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,11 +146,12 @@ class Sampler:
         self._log_c = np.log(random.gamma(2, size=shape)).astype(np.float32)
         self._beta = random.random(shape, np.float32)
 
-    def weigh(self, text: str) -> WeightedShingles:
-        """The TF-IDF vector of a text."""
-        shingles, counts = shingle_counts(text, self._width)
-        weights = counts * self._idf[_cells(shingles)]
-        return WeightedShingles(shingles, weights, float(weights.sum()))
+    def weigh(self, texts: pa.Array) -> Iterator[WeightedShingles]:
+        """The TF-IDF vector of each text."""
+        for in_order in shingles_of(texts, self._width):
+            shingles, counts = np.unique(in_order, return_counts=True)
+            weights = counts * self._idf[_cells(shingles)]
+            yield WeightedShingles(shingles, weights, float(weights.sum()))
 
     def signature(self, text: WeightedShingles) -> np.ndarray:
         """Samples on which two texts agree with the probability of their weighted Jaccard.

@@ -17,8 +17,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain, groupby
-from operator import itemgetter
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +28,8 @@ from pyspark.sql import functions as F
 from shelfmark.llm.columns import digest, named, pack, unpack, whole_text
 from shelfmark.llm.components import connected_components
 from shelfmark.llm.joins import Groups, Lookup
-from shelfmark.llm.minhash import Sampler, band_keys, document_frequencies
-from shelfmark.llm.workers import records, share
+from shelfmark.llm.minhash import Sampler, WeightedShingles, band_keys, document_frequencies
+from shelfmark.llm.workers import share, text_slices
 from shelfmark.sources.scratch import materialize, materialize_counted
 
 # A text's load is its number of shingles plus TEXT_LOAD. A task holds one block of texts at a time:
@@ -38,6 +37,8 @@ from shelfmark.sources.scratch import materialize, materialize_counted
 TEXT_LOAD = 1_000
 BLOCK_LOAD = 256_000
 
+Seat = tuple[dict, WeightedShingles]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -139,10 +140,9 @@ def _sketch(keyed: DataFrame, sampler: Broadcast, bands: int) -> DataFrame:
     """Each row's key, a number of its own, its load and its bucket in each band."""
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             loads, keys = [], []
-            for text in batch["text"]:
-                weighted = sampler.value.weigh(text.as_py())
+            for weighted in sampler.value.weigh(batch["text"]):
                 loads.append(len(weighted.shingles) + TEXT_LOAD)
                 signature = sampler.value.signature(weighted)
                 keys.append(band_keys(signature, bands) if weighted.total else [])
@@ -250,9 +250,8 @@ class _Linker:
         sampler = self._sampler
 
         def shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in records(batches):
-                texts = [sampler.value.weigh(row["text"]) for row in rows]
-                nodes = [row["node"] for row in rows]
+            for rows in text_slices(batches):
+                texts, nodes = list(sampler.value.weigh(rows["text"])), rows["node"].to_numpy()
                 columns = {
                     "node": np.repeat(nodes, [len(text.shingles) for text in texts]),
                     "shingle": np.concatenate([text.shingles for text in texts]).view(np.int64),
@@ -299,8 +298,8 @@ class _Linker:
 
         def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             classes = _Classes()
-            for _, tile in groupby(chain.from_iterable(records(batches)), itemgetter("tile")):
-                _compare_tile(tile, classes, sampler.value, threshold)
+            for _, tile in groupby(_weighed(batches, sampler.value), lambda seat: seat[0]["tile"]):
+                _compare_tile(tile, classes, threshold)
             yield classes.links()
 
         links, found = materialize_counted(
@@ -334,14 +333,16 @@ class _Classes:
         return pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["node", "root"])
 
 
-def _compare_tile(
-    seats: Iterable[dict], classes: _Classes, sampler: Sampler, threshold: float
-) -> None:
+def _weighed(batches: Iterable[pa.RecordBatch], sampler: Sampler) -> Iterator[Seat]:
+    for rows in text_slices(batches):
+        yield from zip(rows.drop_columns("text").to_pylist(), sampler.weigh(rows["text"]))
+
+
+def _compare_tile(seats: Iterable[Seat], classes: _Classes, threshold: float) -> None:
     """Compare each text with the held ones before it that share a band but not yet a class."""
     held = []
     holders: dict[int, list[int]] = {}
-    for seat in seats:
-        text = sampler.weigh(seat["text"])
+    for seat, text in seats:
         for place in set().union(*(holders.get(bucket, ()) for bucket in seat["bands"])):
             root, other = held[place]
             mine, theirs = classes.root_of(seat["root"]), classes.root_of(root)

@@ -80,8 +80,7 @@ def over_texts(function: Callable[[list[str]], Any], returns: DataType, text: Co
     return F.arrow_udf(apply, returns)(text)
 
 
-def records(batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
-    """The rows of batches with a non-null ``text``, as bounded lists of dictionaries."""
+def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``slices`` of batches that have a non-null ``text``."""
     for batch in batches:
-        for rows in slices(batch, pc.binary_length(batch["text"])):
-            yield rows.to_pylist()
+        yield from slices(batch, pc.binary_length(batch["text"]))

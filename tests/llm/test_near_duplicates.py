@@ -6,12 +6,15 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from shelfmark.llm import near_duplicates, queries
 from shelfmark.llm.components import connected_components
-from shelfmark.llm.minhash import CELLS, Sampler, shingle_counts
+from shelfmark.llm.minhash import CELLS, Sampler, shingles_of
 from shelfmark.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from shelfmark.schemas import BIGINT, schema
 from shelfmark.sources.scratch import local_table
@@ -28,10 +31,11 @@ def smallest_reachable(nodes, links) -> dict:
 
 
 def all_similarities(texts: list[str], counted_as) -> dict[tuple[int, int], float]:
-    """Weighted Jaccard of every pair, with document frequencies of ``counted_as(shingle)``."""
+    """Weighted Jaccard of every pair, with document frequencies of ``counted_as(shingles)``."""
     split = [text.lower().split() for text in texts]
     counts = [Counter(" ".join(w[n : n + 5]) for n in range(max(len(w) - 4, 1))) for w in split]
-    term = {shingle: counted_as(shingle) for shingle in set().union(*counts)}
+    shingles = list(set().union(*counts))
+    term = dict(zip(shingles, counted_as(shingles)))
     frequency = Counter(each for count in counts for each in set(map(term.get, count)))
     idf = {s: 1 + math.log(1.01 / (frequency[term[s]] / len(texts) + 0.01)) for s in term}
     totals = [sum(n * idf[shingle] for shingle, n in count.items()) for count in counts]
@@ -44,12 +48,12 @@ def all_similarities(texts: list[str], counted_as) -> dict[tuple[int, int], floa
     return {pair: similarity(*pair) for pair in combinations(range(len(texts)), 2)}
 
 
-def cell_of(shingle: str) -> int:
-    return int(shingle_counts(shingle, 5)[0][0]) % CELLS
+def cells(shingles: list[str]) -> list[int]:
+    return [int(hashes[0]) % CELLS for hashes in shingles_of(pa.array(shingles), 5)]
 
 
 def brute_force_classes(texts: list[str]) -> list[int]:
-    links = [pair for pair, value in all_similarities(texts, cell_of).items() if value >= 0.8]
+    links = [pair for pair, value in all_similarities(texts, cells).items() if value >= 0.8]
     return list(smallest_reachable(range(len(texts)), links).values())
 
 
@@ -79,9 +83,17 @@ def test_classes_are_those_of_all_pairs(spark, monkeypatch, block_load):
     assert_rows(near_duplicate_classes(documents(spark, texts)), *rows)
 
 
+@given(st.lists(st.text("aaaaaAé\0 \n\xa0", max_size=60), min_size=1, max_size=20))
+def test_shingles_have_equal_hashes_exactly_if_they_have_equal_words(texts):
+    split = [text.lower().encode().split() for text in texts]
+    spelled = [tuple(w[n : n + 2]) for w in split for n in range(max(len(w) - 1, bool(w)))]
+    hashes = np.concatenate(shingles_of(pa.array(["skipped", *texts]).slice(1), 2)).tolist()
+    assert len(set(spelled)) == len(set(hashes)) == len(set(zip(spelled, hashes, strict=True)))
+
+
 def test_hashed_frequencies_barely_move_a_similarity():
     texts = tangled_corpus()
-    assert all_similarities(texts, cell_of) == pytest.approx(all_similarities(texts, str), abs=0.01)
+    assert all_similarities(texts, cells) == pytest.approx(all_similarities(texts, list), abs=0.01)
 
 
 def test_the_query_finds_the_sample_corpus_copies(spark, data_dir):
@@ -110,8 +122,8 @@ def test_one_row_of_each_class_stays_when_joins_are_salted(spark, as_if_huge):
 def test_samples_agree_as_often_as_the_weighted_jaccard(repeats):
     sampler = Sampler(np.random.default_rng(1).random(CELLS) ** 8, 0.01, width=1, samples=2_000)
     common = words(300, 1)
-    one = sampler.weigh(" ".join(common + words(100, 2)))
-    other = sampler.weigh(" ".join(common * repeats + words(50, 3)))
+    texts = [" ".join(common + words(100, 2)), " ".join(common * repeats + words(50, 3))]
+    one, other = sampler.weigh(pa.array(texts))
     agreement = np.mean(sampler.signature(one) == sampler.signature(other))
     assert agreement == pytest.approx(one.similarity(other), abs=0.035)
 
