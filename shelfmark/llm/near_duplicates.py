@@ -33,9 +33,13 @@ from shelfmark.llm.workers import share, text_slices
 from shelfmark.sources.scratch import materialize, materialize_counted
 
 # A text's load is its number of shingles plus TEXT_LOAD. A task holds one block of texts at a time:
-# on average at most 256 texts and 4 MB of shingles.
-TEXT_LOAD = 1_000
+# on average at most 64 texts and 4 MB of shingles.
+TEXT_LOAD = 4_000
 BLOCK_LOAD = 256_000
+# Exhaustive tiles send a bucket's texts once for each block outside its main class. Beyond these
+# numbers of blocks it is cheaper to look for loners first, and to deal at random once more.
+CROWDED_BLOCKS = 4
+REDEAL_BLOCKS = 32
 
 Seat = tuple[dict, WeightedShingles]
 
@@ -177,18 +181,18 @@ class _Linker:
 
     def link(self, members: DataFrame) -> Lookup | None:
         """The ``root`` of each linked ``node``, for stored rows of bucket, node and load."""
-        deal, crowding = 0, math.inf
+        deal, before = 0, math.inf
         while True:
             self._compare(self._random_seats(members, deal))
-            members, remaining = self._undecided(members)
-            if remaining and deal == 0:
-                members, remaining = self._undecided(self._without_loners(members))
-            # Another deal pays only while it keeps halving the exhaustive work.
-            if not remaining or remaining > crowding / 2:
+            members, blocks = self._undecided(members)
+            if blocks > CROWDED_BLOCKS and deal == 0:
+                members, blocks = self._undecided(self._without_loners(members))
+            # Another deal pays only while it keeps halving the worst bucket.
+            if blocks <= REDEAL_BLOCKS or blocks > before / 2:
                 break
-            deal, crowding = deal + 1, remaining
-        if not members.isEmpty():
-            self._compare(self._exhaustive_seats(members))
+            deal, before = deal + 1, blocks
+        if blocks:
+            self._compare(_exhaustive_seats(_pooled(members)))
         return self._roots
 
     def _random_seats(self, members: DataFrame, deal: int) -> DataFrame:
@@ -219,9 +223,9 @@ class _Linker:
         )
 
     def _undecided(self, members: DataFrame) -> tuple[DataFrame, int]:
-        """The members of buckets with several classes, and the tiles that the crowded ones need.
+        """The members of buckets with several classes, and the most ``other_blocks`` of any.
 
-        A bucket's largest class is its ``main`` one. It is crowded if the rest exceed one block.
+        A bucket's largest class is its ``main`` one, and the rest fill its other blocks.
         """
         labelled = _with_roots(members.select("bucket", "node", "load"), self._roots)
         mixed = (
@@ -237,9 +241,8 @@ class _Linker:
             .where("other_blocks > 0")
         )
         buckets = Groups(mixed, "bucket")
-        tiles = F.expr("sum(other_blocks * (other_blocks + main_blocks))")
-        crowding = buckets.rows.where("other_blocks > 1").agg(tiles).first()[0] or 0
-        return materialize(buckets.describe(labelled, "node")), crowding
+        blocks = buckets.rows.agg(F.max("other_blocks")).first()[0] or 0
+        return materialize(buckets.describe(labelled, "node")), blocks
 
     def _without_loners(self, members: DataFrame) -> DataFrame:
         """Take from crowded buckets the texts that are there only for a shared passage.
@@ -259,7 +262,8 @@ class _Linker:
                 }
                 yield pa.record_batch(columns)
 
-        crowded = members.where("other_blocks > 1")
+        is_crowded = F.col("other_blocks") > CROWDED_BLOCKS
+        crowded = members.where(is_crowded)
         loners = (
             self._candidates.join(crowded, "node", "semi")
             .select("node", "text")
@@ -272,26 +276,7 @@ class _Linker:
             .where(F.col("unshared") > 1 - self._threshold + 1e-9)
         )
         sociable = Lookup(loners, "node").join(crowded, "anti")
-        return members.where("other_blocks = 1").unionByName(sociable)
-
-    @staticmethod
-    def _exhaustive_seats(members: DataFrame) -> DataFrame:
-        """Tiles in which each block outside a main class meets itself and all later blocks."""
-        draw = F.xxhash64("node", "bucket")
-        block = F.when(
-            F.col("root") == F.col("main"), F.col("other_blocks") + F.pmod(draw, "main_blocks")
-        ).otherwise(F.pmod(draw, "other_blocks"))
-        partners = F.col("other_blocks") + F.expr("if(root = main, 0, main_blocks)")
-        return (
-            members.withColumn("block", block)
-            .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-            .selectExpr(
-                "xxhash64(bucket, least(block, partner), greatest(block, partner)) AS tile",
-                "node",
-                "root",
-                "block <= partner AS held",
-            )
-        )
+        return members.where(~is_crowded).unionByName(sociable)
 
     def _compare(self, seats: DataFrame) -> None:
         sampler, threshold = self._sampler, self._threshold
@@ -304,7 +289,7 @@ class _Linker:
 
         links, found = materialize_counted(
             seats.join(self._candidates, "node")
-            .repartition("tile")
+            .repartitionByRange("tile")
             .sortWithinPartitions("tile", F.desc("held"))
             .mapInArrow(compare, "node bigint, root bigint")
         )
@@ -313,6 +298,42 @@ class _Linker:
             self._roots = connected_components(known)
 
 
+def _pooled(members: DataFrame) -> DataFrame:
+    """Merge the buckets of each main class where that saves seats.
+
+    A family and its outliers meet in many bands, and would be sent and compared once for each.
+    """
+    nodes = materialize(members.groupBy("main", "node", "root", "load").count())
+    pools = nodes.groupBy("main").agg(
+        _blocks(F.expr("sum(if(root = main, load, 0))")).alias("main_blocks"),
+        _blocks(F.expr("sum(if(root = main, 0, load))")).alias("other_blocks"),
+        F.sum("count").alias("seats_apart"),
+        _members(),
+    )
+    pools = Groups(pools.where("members * other_blocks <= seats_apart"), "main")
+    together = pools.describe(nodes, "node").withColumn("bucket", F.col("main"))
+    return pools.join(members, "anti").unionByName(together.select(members.columns))
+
+
+def _exhaustive_seats(members: DataFrame) -> DataFrame:
+    """Tiles in which each block outside a main class meets itself and all later blocks."""
+    draw = F.xxhash64("node", "bucket")
+    block = F.when(
+        F.col("root") == F.col("main"), F.col("other_blocks") + F.pmod(draw, "main_blocks")
+    ).otherwise(F.pmod(draw, "other_blocks"))
+    partners = F.col("other_blocks") + F.expr("if(root = main, 0, main_blocks)")
+    return (
+        members.withColumn("block", block)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .selectExpr(
+            "xxhash64(bucket, least(block, partner), greatest(block, partner)) AS tile",
+            "node",
+            "root",
+            "block <= partner AS held",
+        )
+    )
+
+
 class _Classes:
     """The classes that one task has joined, as a union-find forest."""
 

@@ -74,15 +74,29 @@ def tangled_corpus() -> list[str]:
     return texts
 
 
-@pytest.mark.parametrize("block_load", [near_duplicates.BLOCK_LOAD, 5_000])
-def test_classes_are_those_of_all_pairs(spark, monkeypatch, block_load):
-    monkeypatch.setattr(near_duplicates, "BLOCK_LOAD", block_load)
+@pytest.mark.parametrize(
+    "limits",
+    [{}, {"BLOCK_LOAD": 17_000, "CROWDED_BLOCKS": 1, "REDEAL_BLOCKS": 1}],
+    ids=["one block", "blocks of four texts"],
+)
+def test_classes_are_those_of_all_pairs(spark, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(near_duplicates, name, value)
     texts = tangled_corpus()
     expected = brute_force_classes(texts)
     rows = [(number, root, expected.count(root)) for number, root in enumerate(expected)]
     assert_rows(near_duplicate_classes(documents(spark, texts)), *rows)
 
 
+def test_exhaustive_tiles_alone_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_LOAD", 17_000)
+    deal = near_duplicates._Linker._random_seats
+    monkeypatch.setattr(near_duplicates._Linker, "_random_seats", lambda *a: deal(*a).limit(1))
+    texts = tangled_corpus()
+    found = in_order(near_duplicate_classes(documents(spark, texts)), "class_id")
+    assert found == brute_force_classes(texts)
+
+
 @given(st.lists(st.text("aaaaaAé\0 \n\xa0", max_size=60), min_size=1, max_size=20))
 def test_shingles_have_equal_hashes_exactly_if_they_have_equal_words(texts):
     split = [text.lower().encode().split() for text in texts]
