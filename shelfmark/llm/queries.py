@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.llm.columns import digest, whole_text
+from shelfmark.llm.fingerprints import fingerprint_documents
 from shelfmark.llm.language import identify_languages, train_language_filters
 from shelfmark.llm.mixing import mix_sources, tempered_weights
 from shelfmark.llm.near_duplicates import near_duplicate_classes
@@ -13,7 +14,7 @@ from shelfmark.llm.secret_scan import scan_secrets
 from shelfmark.llm.sharding import assign_shards, text_size
 from shelfmark.llm.token_counts import count_tokens
 from shelfmark.schemas import BIGINT, TEXT, schema
-from shelfmark.sources.tables import table_path
+from shelfmark.sources.tables import conform, table_path
 
 TABLES = {
     "documents": schema(doc_id=BIGINT, text=TEXT, lang=TEXT, source=TEXT, n_chars=BIGINT),
@@ -33,7 +34,7 @@ SOURCE_WEIGHTS = tempered_weights(0.5)
 
 def load(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     """Read the declared columns of one of ``TABLES``; a missing one is an error."""
-    return spark.read.parquet(table_path(folder, name)).select(TABLES[name].names)
+    return conform(spark.read.parquet(table_path(folder, name)), TABLES[name])
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,6 +98,11 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's closed syncmers, with their offsets."""
+    return fingerprint_documents(load(spark, folder)).select("doc_id", "anchors")
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of known kinds."""
 
