@@ -28,6 +28,7 @@ from shelfmark.schemas import INT, TEXT, schema
 SPACE_MARK = "▁"
 # About 80 MB in a worker.
 CACHED_STRETCHES = 300_000
+MAX_CACHED_CHARS = 40
 
 # Field numbers and values of the model file's protocol buffer.
 _PIECES, _TRAINER, _NORMALIZER, _DENORMALIZER = 1, 2, 3, 5
@@ -126,7 +127,7 @@ class PieceCodec:
         self._never_joined = np.ones((256, 256), bool)
         for piece in map(str.encode, self._ids):
             self._never_joined[list(piece[:-1]), list(piece[1:])] = False
-        self._stretch_ids = lru_cache(CACHED_STRETCHES)(self._encode_stretch)
+        self._cached_stretch = lru_cache(CACHED_STRETCHES)(self._encode_stretch)
 
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
         """The ids of each text.
@@ -145,7 +146,10 @@ class PieceCodec:
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         stretches = pa.Array.from_buffers(pa.string(), len(cuts) - 1, buffers).dictionary_encode()
 
-        packed = list(map(self._stretch_ids, stretches.dictionary.to_numpy(zero_copy_only=False)))
+        packed = [
+            (self._cached_stretch if len(each) <= MAX_CACHED_CHARS else self._encode_stretch)(each)
+            for each in stretches.dictionary.to_numpy(zero_copy_only=False)
+        ]
         values = np.frombuffer(b"".join(packed), np.int32)
         found = pa.ListArray.from_arrays(_offsets(packed) // 4, values).take(stretches.indices)
         ids, ends = found.values.to_numpy(), found.offsets.to_numpy()[cuts.searchsorted(text_ends)]

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from importlib.resources import files
 from importlib.resources.abc import Traversable
+from pathlib import Path
 from typing import Any
 
 import numpy as np
@@ -52,12 +53,13 @@ def share(spark: SparkSession, model: Any) -> Broadcast:
 
 
 def read_vocabulary(spark: SparkSession, location: str) -> bytes:
-    """Read a tokenizer file from any store. A bare file name is looked up in ``TOKENIZER_DIR``."""
+    """Read a local tokenizer file or one in any store. A bare name means ``TOKENIZER_DIR``."""
     if "/" not in location:
         if "TOKENIZER_DIR" not in os.environ:
             raise ValueError(f"Give the full path of {location}, or set TOKENIZER_DIR")
         location = f"{os.environ['TOKENIZER_DIR']}/{location}"
-    return StoragePath(spark, location).read_bytes()
+    file = Path(location) if os.path.isfile(location) else StoragePath(spark, location)
+    return file.read_bytes()
 
 
 def slices(rows: pa.Array | pa.RecordBatch, sizes: pa.Array) -> Iterator:
