@@ -35,20 +35,17 @@ def fingerprint_documents(
     text: str = "text",
     output: str = "anchors",
 ) -> DataFrame:
-    """Add each whole text's anchors, in order: the byte ``offset`` and ``hash`` of its syncmers.
+    """Add each whole text's anchors, in order: each syncmer's first byte ``offset`` and ``hash``.
 
-    An inner run that ties with the smallest counts as smallest. A text too short to have a syncmer
-    is one anchor as a whole, and a null or empty text has none. Nothing is shuffled.
+    An inner run that ties with the smallest counts as smallest. A syncmer that recurs is given
+    once, which keeps the fingerprint of a long repetitive text small. A text too short to have a
+    syncmer is one anchor as a whole, and a null or empty text has none. Nothing is shuffled.
     """
 
-    def anchor(data: Column, offset: Column, length: Column | int) -> Column:
-        piece = F.substring(data, offset + 1, length)
-        return F.struct(offset.alias("offset"), F.xxhash64(piece).alias("hash"))
-
     def anchors(data: Column) -> Column:
-        chosen = F.transform(_offsets(data, lengths), lambda at: anchor(data, at, lengths.k))
-        whole = F.array(anchor(data, F.lit(0), F.length(data)))
+        whole = F.array(_anchor(data, F.lit(0), F.length(data)))
         empty = F.length(data) == 0
+        chosen = _syncmers(data, lengths)
         return let(chosen, lambda some: F.when(empty | (F.size(some) > 0), some).otherwise(whole))
 
     found = let(whole_text(text).cast("binary"), anchors)
@@ -56,45 +53,31 @@ def fingerprint_documents(
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """The Jaccard similarity of two fingerprints' sets of hashes; 1 if both are empty."""
-
-    def jaccard(sets: Column) -> Column:
-        both = F.size(sets[0]) + F.size(sets[1])
-        return let(
-            F.size(F.array_union(sets[0], sets[1])),
-            lambda either: F.when(either > 0, (both - either) / either).otherwise(1.0),
-        )
-
-    return let(F.array(F.array_distinct(one["hash"]), F.array_distinct(other["hash"])), jaccard)
+    """The Jaccard similarity of two fingerprints' hashes; 1 if both are empty."""
+    both = F.size(one) + F.size(other)
+    return let(
+        F.size(F.array_union(one["hash"], other["hash"])),
+        lambda either: F.when(either > 0, (both - either) / either).otherwise(1.0),
+    )
 
 
 def matching_offsets(one: Column, other: Column) -> Column:
-    """The ``offset`` of each anchor of ``one`` that ``other`` has, and its first ``other_offset``.
+    """The ``offset`` and ``other_offset`` of each anchor that two fingerprints share.
 
     A copied passage shows as a run of matches with a constant difference. The anchors are paired by
     sorting, so two long texts do not take quadratic time.
     """
 
-    def tagged(anchors: Column, ours: bool) -> Column:
-        side = F.lit(ours).alias("ours")
-        return F.transform(anchors, lambda a: F.struct(a.hash.alias("hash"), side, a.alias("at")))
-
     def matches(both: Column) -> Column:
-        def is_edge(n: Column) -> Column:
-            return ~F.get(both, n).hash.eqNullSafe(F.get(both, n - 1).hash)
-
-        def between(start: Column, end: Column) -> Column:
-            theirs = both[start].at.offset.alias("other_offset")
-            ours = F.filter(F.sequence(start, end - 1), lambda n: both[n].ours & ~both[start].ours)
-            return F.transform(ours, lambda n: F.struct(both[n].at.offset.alias("offset"), theirs))
+        def pair(entry: Column, n: Column) -> Column:
+            before = F.get(both, n - 1)
+            ours, theirs = before.anchor.offset, entry.anchor.offset
+            offsets = F.struct(ours.alias("offset"), theirs.alias("other_offset"))
+            return F.when(before.hash == entry.hash, offsets)
 
-        runs = let(
-            F.filter(F.sequence(F.lit(0), F.size(both)), is_edge),
-            lambda edges: F.transform(edges, lambda end, n: between(F.get(edges, n - 1), end)),
-        )
-        return F.sort_array(F.flatten(F.array_compact(runs)))
+        return F.sort_array(F.array_compact(F.transform(both, pair)))
 
-    return let(F.sort_array(F.concat(tagged(other, False), tagged(one, True))), matches)
+    return let(F.sort_array(F.concat(_by_hash(one, 0), _by_hash(other, 1))), matches)
 
 
 def as_text(anchors: Column) -> Column:
@@ -103,18 +86,43 @@ def as_text(anchors: Column) -> Column:
     return F.array_join(pairs, ",")
 
 
-def _offsets(data: Column, lengths: Syncmers) -> Column:
-    """Where the closed syncmers of some bytes start."""
+def _anchor(data: Column, offset: Column, length: Column | int) -> Column:
+    piece = F.substring(data, offset + 1, length)
+    return F.struct(offset.alias("offset"), F.xxhash64(piece).alias("hash"))
+
+
+def _by_hash(anchors: Column, side: int) -> Column:
+    """Anchors wrapped so that they sort by hash, then by side and offset."""
+    return F.transform(
+        anchors, lambda a: F.struct(a.hash.alias("hash"), F.lit(side), a.alias("anchor"))
+    )
+
+
+def _first_of_each(anchors: Column) -> Column:
+    def firsts(entries: Column) -> Column:
+        new = F.filter(entries, lambda entry, n: ~entry.hash.eqNullSafe(F.get(entries, n - 1).hash))
+        return F.sort_array(new.anchor)
+
+    distinct = F.size(F.array_distinct(anchors.hash)) == F.size(anchors)
+    return F.when(distinct, anchors).otherwise(let(F.sort_array(_by_hash(anchors, 0)), firsts))
+
+
+def _syncmers(data: Column, lengths: Syncmers) -> Column:
+    """The anchors of the closed syncmers of some bytes."""
     half, final = (lengths.k - lengths.s) // 2, F.length(data) - lengths.k
 
     def in_window(start: Column) -> Column:
         window = F.substring(data, start + 1, WINDOW + lengths.k - 1)
         blocks = let(window, lambda part: _blocks_of_runs(part, lengths.s, half))
         end = F.least(start + WINDOW - 1, final)
-        return let(blocks, lambda runs: _closed(runs, half, start, end))
+        offsets = let(blocks, lambda runs: _closed(runs, half, start, end))
+        return let(F.transform(offsets, lambda at: _anchor(data, at, lengths.k)), _first_of_each)
 
     starts = F.sequence(F.lit(0), F.greatest(final, F.lit(0)), F.lit(WINDOW))
-    return F.flatten(F.transform(starts, in_window))
+    return let(
+        F.flatten(F.transform(starts, in_window)),
+        lambda found: F.when(final < WINDOW, found).otherwise(_first_of_each(found)),
+    )
 
 
 def _blocks_of_runs(data: Column, s: int, half: int) -> Column:
