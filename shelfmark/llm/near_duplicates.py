@@ -33,13 +33,15 @@ from shelfmark.llm.workers import share, text_slices
 from shelfmark.sources.scratch import materialize, materialize_counted
 
 # A text's load is its number of shingles plus TEXT_LOAD. A task holds one block of texts at a time:
-# on average at most 64 texts and 4 MB of shingles.
-TEXT_LOAD = 4_000
+# on average at most 256 texts and 4 MB of shingles.
+TEXT_LOAD = 1_000
 BLOCK_LOAD = 256_000
+# Random tiles gain nothing from being large, so they are this much smaller and spread more evenly.
+RANDOM_TILES_PER_BLOCK = 4
 # Exhaustive tiles send a bucket's texts once for each block outside its main class. Beyond these
 # numbers of blocks it is cheaper to look for loners first, and to deal at random once more.
 CROWDED_BLOCKS = 4
-REDEAL_BLOCKS = 32
+REDEAL_BLOCKS = 16
 
 Seat = tuple[dict, WeightedShingles]
 
@@ -207,7 +209,10 @@ class _Linker:
             .groupBy("node", "load")
             .agg(F.min("party").alias("party"))
         )
-        parties = guests.groupBy("party").agg(_blocks(F.sum("load")).alias("blocks"), _members())
+        tiles = _blocks(F.sum("load") * RANDOM_TILES_PER_BLOCK)
+        # However long its texts, a party keeps several of them in a tile.
+        blocks = F.least(tiles, F.ceil(F.count("*") / 4)).alias("blocks")
+        parties = guests.groupBy("party").agg(blocks, _members())
         seated = Groups(parties.where("members > 1"), "party").describe(guests, "node")
         sitting = F.explode(F.sequence(F.lit(1), F.least("blocks", F.lit(2))))
         block = F.pmod(F.xxhash64("node", "sitting", F.lit(deal)), F.col("blocks"))

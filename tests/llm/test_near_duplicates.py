@@ -76,7 +76,7 @@ def tangled_corpus() -> list[str]:
 
 @pytest.mark.parametrize(
     "limits",
-    [{}, {"BLOCK_LOAD": 17_000, "CROWDED_BLOCKS": 1, "REDEAL_BLOCKS": 1}],
+    [{}, {"BLOCK_LOAD": 5_000, "CROWDED_BLOCKS": 1, "REDEAL_BLOCKS": 1}],
     ids=["one block", "blocks of four texts"],
 )
 def test_classes_are_those_of_all_pairs(spark, monkeypatch, limits):
@@ -89,7 +89,7 @@ def test_classes_are_those_of_all_pairs(spark, monkeypatch, limits):
 
 
 def test_exhaustive_tiles_alone_lose_no_link(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK_LOAD", 17_000)
+    monkeypatch.setattr(near_duplicates, "BLOCK_LOAD", 5_000)
     deal = near_duplicates._Linker._random_seats
     monkeypatch.setattr(near_duplicates._Linker, "_random_seats", lambda *a: deal(*a).limit(1))
     texts = tangled_corpus()
