@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> Lookup:
         if ends.where(~jumps | F.col("beyond").isNotNull()).isEmpty():
             return lowest
         upper = F.when(jumps, F.col("node")).otherwise(F.col("next"))
-        links = materialize(_downwards(ends, upper, F.coalesce("beyond", "root")).distinct())
+        links = materialize(_downwards(ends, upper, F.coalesce("beyond", "root")))
 
 
 def _downwards(links: DataFrame, one: Column, other: Column) -> DataFrame:
