@@ -43,5 +43,6 @@ def pack(rows: DataFrame, **working: Column) -> DataFrame:
 
 def unpack(packed: DataFrame, *results: str) -> DataFrame:
     """Undo ``pack``, keeping the working columns in ``results``."""
-    kept = [n for n in packed.schema["row"].dataType.names if n.lower() not in results]
-    return packed.select(*(F.col("row")[name].alias(name) for name in kept), *results)
+    replaced = {name.lower() for name in results}
+    kept = [name for name in packed.schema["row"].dataType.names if name.lower() not in replaced]
+    return packed.select(*(F.col("row")[name].alias(name) for name in kept), *map(named, results))

@@ -11,10 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.llm.columns import annotate, let, whole_text
-
-# Long texts are searched in overlapping windows of this many positions, to bound the arrays.
-WINDOW = 1 << 16
+from shelfmark.llm.columns import let, named, pack, unpack, whole_text
 
 
 @dataclass(frozen=True)
@@ -25,8 +22,8 @@ class Syncmers:
     s: int = 8
 
     def __post_init__(self) -> None:
-        if not 0 < self.s < self.k or (self.k - self.s) % 2:
-            raise ValueError("k must exceed s by an even number, and s must be positive")
+        if not 0 < self.s < self.k - 1:
+            raise ValueError("k must exceed s by at least 2, and s must be positive")
 
 
 def fingerprint_documents(
@@ -34,137 +31,106 @@ def fingerprint_documents(
     lengths: Syncmers = Syncmers(),
     text: str = "text",
     output: str = "anchors",
+    partitioned_by: str | None = None,
 ) -> DataFrame:
-    """Add each whole text's anchors, in order: each syncmer's first byte ``offset`` and ``hash``.
+    """Add each whole text's anchors, in order: the byte ``offset`` and ``hash`` of its syncmers.
+
+    An inner run that ties with the smallest counts as smallest. A syncmer that also starts in the k
+    bytes before is left out, so that a long repetition does not have an anchor at every byte. A
+    text without a syncmer is one anchor as a whole, and a null or empty text has none.
 
-    An inner run that ties with the smallest counts as smallest. A syncmer that recurs is given
-    once, which keeps the fingerprint of a long repetitive text small. A text too short to have a
-    syncmer is one anchor as a whole, and a null or empty text has none. Nothing is shuffled.
+    Every k-mer becomes a row, so that Spark compiles the search. The documents are shuffled once
+    beforehand, and their anchors are then gathered without leaving the task. If they are already
+    hash-partitioned by a column, name it in ``partitioned_by``, and nothing is shuffled.
     """
+    data = whole_text(text).cast("binary")
+    # The origin spreads the copies of one text, and is the same if a task runs again.
+    share = named(partitioned_by) if partitioned_by else F.xxhash64(data, F.spark_partition_id())
+    rows = pack(documents, data=data, share=share).repartition("share")
+    found = _syncmers(rows.withColumn("serial", F.monotonically_increasing_id()), lengths)
+
+    # Only a document's head row carries its columns, and the anchor that it falls back on.
+    is_head, offset = F.col("offset") < 0, F.col("offset")
+    whole = F.when(F.length("data") > 0, F.array(_anchor(F.lit(0), F.length("data"))))
+    slim = found.select(
+        "serial",
+        "share",
+        F.when(is_head, F.struct("row", whole.otherwise(F.array()).alias("whole"))).alias("head"),
+        F.when(~is_head, _anchor(offset, lengths.k)).alias("anchor"),
+    )
+    gathered = slim.groupBy("serial", "share").agg(
+        F.first("head", ignorenulls=True).alias("head"), F.collect_list("anchor").alias("found")
+    )
+    anchors = F.when(F.size("found") > 0, F.sort_array("found")).otherwise(F.col("head.whole"))
+    results = {output: anchors, **({partitioned_by: F.col("share")} if partitioned_by else {})}
+    named_results = (column.alias(name) for name, column in results.items())
+    return unpack(gathered.select("head.row", *named_results), *results)
 
-    def anchors(data: Column) -> Column:
-        whole = F.array(_anchor(data, F.lit(0), F.length(data)))
-        empty = F.length(data) == 0
-        chosen = _syncmers(data, lengths)
-        return let(chosen, lambda some: F.when(empty | (F.size(some) > 0), some).otherwise(whole))
 
-    found = let(whole_text(text).cast("binary"), anchors)
-    return annotate(documents, F.struct(found.alias(output)))
+def likeness(one: Column, other: Column) -> Column:
+    """The Jaccard similarity of two fingerprints' sets of hashes; 1 if both are empty."""
 
+    def jaccard(sets: Column) -> Column:
+        both = F.size(sets[0]) + F.size(sets[1])
+        return let(
+            F.size(F.array_union(sets[0], sets[1])),
+            lambda either: F.when(either > 0, (both - either) / either).otherwise(1.0),
+        )
 
-def likeness(one: Column, other: Column) -> Column:
-    """The Jaccard similarity of two fingerprints' hashes; 1 if both are empty."""
-    both = F.size(one) + F.size(other)
-    return let(
-        F.size(F.array_union(one["hash"], other["hash"])),
-        lambda either: F.when(either > 0, (both - either) / either).otherwise(1.0),
-    )
+    return let(F.array(F.array_distinct(one["hash"]), F.array_distinct(other["hash"])), jaccard)
 
 
 def matching_offsets(one: Column, other: Column) -> Column:
-    """The ``offset`` and ``other_offset`` of each anchor that two fingerprints share.
+    """The ``offset`` of each anchor of ``one`` that ``other`` has, and its first ``other_offset``.
 
     A copied passage shows as a run of matches with a constant difference. The anchors are paired by
     sorting, so two long texts do not take quadratic time.
     """
 
+    def tagged(anchors: Column, ours: bool) -> Column:
+        side = F.lit(ours).alias("ours")
+        return F.transform(anchors, lambda a: F.struct(a.hash.alias("hash"), side, a.alias("at")))
+
     def matches(both: Column) -> Column:
-        def pair(entry: Column, n: Column) -> Column:
-            before = F.get(both, n - 1)
-            ours, theirs = before.anchor.offset, entry.anchor.offset
-            offsets = F.struct(ours.alias("offset"), theirs.alias("other_offset"))
-            return F.when(before.hash == entry.hash, offsets)
+        def is_edge(n: Column) -> Column:
+            return ~F.get(both, n).hash.eqNullSafe(F.get(both, n - 1).hash)
 
-        return F.sort_array(F.array_compact(F.transform(both, pair)))
+        def between(start: Column, end: Column) -> Column:
+            theirs = both[start].at.offset.alias("other_offset")
+            ours = F.filter(F.sequence(start, end - 1), lambda n: both[n].ours & ~both[start].ours)
+            return F.transform(ours, lambda n: F.struct(both[n].at.offset.alias("offset"), theirs))
 
-    return let(F.sort_array(F.concat(_by_hash(one, 0), _by_hash(other, 1))), matches)
+        runs = let(
+            F.filter(F.sequence(F.lit(0), F.size(both)), is_edge),
+            lambda edges: F.transform(edges, lambda end, n: between(F.get(edges, n - 1), end)),
+        )
+        return F.sort_array(F.flatten(F.array_compact(runs)))
+
+    return let(F.sort_array(F.concat(tagged(other, False), tagged(one, True))), matches)
 
 
 def as_text(anchors: Column) -> Column:
-    """A fingerprint as ``offset:hash`` pairs, with hexadecimal hashes, joined by commas."""
-    pairs = F.transform(anchors, lambda anchor: F.concat_ws(":", anchor.offset, F.hex(anchor.hash)))
-    return F.array_join(pairs, ",")
+    """A fingerprint as its hashes, an ``@`` and their offsets, each joined by commas."""
+    lists = (anchors[field].cast("array<string>") for field in ("hash", "offset"))
+    return F.concat_ws("@", *(F.array_join(values, ",") for values in lists))
 
 
-def _anchor(data: Column, offset: Column, length: Column | int) -> Column:
-    piece = F.substring(data, offset + 1, length)
+def _anchor(offset: Column, length: Column | int) -> Column:
+    piece = F.substring("data", offset + 1, length)
     return F.struct(offset.alias("offset"), F.xxhash64(piece).alias("hash"))
 
 
-def _by_hash(anchors: Column, side: int) -> Column:
-    """Anchors wrapped so that they sort by hash, then by side and offset."""
-    return F.transform(
-        anchors, lambda a: F.struct(a.hash.alias("hash"), F.lit(side), a.alias("anchor"))
-    )
-
-
-def _first_of_each(anchors: Column) -> Column:
-    def firsts(entries: Column) -> Column:
-        new = F.filter(entries, lambda entry, n: ~entry.hash.eqNullSafe(F.get(entries, n - 1).hash))
-        return F.sort_array(new.anchor)
-
-    distinct = F.size(F.array_distinct(anchors.hash)) == F.size(anchors)
-    return F.when(distinct, anchors).otherwise(let(F.sort_array(_by_hash(anchors, 0)), firsts))
-
-
-def _syncmers(data: Column, lengths: Syncmers) -> Column:
-    """The anchors of the closed syncmers of some bytes."""
-    half, final = (lengths.k - lengths.s) // 2, F.length(data) - lengths.k
+def _syncmers(rows: DataFrame, lengths: Syncmers) -> DataFrame:
+    """A row with the ``offset`` of each closed syncmer in ``data``, and a head row with -1.
 
-    def in_window(start: Column) -> Column:
-        window = F.substring(data, start + 1, WINDOW + lengths.k - 1)
-        blocks = let(window, lambda part: _blocks_of_runs(part, lengths.s, half))
-        end = F.least(start + WINDOW - 1, final)
-        offsets = let(blocks, lambda runs: _closed(runs, half, start, end))
-        return let(F.transform(offsets, lambda at: _anchor(data, at, lengths.k)), _first_of_each)
-
-    starts = F.sequence(F.lit(0), F.greatest(final, F.lit(0)), F.lit(WINDOW))
-    return let(
-        F.flatten(F.transform(starts, in_window)),
-        lambda found: F.when(final < WINDOW, found).otherwise(_first_of_each(found)),
-    )
-
-
-def _blocks_of_runs(data: Column, s: int, half: int) -> Column:
-    """The inner run at every byte, in blocks of half the way between two edges."""
-    starts = F.sequence(F.lit(1), F.greatest(F.length(data) - s + 1, F.lit(1)), F.lit(half))
-    return F.transform(
-        F.transform(starts, lambda first: F.substring(data, first, half + s - 1)),
-        lambda block: F.array(*(F.substring(block, n + 1, s) for n in range(half))),
-    )
-
-
-def _closed(blocks: Column, half: int, start: Column, end: Column) -> Column:
-    """The offsets, from ``start`` to ``end``, of k-mers with their smallest inner run at an edge.
-
-    A k-mer covers the tail of one block, the whole next one and the head of a third. Spark does not
-    compile lambdas, so the blocks' minima settle as much as they can before any run is looked at.
+    The comparisons stop at the first smaller inner run, which takes about six on average.
     """
-
-    def with_edge_in(side: int, minima: Column) -> Column:
-        def around(middle: Column, number: Column) -> Column:
-            def is_below(edge: Column, block: Column, *span: Column | int) -> Column:
-                part = F.slice(blocks[block], *span)
-                return (edge <= minima[block]) | (edge <= F.array_min(part))
-
-            def if_closed(edge: Column, n: Column) -> Column:
-                offset = start + number * half + n
-                rest = is_below(edge, number, n + 1, half) & is_below(edge, number + 2, 1, n + 1)
-                return _only_if(edge <= middle, _only_if(rest & (offset <= end), offset))
-
-            found = F.transform(blocks[number + side], if_closed)
-            return F.when(minima[number + side] <= middle, found).otherwise(F.array())
-
-        middles = F.slice(minima, 2, F.greatest(F.size(minima) - 2, F.lit(0)))
-        return F.flatten(F.transform(middles, around))
-
-    found = let(
-        F.transform(blocks, lambda block: F.array_min(block)),
-        lambda minima: F.array_union(with_edge_in(0, minima), with_edge_in(2, minima)),
+    k, s = lengths.k, lengths.s
+    first, *inner, last = (f"substring(data, offset + {n + 1}, {s})" for n in range(k - s + 1))
+    before = f"substring(data, greatest(offset - {k}, 0) + 1, least(offset, {k}) + {k - 1})"
+    return (
+        rows.selectExpr("*", f"explode(sequence(-1, greatest(length(data) - {k}, -1))) AS offset")
+        .selectExpr("*", f"explode(array(if(offset < 0, X'', least({first}, {last})))) AS edge")
+        .where(" AND ".join(f"edge <= {run}" for run in inner))
+        .where(f"offset < 0 OR NOT contains({before}, substring(data, offset + 1, {k}))")
     )
-    return F.sort_array(F.array_compact(found))
-
-
-def _only_if(condition: Column, value: Column) -> Column:
-    """As ``when``, but quicker to interpret."""
-    return F.call_function("if", condition, value, F.lit(None))

@@ -74,7 +74,7 @@ def test_built_in_operators_run_no_python(spark, name):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)
 
 
-@pytest.mark.parametrize("name", ["quality", "tokens", "pieces", "secrets", "fingerprints"])
+@pytest.mark.parametrize("name", ["quality", "tokens", "pieces", "secrets"])
 def test_row_by_row_operators_do_not_shuffle_and_take_malformed_text(spark, name):
     # The bytes are deliberately not UTF-8.
     rows = table(spark, ODD_ROWS[:1]).withColumn("text", F.expr("string(X'61FF20C3')"))
