@@ -42,6 +42,9 @@ def fingerprint_documents(
     Every k-mer becomes a row, so that Spark compiles the search. The documents are shuffled once
     beforehand, and their anchors are then gathered without leaving the task. If they are already
     hash-partitioned by a column, name it in ``partitioned_by``, and nothing is shuffled.
+
+    Repeated rows are judged alike, an empty table stays empty, and other columns are kept unless an
+    output has their name.
     """
     data = whole_text(text).cast("binary")
     # The origin spreads the copies of one text, and is the same if a task runs again.

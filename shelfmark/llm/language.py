@@ -66,8 +66,9 @@ def train_language_filters(
 
     An n-gram is ``gram_bytes`` UTF-8 bytes, up to 8, of the lower-cased words. It belongs to a
     language if it makes up ``min_share`` of it. That keeps out quoted foreign text and leaves a
-    language at most ``1 / min_share`` n-grams, which is all that the driver receives. Rows without
-    a language or a letter teach nothing, and repeated rows count each time.
+    language at most ``1 / min_share`` n-grams, and nothing else is collected. Rows without
+    a language or a letter teach nothing, repeated rows count each time, and an empty table gives a
+    model without languages.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,6 +104,8 @@ def identify_languages(
 
     A null text or one without a letter is ``und`` with score 0, and so is every text if the model
     had nothing to learn from. A tie goes to the language with more training text.
+    Repeated rows are judged alike, an empty table stays empty, and other columns are kept unless an
+    output has their name.
     """
     shared = share(documents.sparkSession, filters)
 

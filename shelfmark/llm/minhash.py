@@ -76,8 +76,8 @@ def _cells(shingles: np.ndarray) -> np.ndarray:
 def document_frequencies(texts: DataFrame, width: int) -> np.ndarray:
     """For each cell, how many rows of ``text`` hold a shingle of it.
 
-    Each task counts into one table and shuffles it in compressed segments, so the driver receives
-    one table however many tasks there are.
+    Each task counts into one table and shuffles it in compressed segments, so a single table is
+    collected however many tasks there are.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

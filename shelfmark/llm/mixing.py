@@ -72,7 +72,9 @@ def mix_sources(
     row for each ``copy``, from 0, and all rows are sorted by their random ``shuffle_key``.
 
     Null is a source like any other, and a null or empty text has the size 1. Rows with the same id,
-    null included, and the same text draw alike. If no source has a weight the result is empty.
+    null included, and the same text draw alike. If no source has a weight the result is empty,
+    as it is for an empty table. Texts are copied whole, and other columns are kept unless an output
+    has their name.
     """
     rows = pack(
         documents,

@@ -50,6 +50,9 @@ def encode_pieces(
     space marks or a denormalizer raises ``ValueError``. A null or empty text has no ids. Equally
     good unigram paths go to the longer last piece, and equal merges to the leftmost. With
     ``verify`` the same pass also adds ``decoded``, the text that the ids decode to.
+
+    Repeated rows are judged alike, an empty table stays empty, and other columns are kept unless an
+    output has their name.
     """
     shared = _share_model(documents.sparkSession, model)
     returns = schema(ids=ArrayType(INT), **({"decoded": TEXT} if verify else {}))
@@ -67,7 +70,8 @@ def decode_pieces(encoded: DataFrame, model: str, ids: str = "ids") -> DataFrame
     """Add ``decoded``, the text of each list of ids.
 
     A null or empty list is the empty text. A null id, or one outside the vocabulary, reads as the
-    unknown piece. Each byte piece that is no part of a character reads as U+FFFD.
+    unknown piece. Each byte piece that is no part of a character reads as U+FFFD. Rows and other
+    columns are treated as in ``encode_pieces``.
     """
     shared = _share_model(encoded.sparkSession, model)
 

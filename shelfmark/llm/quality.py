@@ -81,7 +81,11 @@ def apply_quality_rules(
     ``n_punctuation``) and ``lost_share``, their part of all characters in lines. It also adds
     statistics of the uncleaned text (see ``text_statistics``) and ``base_failed``, for a text with
     too few or too repetitive words. ``kept`` is true unless that is so or too much was lost; a
-    share exactly at a limit passes. A null or empty text has only zeros and is rejected.
+    share exactly at a limit passes. A null or empty text has only zeros and is rejected, and a long
+    one is judged whole.
+
+    Repeated rows are judged alike, an empty table stays empty, and other columns are kept unless an
+    output has their name.
     """
     ship_library(documents.sparkSession)
     body = whole_text(text)

@@ -71,6 +71,9 @@ def scan_secrets(
 
     Overlapping spans are redacted as one. A text without secrets, and so a null or empty one, has
     no spans and a null ``redacted``: it needs no change. Nothing is shuffled.
+
+    Repeated rows are judged alike, an empty table stays empty, and other columns are kept unless an
+    output has their name.
     """
     shared = share(documents.sparkSession, read_vocabulary(documents.sparkSession, vocabulary))
 

@@ -37,6 +37,9 @@ def assign_shards(
     ones take neighbouring slots in any order. A null or smaller ``size`` counts as 1. A group that
     is too large for an even split sets the capacity, and the last shards may then stay empty. All
     columns travel through three shuffles, so leave texts behind, as ``write_shards`` does.
+
+    Repeated rows each get a slot, an empty table stays empty, and other columns are kept unless an
+    output has their name.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")

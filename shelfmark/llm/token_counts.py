@@ -36,6 +36,9 @@ def count_tokens(documents: DataFrame, tokenizer: str, text: str = "text") -> Da
     ``tokenizer`` is a byte-level BPE ``.json`` file; any other kind raises ``ValueError``. Nothing
     is added, truncated or padded, and a special string in a text is one token. A null or empty text
     has no bytes and no tokens, and a long one is counted whole.
+
+    Repeated rows are judged alike, an empty table stays empty, and other columns are kept unless an
+    output has their name.
     """
     content = read_vocabulary(documents.sparkSession, tokenizer)
     read_tokenizer(content)

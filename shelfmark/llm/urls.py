@@ -70,7 +70,11 @@ def filter_urls(
     ``verdict``. The longest rule that fits decides, the earlier of two as long; without one, a page
     is blocked if its canonical URL is listed. Only the filter's possible hits are shuffled, into a
     hash join that makes ``listed`` exact. A null URL, or one without ``://``, has an empty host and
-    path and is allowed. Such entries and repeats in the list are ignored.
+    path and is allowed. Such entries and repeats in the list are ignored, and an empty list blocks
+    nothing. URLs of any length are compared whole.
+
+    Repeated rows are judged alike, an empty table stays empty, and other columns are kept unless an
+    output has their name.
     """
     entries = listed.select(canonical_url(whole_text(url)).alias("canonical_url"))
     entries, size = materialize_counted(entries.dropna().distinct())
