@@ -3,8 +3,16 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns of ``documents``. ``run`` stores each result in the shared
 folder before the next stage reads it, so that a lost executor never repeats an earlier stage.
+
+Every stage takes nulls in any column, reads a null text as an empty one, works on whole texts and
+gives no rows for no rows. Extra columns are dropped, whatever their names. Repeated rows are
+treated alike, except that deduplication keeps one.
+
+Usage: ``spark-submit corpus_pipeline.py <folder with documents.parquet> <new output folder>``
 """
 
+import sys
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +22,7 @@ from shelfmark.llm.pieces import encode_pieces
 from shelfmark.llm.quality import apply_quality_rules
 from shelfmark.llm.queries import PIECE_MODEL, SECRET_VOCABULARY, SOURCE_WEIGHTS, TABLES, load
 from shelfmark.llm.secret_scan import scan_secrets
+from shelfmark.session import build_session
 from shelfmark.sources.scratch import materialize
 
 COLUMNS = TABLES["documents"].names
@@ -71,3 +80,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _with_text(docs: DataFrame, text: Column) -> DataFrame:
     changed = docs.withColumn("text", text)
     return changed.withColumn("n_chars", F.length("text").cast("bigint")).select(COLUMNS)
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit(__doc__)
+    run(build_session(), sys.argv[1]).write.parquet(sys.argv[2])
