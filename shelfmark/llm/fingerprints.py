@@ -61,8 +61,9 @@ def fingerprint_documents(
         F.when(is_head, F.struct("row", whole.otherwise(F.array()).alias("whole"))).alias("head"),
         F.when(~is_head, _anchor(offset, lengths.k)).alias("anchor"),
     )
+    # The aggregate ``first`` would copy the head anew for every anchor.
     gathered = slim.groupBy("serial", "share").agg(
-        F.first("head", ignorenulls=True).alias("head"), F.collect_list("anchor").alias("found")
+        F.collect_list("head")[0].alias("head"), F.collect_list("anchor").alias("found")
     )
     anchors = F.when(F.size("found") > 0, F.sort_array("found")).otherwise(F.col("head.whole"))
     results = {output: anchors, **({partitioned_by: F.col("share")} if partitioned_by else {})}
