@@ -83,8 +83,8 @@ def drop_near_duplicates(
     """Keep exactly one row of each class of ``near_duplicate_classes``, with all its columns.
 
     It is the row with the smallest id, nulls last. Equal ids are decided by a digest of the text,
-    and of rows that are equal in both any one stays. No column name can clash, as none is added, and
-    an empty table stays empty.
+    and of rows that are equal in both any one stays. No column name can clash, as none is added,
+    and an empty table stays empty.
     """
     corpus = _Corpus(documents, similarity, doc_id, text)
     losers = corpus.classified().where("key <> keeper").select("key").distinct()
