@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
 from shelfmark.schemas import BIGINT, ENTRIES, LISTING, TABLES, TEXT, TIME
@@ -22,7 +21,7 @@ LISTED_AT = datetime(2024, 3, 11, 12)
 
 _METASTORE = "table:"
 _CSV_OPTIONS = {"header": True, "enforceSchema": False, "escape": '"', "mode": "FAILFAST"}
-# Values that no real row holds, which a stream reads in place of a column that a file lacks.
+# Values that no real row holds, which are read in place of a column that a file lacks.
 _ABSENT = {
     TEXT: "'/no such column/7f3a9c51e8d24b06/'",
     BIGINT: "-9182736450918273645L",
@@ -70,8 +69,8 @@ def read_snapshots(spark: SparkSession, listings: Source, ids: Sequence[int]) ->
         for folder in found:
             _require_columns(spark, folder, LISTING)
         if found:
-            reader = spark.read.schema(ENTRIES).option("basePath", listings)
-            return reader.parquet(*found).select(ENTRIES.names)
+            reader = spark.read.schema(_marking_absent(ENTRIES)).option("basePath", listings)
+            return _refusing_absent(reader.parquet(*found), listings).select(ENTRIES.names)
         if StoragePath(spark, listings).last_child("snapshot_id=*"):
             return local_table(spark, [], ENTRIES)
     return read_table(spark, listings, ENTRIES).where(F.col("snapshot_id").isin(list(ids)))
@@ -95,13 +94,15 @@ def read_stream(
     if StoragePath(spark, source).is_file():
         # A file stream takes a folder or a glob, so a single file is spelled as a glob.
         folder, name = posixpath.split(source)
-        source = posixpath.join(folder, f"{{{name}}}")
-    return _follow_parquet(reader, source, schema)
+        return reader.schema(schema).parquet(posixpath.join(folder, f"{{{name}}}"))
+    return _refusing_absent(reader.schema(_marking_absent(schema)).parquet(source), source)
 
 
 def _read_parquet(spark: SparkSession, source: str, schema: StructType) -> DataFrame:
     _require_columns(spark, source, schema)
-    return spark.read.schema(schema).parquet(source)
+    if StoragePath(spark, source).is_file():
+        return spark.read.schema(schema).parquet(source)
+    return _refusing_absent(spark.read.schema(_marking_absent(schema)).parquet(source), source)
 
 
 def _require_columns(spark: SparkSession, path: str, schema: StructType) -> None:
@@ -116,16 +117,34 @@ def _require_columns(spark: SparkSession, path: str, schema: StructType) -> None
         raise MissingColumnsError(f"{path} lacks the columns {', '.join(missing)}")
 
 
-def _follow_parquet(reader: DataStreamReader, source: str, schema: StructType) -> DataFrame:
-    fields, checked = [], {}
-    for field in schema:
-        name, absent = field.name, _ABSENT.get(field.dataType)
-        default = {"EXISTS_DEFAULT": absent} if absent else None
-        fields.append(StructField(name, field.dataType, metadata=default))
-        if absent:
-            refusal = F.raise_error(f"A file in {source} lacks the column {name}")
-            checked[name] = F.when(F.col(name) == F.expr(absent), refusal).otherwise(F.col(name))
-    return reader.schema(StructType(fields)).parquet(source).withColumns(checked)
+def _marking_absent(schema: StructType) -> StructType:
+    """The schema with defaults that Parquet fills in wherever a file lacks the column."""
+
+    def marked(field: StructField) -> StructField:
+        default = {"EXISTS_DEFAULT": _ABSENT[field.dataType]} if field.dataType in _ABSENT else None
+        return StructField(field.name, field.dataType, metadata=default)
+
+    return StructType(list(map(marked, schema)))
+
+
+def _refusing_absent(rows: DataFrame, source: str) -> DataFrame:
+    """Fail at a row whose file lacks a column, since one footer says nothing of the other files.
+
+    A flag has no spare value, but ``is_file`` is never null. In batches ``snapshot_id`` is left as
+    it is, so that filters on it still skip files.
+    """
+    checked = {}
+    for field in rows.schema:
+        name, value = field.name, F.col(field.name)
+        if name == "is_file":
+            lacking = value.isNull()
+        elif field.dataType in _ABSENT and (rows.isStreaming or name != "snapshot_id"):
+            lacking = value == F.expr(_ABSENT[field.dataType])
+        else:
+            continue
+        refusal = F.raise_error(f"A file in {source} lacks the column {name}")
+        checked[name] = F.when(lacking, refusal).otherwise(value)
+    return rows.withColumns(checked)
 
 
 def table_path(folder: str, name: str) -> str:

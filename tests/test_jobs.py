@@ -1,5 +1,6 @@
 """What the batch jobs write and report, and how they behave when they are interrupted."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
@@ -128,6 +129,18 @@ def test_a_listing_without_times_publishes_nothing(spark, live, tmp_path):
     assert versions(spark, live, "rejects", "staging", "catalog") == [0, 0, 1]
 
 
+@pytest.mark.parametrize("column", ["mtime", "is_file"])
+def test_one_incomplete_file_among_others_leaves_the_catalog_alone(spark, live, tmp_path, column):
+    folder = tmp_path / "listing"
+    folder.mkdir()
+    for name in "az":
+        write_table(folder / f"{name}.parquet", ENTRIES, LISTING)
+    pq.write_table(pq.read_table(folder / "a.parquet").drop_columns(column), folder / "m.parquet")
+    with pytest.raises(Exception, match=f"lacks the column {column}"):
+        mirror.run_mirror(spark, str(folder), None, live)
+    assert versions(spark, live, "staging", "catalog") == [0, 1]
+
+
 def test_a_restarted_maintenance_pass_runs_only_the_unfinished_job(spark, listing, target):
     def run():
         images = catalog_of(spark, *CATALOG_BEFORE)

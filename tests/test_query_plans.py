@@ -12,6 +12,8 @@ from tests.support import plan_of
 # The packages whose queries return their whole plan rather than a table that they have written.
 UNWRITTEN = ("shelfmark.operators", "shelfmark.reports", "shelfmark.estimates")
 LAZY_QUERIES = [name for name, query in QUERIES.items() if query.__module__.startswith(UNWRITTEN)]
+WRITTEN = ("shelfmark.plans", "shelfmark.history")
+WRITING_QUERIES = [name for name, query in QUERIES.items() if query.__module__.startswith(WRITTEN)]
 
 
 @pytest.fixture
@@ -69,6 +71,12 @@ def test_a_marker_stream_parses_its_snapshots_once(spark, folder, written_plans,
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plans)
 
 
+@pytest.mark.parametrize("name", WRITING_QUERIES)
+def test_no_step_of_a_job_runs_python_or_pairs_all_rows(spark, folder, written_plans, name):
+    last = plan_of(QUERIES[name](spark, folder))
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", last + "".join(written_plans))
+
+
 def test_orphans_are_aggregated_before_they_are_joined(spark, folder):
     plan = plan_of(QUERIES["orphan_images"](spark, folder))
     assert plan.index("Join") < plan.index("Aggregate")
