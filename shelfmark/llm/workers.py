@@ -68,9 +68,6 @@ def slices(rows: pa.Array | pa.RecordBatch, sizes: pa.Array) -> Iterator:
     starts = np.flatnonzero(np.diff(runs, prepend=-1))
     for start, end in zip(starts, [*starts[1:], len(rows)]):
         yield rows.slice(start, end - start)
-        # Workers outlive their tasks, and both allocators would hold on to what each one freed.
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
 
 
 def over_texts(function: Callable[[list[str]], Any], returns: DataType, text: Column) -> Column:
