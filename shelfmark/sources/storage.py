@@ -25,6 +25,7 @@ class StoragePath:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
         self._path = hadoop_path(location)
         self._as_glob = hadoop_path(literal_path(location))
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -47,6 +48,13 @@ class StoragePath:
         found = self._system.globStatus(self._as_glob.suffix(f"/{pattern}"))
         return found[len(found) - 1].getPath().getName() if found else None
 
+    def parquet_columns(self) -> list[str]:
+        """The column names in this Parquet file's footer, for which Spark would run a job."""
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        footer = reader.readFooter(self._system.getConf(), self._path)
+        stored = footer.getFileMetaData().getSchema()
+        return [stored.getFieldName(number) for number in range(stored.getFieldCount())]
+
     def read_bytes(self) -> bytes:
         """The content of a small file."""
         stream = self._system.open(self._path)

@@ -107,12 +107,14 @@ def _read_parquet(spark: SparkSession, source: str, schema: StructType) -> DataF
 
 def _require_columns(spark: SparkSession, path: str, schema: StructType) -> None:
     """Compare the names in a Parquet footer with the schema, if there is a file yet."""
+    file = StoragePath(spark, path)
     try:
-        stored = {name.lower() for name in spark.read.parquet(path).columns}
+        columns = file.parquet_columns() if file.is_file() else spark.read.parquet(path).columns
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return
         raise
+    stored = {name.lower() for name in columns}
     if missing := [name for name in schema.names if name.lower() not in stored]:
         raise MissingColumnsError(f"{path} lacks the columns {', '.join(missing)}")
 
