@@ -1,8 +1,11 @@
 """Joins with stored tables: broadcast after a count, or else shuffled and salted."""
 
+from typing import Literal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.llm import bloom
 from shelfmark.operators import skew
 from shelfmark.sources.scratch import materialize_counted
 
@@ -12,8 +15,8 @@ class Lookup:
 
     def __init__(self, rows: DataFrame, key: str, *, wide: bool = False) -> None:
         self.key = key
-        self.rows, size = materialize_counted(rows)
-        self._small = not wide and size <= skew.MAX_BROADCAST_ROWS
+        self.rows, self._size = materialize_counted(rows)
+        self._small = not wide and self._size <= skew.MAX_BROADCAST_ROWS
 
     def join(self, many: DataFrame, how: str = "inner", **renamed: str) -> DataFrame:
         """Join other rows to these, whose columns may be renamed first."""
@@ -22,6 +25,26 @@ class Lookup:
             return many.join(F.broadcast(one), key, how)
         return skew.lookup(many, one, [key], how)
 
+    def sift(self, wide: DataFrame, how: Literal["inner", "anti"], keys: DataFrame) -> DataFrame:
+        """A ``join`` of rows that are costly to read and move, whose keys are stored in ``keys``.
+
+        Too many to broadcast, these rows may still fit a Bloom filter. Only its possible hits are
+        then shuffled, into a hash join that does not sort them.
+        """
+        if self._small:
+            return self.join(wide, how)
+
+        def exactly(rows: DataFrame) -> DataFrame:
+            return skew.lookup(rows, self.rows, [self.key], how, estimate_from=keys, hash_join=True)
+
+        if not bloom.is_selective(self._size):
+            return exactly(wide)
+        probed = bloom.probe(wide, self.rows, self.key, self._size)
+        found = exactly(probed.where("possible_hit"))
+        if how == "anti":
+            found = found.unionByName(probed.where("NOT possible_hit"))
+        return found.drop("possible_hit")
+
 
 class Groups(Lookup):
     """A summary of groups that counts each one's rows in ``members``, and so knows the hot ones."""

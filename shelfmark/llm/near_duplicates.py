@@ -86,9 +86,7 @@ def drop_near_duplicates(
     and of rows that are equal in both any one stays. No column name can clash, as none is added,
     and an empty table stays empty.
     """
-    corpus = _Corpus(documents, similarity, doc_id, text)
-    losers = corpus.classified().where("key <> keeper").select("key").distinct()
-    return unpack(corpus.fetch("row", Lookup(losers, "key"), "anti"))
+    return unpack(_Corpus(documents, similarity, doc_id, text).keepers())
 
 
 class _Corpus:
@@ -120,7 +118,7 @@ class _Corpus:
         shared = Groups(banded.groupBy("bucket").agg(_members()).where("members > 1"), "bucket")
         members = materialize(shared.describe(banded, "node").drop("members"))
         wanted = texts.rows.select("key", "node", "bands").join(members, "node", "semi")
-        candidates = materialize(self.fetch("text", Lookup(wanted, "key"), "inner").drop("key"))
+        candidates = materialize(self._fetch("text", Lookup(wanted, "key")).drop("key"))
         roots = _Linker(candidates, self._sampler, self._threshold).link(members)
 
         copies = texts.describe(rows.select("digest", F.struct("key", "node").alias("own")), "own")
@@ -129,9 +127,21 @@ class _Corpus:
         classes = Groups(rooted.groupBy("root").agg(keeper, _members()), "root")
         return classes.describe(rooted, "own").selectExpr("own.key", "keeper", "members class_size")
 
-    def fetch(self, column: str, keys: Lookup, how: str) -> DataFrame:
+    def keepers(self) -> DataFrame:
+        """One ``row`` of each class. Rows that have no copy stay where they are."""
+        keeps = F.expr("any(key = keeper) AS keeps")
+        copies = self.classified().where("class_size > 1").groupBy("key").agg(keeps, _members())
+        # A keeper whose own row is repeated goes out with the losers, and is then fetched once.
+        taken = Lookup(copies.where("NOT keeps OR members > 1").drop("members"), "key")
+        kept = taken.sift(self._rows.select("key", "row"), "anti", self._sketches)
+        if not self._has_repeated_rows:
+            return kept
+        repeated = Lookup(taken.rows.where("keeps").select("key"), "key")
+        return kept.unionByName(self._fetch("row", repeated))
+
+    def _fetch(self, column: str, keys: Lookup) -> DataFrame:
         """Join a wide column with some keys, giving repeated rows only once."""
-        found = keys.join(self._rows.select("key", column), how)
+        found = keys.sift(self._rows.select("key", column), "inner", self._sketches)
         if not self._has_repeated_rows:
             return found
         # Spark applies this limit in each task before the shuffle, so a hot key sends few rows.

@@ -1,25 +1,16 @@
 """URL filtering: a few host rules, and a list of any size behind a blocked Bloom filter."""
 
-import math
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 from string import ascii_lowercase, ascii_uppercase
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.llm import bloom
 from shelfmark.llm.columns import annotate, pack, unpack, whole_text
 from shelfmark.operators.skew import lookup
-from shelfmark.sources.scratch import materialize, materialize_counted
-
-# A block is one cache line, and a URL sets one bit in each of its words.
-BLOCK_WORDS = 8
-BITS_PER_URL = 16
-# Bounds the broadcast filter to 64 MB of bits, enough for 33 million URLs. A longer list only sends
-# more false positives on to the exact join.
-MAX_BLOCKS = 1 << 20
+from shelfmark.sources.scratch import materialize_counted
 
 # Query parameters that track the visitor and do not choose the page.
 _TRACKING = r"(?i)\A(utm_[^=]*|gclid|fbclid|msclkid|ref)(=|\z)"
@@ -78,7 +69,6 @@ def filter_urls(
     """
     entries = listed.select(canonical_url(whole_text(url)).alias("canonical_url"))
     entries, size = materialize_counted(entries.dropna().distinct())
-    blocks = min(MAX_BLOCKS, math.ceil(max(size, 1) * BITS_PER_URL / (64 * BLOCK_WORDS)))
 
     address = F.col("address")
     parts = F.struct(
@@ -86,7 +76,8 @@ def filter_urls(
         url_path(address).alias("path"),
         canonical_url(address).alias("canonical_url"),
     )
-    probed = _probe(annotate(pack(pages, address=whole_text(url)), parts), entries, blocks)
+    parsed = annotate(pack(pages, address=whole_text(url)), parts).drop("address")
+    probed = bloom.probe(parsed, entries, "canonical_url", size)
     exact = entries.withColumn("listed", F.lit(True))
     checked = (
         lookup(probed.where("possible_hit"), exact, ["canonical_url"], hash_join=True)
@@ -103,29 +94,6 @@ def filter_urls(
     return unpack(judged, *results)
 
 
-def _probe(pages: DataFrame, entries: DataFrame, blocks: int) -> DataFrame:
-    """Build the filter as a table with a row per block, and add ``possible_hit`` to the pages."""
-    block = F.pmod(F.xxhash64("canonical_url"), F.lit(blocks)).alias("block")
-    choice = F.xxhash64(F.lit("bits"), "canonical_url")
-    bits = [
-        F.call_function("shiftleft", F.lit(1).cast("bigint"), _six_bits(choice, word))
-        for word in range(BLOCK_WORDS)
-    ]
-    bloom = materialize(entries.groupBy(block).agg(F.array(*map(F.bit_or, bits)).alias("words")))
-    present = reduce(and_, (F.col("words")[n].bitwiseAND(bit) != 0 for n, bit in enumerate(bits)))
-    possible = F.col("canonical_url").isNotNull() & F.coalesce(present, F.lit(False))
-    return (
-        pages.select("*", block)
-        .join(F.broadcast(bloom), "block", "left")
-        .withColumn("possible_hit", possible)
-        .drop("address", "block", "words")
-    )
-
-
-def _six_bits(value: Column, place: int) -> Column:
-    return F.shiftrightunsigned(value, 6 * place).bitwiseAND(63).cast("int")
-
-
 def _longest_rule(rules: Sequence[Rule]) -> Column:
     outcomes = []
     for verdict, host, path in sorted(rules, key=lambda rule: -len(rule.host + rule.path)):

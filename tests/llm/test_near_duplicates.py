@@ -11,13 +11,14 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shelfmark.llm import near_duplicates, queries
 from shelfmark.llm.components import connected_components
 from shelfmark.llm.minhash import CELLS, Sampler, shingles_of
 from shelfmark.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from shelfmark.schemas import BIGINT, schema
-from shelfmark.sources.scratch import local_table
+from shelfmark.sources.scratch import local_table, materialize
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose, table, words
 from tests.support import assert_rows, bag
 
@@ -132,6 +133,15 @@ def test_one_row_of_each_class_stays_when_joins_are_salted(spark, as_if_huge):
     assert bag(drop_near_duplicates(table(spark, rows))) == bag(kept)
 
 
+def test_a_repeated_row_does_not_make_the_others_move(spark):
+    rows = documents(spark, [prose(30, seed) for seed in range(12)])
+    repeating = rows.unionByName(rows.where("doc_id = 3"))
+    stored = materialize(repeating).withColumn("home", F.spark_partition_id())
+    kept = drop_near_duplicates(stored).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.doc_id for row in kept) == list(range(12))
+    assert all(row.task == row.home for row in kept if row.doc_id != 3)
+
+
 @pytest.mark.parametrize("repeats", [1, 3])
 def test_samples_agree_as_often_as_the_weighted_jaccard(repeats):
     sampler = Sampler(np.random.default_rng(1).random(CELLS) ** 8, 0.01, width=1, samples=2_000)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmark.llm import urls
+from shelfmark.llm import bloom
 from shelfmark.llm.urls import Rule, canonical_url, filter_urls
 from tests.llm.corpora import documents, in_order
 from tests.support import assert_rows, plan_of
@@ -45,7 +45,7 @@ def test_the_longest_rule_wins_and_overrides_the_list(spark):
 def test_the_exact_join_removes_false_positives(
     spark, monkeypatch, as_if_huge, blocks, false_positives
 ):
-    monkeypatch.setattr(urls, "MAX_BLOCKS", blocks)
+    monkeypatch.setattr(bloom, "MAX_BLOCKS", blocks)
     # The last third of the pages are all one listed URL.
     pages = spark.range(6000).selectExpr("if(id < 4000, id, 0) n", "'http://a.test/' || n url")
     judged = filter_urls(pages, pages.where("n % 4 = 0"))
