@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.llm.columns import annotate, named, whole_text
-from shelfmark.llm.workers import SLICE_BYTES, over_texts, share, ship_library, text_slices
+from shelfmark.llm.workers import SLICE_BYTES, over_texts, prepare_workers, share, text_slices
 from shelfmark.schemas import DOUBLE, TEXT, schema
 from shelfmark.sources.scratch import materialize
 
@@ -81,7 +81,7 @@ def train_language_filters(
                 columns = [pa.repeat(language, len(values)), values, counts]
                 yield pa.record_batch(columns, ["lang", "gram", "count"])
 
-    ship_library(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     usable = labelled.where(named(lang).isNotNull() & whole_text(text).rlike(r"\p{L}"))
     counts = materialize(
         usable.select(named(lang).cast("string").alias("lang"), _words(text).alias("text"))

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
-from shelfmark.llm.workers import ship_library, text_slices
+from shelfmark.llm.workers import prepare_workers, text_slices
 
 # Document frequencies are counted in this many hashed cells, which bounds their broadcast to 4 MB.
 # Sharing a cell adds (shingles per document) / CELLS to a shingle's share of the documents: about
@@ -91,7 +91,7 @@ def document_frequencies(texts: DataFrame, width: int) -> np.ndarray:
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _segments(_added_up(row for batch in batches for row in batch.to_pylist()))
 
-    ship_library(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
     partial = texts.mapInArrow(count, _SEGMENT_SCHEMA)
     return _added_up(partial.repartition("segment").mapInArrow(merge, _SEGMENT_SCHEMA).collect())
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.llm.columns import annotate, let, whole_text
-from shelfmark.llm.workers import over_texts, ship_library
+from shelfmark.llm.workers import over_texts, prepare_workers
 from shelfmark.schemas import BIGINT, schema
 
 # The rules in the order in which they are tried. A line is counted under the first that it fails.
@@ -87,7 +87,7 @@ def apply_quality_rules(
     Repeated rows are judged alike, an empty table stays empty, and other columns are kept unless an
     output has their name.
     """
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     body = whole_text(text)
     measure = over_texts(lambda texts: list(map(text_statistics, texts)), _STATISTICS, body)
     rows = annotate(annotate(documents, measure), _cleaned(body, rules))

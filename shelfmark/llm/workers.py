@@ -24,6 +24,7 @@ from shelfmark.sources.storage import StoragePath
 
 # Texts are handled this many bytes at a time, whatever the size of Spark's Arrow batches.
 SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def _modules(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
@@ -34,8 +35,19 @@ def _modules(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
             yield f"{path}/{entry.name}", entry.read_bytes()
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship this library, and have texts sent a slice at a time unless the session says otherwise.
+
+    Spark's default batches hold up to 64 MB, of which each task keeps several copies outside the
+    heap. The setting stays in the session, because it is read only when a plan runs.
+    """
+    _ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
 @lru_cache(maxsize=1)
-def ship_library(spark: SparkSession) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, by way of the shared folder."""
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
@@ -48,7 +60,7 @@ def ship_library(spark: SparkSession) -> None:
 
 def share(spark: SparkSession, model: Any) -> Broadcast:
     """Send a model of bounded size to the executors, with the code that it needs."""
-    ship_library(spark)
+    prepare_workers(spark)
     return spark.sparkContext.broadcast(model)
 
 
@@ -63,8 +75,9 @@ def read_vocabulary(spark: SparkSession, location: str) -> bytes:
 
 
 def slices(rows: pa.Array | pa.RecordBatch, sizes: pa.Array) -> Iterator:
-    """Cut rows into runs of about ``SLICE_BYTES``. A larger row is never split."""
-    runs = np.cumsum(sizes.to_numpy(zero_copy_only=False), dtype=np.int64) // SLICE_BYTES
+    """Cut rows into runs that end with the row that reaches ``SLICE_BYTES``, as batches do."""
+    lengths = sizes.to_numpy(zero_copy_only=False)
+    runs = (np.cumsum(lengths, dtype=np.int64) - lengths) // SLICE_BYTES
     starts = np.flatnonzero(np.diff(runs, prepend=-1))
     for start, end in zip(starts, [*starts[1:], len(rows)]):
         yield rows.slice(start, end - start)
