@@ -19,6 +19,10 @@ _DELAY_QUANTILES = {
 }
 
 
+def _once_per_snapshot(files: DataFrame) -> DataFrame:
+    return files.groupBy("root", "name", "position").agg(F.max("mtime").alias("mtime"))
+
+
 def _sightings(entries: DataFrame, passes: DataFrame) -> DataFrame:
     """One row per file and usable snapshot, with how it relates to the neighbouring snapshots.
 
@@ -26,10 +30,9 @@ def _sightings(entries: DataFrame, passes: DataFrame) -> DataFrame:
     is the position at which it last arrived, and ``previous_mtime`` is its time in the one before.
     """
     history = Window.partitionBy("root", "name").orderBy("position")
+    files = on_timeline(regular_files(entries), passes).select("root", "name", "position", "mtime")
     return (
-        gather_unless_hot(on_timeline(regular_files(entries), passes), ["root", "name"])
-        .groupBy("root", "name", "position")
-        .agg(F.max("mtime").alias("mtime"))
+        _once_per_snapshot(gather_unless_hot(files, ["root", "name"], _once_per_snapshot))
         .withColumns(
             {
                 "before": F.lag("position").over(history),

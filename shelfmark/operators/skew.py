@@ -6,7 +6,8 @@ those are the joins that a sync makes. So hot keys are found in a sample and sal
 chooses the plan: every row is joined, and without hot keys the plan is a plain join.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfmark.sources.scratch import MAX_BROADCAST_ROWS, local_table, materialize_counted
 
 ROWS_PER_SHARE = 50_000
+ROWS_PER_TASK = 250_000
 MAX_HOT_KEYS = 1_000
 SAMPLE_FRACTION = 0.01
 TASK_GROUPS = 512
@@ -52,12 +54,27 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return F.broadcast(local_table(spark, found, largest.schema)) if found else None
 
 
-def gather_unless_hot(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def gather_unless_hot(
+    rows: DataFrame, keys: Sequence[str], shrink: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Partition by ``keys``, so that an aggregate and a window within them share one shuffle.
 
-    If a key is hot the rows stay where they are, and the aggregate reduces them before its own.
+    The rows are counted, and a task gets about ``ROWS_PER_TASK`` at most. Adaptive execution would
+    go by their compressed size, which is a small part of what they take in hash tables and sorts.
+
+    The rows of hot keys first pass through ``shrink``, an aggregate that keeps their columns.
+    Without one, a hot key makes all rows stay where they are, for the caller's aggregate to reduce.
     """
-    return rows.repartition(*keys) if hot_keys(rows, keys) is None else rows
+    hot = hot_keys(rows, keys)
+    if hot is not None and shrink is None:
+        return rows
+    tasks = math.ceil(rows.count() / ROWS_PER_TASK)
+    if hot is not None:
+        crowded = join_on(rows, hot, keys, "left_semi", null_safe=True)
+        rows = join_on(rows, hot, keys, "left_anti", null_safe=True).unionByName(shrink(crowded))
+    if tasks <= 1:
+        return rows.repartition(*keys)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
 
 
 def join_on(
