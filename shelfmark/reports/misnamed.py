@@ -72,20 +72,28 @@ def reject_name_patterns(listing: DataFrame) -> DataFrame:
     )
 
 
+def _fold_spellings(spellings: DataFrame) -> DataFrame:
+    """Keep the newest spelling of each folded name, with the ``files`` that it stands for."""
+    return (
+        spellings.groupBy("root", "folded_name", "name")
+        .agg(F.max("files").alias("files"), F.max("mtime").alias("mtime"))
+        .groupBy("root", "folded_name")
+        .agg(F.sum("files").alias("files"), F.min(newest_first("mtime", "name")).alias("newest"))
+        .select("root", "folded_name", "files", "newest.name", "newest.mtime")
+    )
+
+
 def case_collisions(listing: DataFrame) -> DataFrame:
     """Files of one folder whose names differ only in case.
 
     A share that ignores case shows just one of them, and copying to it overwrites the others.
     ``newest_name`` is the one to keep.
     """
-    keys = ["root", "folded_name"]
-    files = regular_files(listing).withColumn("folded_name", F.lower("name"))
+    spellings = regular_files(listing).selectExpr(
+        "root", "lower(name) AS folded_name", "1 AS files", "name", "mtime"
+    )
     return (
-        gather_unless_hot(files, keys)
-        .groupBy(*keys, "name")
-        .agg(F.max("mtime").alias("mtime"))
-        .groupBy(*keys)
-        .agg(F.count("*").alias("files"), F.min(newest_first("mtime", "name")).alias("newest"))
+        _fold_spellings(gather_unless_hot(spellings, ["root", "folded_name"], _fold_spellings))
         .where("files > 1")
-        .selectExpr("root", "folded_name", "files", "newest.name AS newest_name")
+        .selectExpr("root", "folded_name", "files", "name AS newest_name")
     )

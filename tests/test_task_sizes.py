@@ -4,7 +4,8 @@ import pytest
 
 from shelfmark.history.files import snapshot_diff
 from shelfmark.operators import skew
-from tests.support import assert_rows
+from shelfmark.reports.misnamed import case_collisions
+from tests.support import assert_rows, listing_of
 from tests.test_history import history, minute
 from tests.test_skew import largest_task
 
@@ -28,3 +29,11 @@ def test_snapshots_are_compared_in_bounded_tasks(spark, copies):
         changes, *((20, "a", str(n), "modified", minute(0), minute(2)) for n in range(FILES))
     )
     assert largest_task(changes) <= ROWS_PER_TASK
+
+
+def test_spellings_are_compared_in_bounded_tasks(spark, copies):
+    saved = {"jpg": minute(2), "JPG": minute(0), "Jpg": None}
+    files = [(f"{n}.{extension}", saved[extension]) for n in range(FILES) for extension in saved]
+    collisions = case_collisions(listing_of(spark, *files, *[("0.JPG", minute(1))] * copies))
+    assert_rows(collisions, *(("/pictures", f"{n}.jpg", 3, f"{n}.jpg") for n in range(FILES)))
+    assert largest_task(collisions) <= ROWS_PER_TASK
