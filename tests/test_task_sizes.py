@@ -1,11 +1,13 @@
 """More files make more tasks rather than larger ones, also beside a much repeated row."""
 
+import re
+
 import pytest
 
-from shelfmark.history.files import snapshot_diff
+from shelfmark.history.files import rename_chains, snapshot_diff
 from shelfmark.operators import skew
 from shelfmark.reports.misnamed import case_collisions
-from tests.support import assert_rows, listing_of
+from tests.support import assert_rows, listing_of, plan_of
 from tests.test_history import history, minute
 from tests.test_skew import largest_task
 
@@ -37,3 +39,11 @@ def test_spellings_are_compared_in_bounded_tasks(spark, copies):
     collisions = case_collisions(listing_of(spark, *files, *[("0.JPG", minute(1))] * copies))
     assert_rows(collisions, *(("/pictures", f"{n}.jpg", 3, f"{n}.jpg") for n in range(FILES)))
     assert largest_task(collisions) <= ROWS_PER_TASK
+
+
+def test_renames_are_traced_in_bounded_tasks(spark, copies):
+    first, second, third = (" ".join(f"a/{n}.{end}@{n}" for n in range(FILES)) for end in "xyz")
+    chains = rename_chains(*history(spark, first, second + " a/0.y@0" * copies, third))
+    tasks = re.findall(r"hashpartitioning\(root#\d+, name#\d+, (\d+)\)", plan_of(chains))
+    assert_rows(chains, *(("a", f"{n}.x", 20, f"{n}.z", 30, 2) for n in range(FILES)))
+    assert min(map(int, tasks)) >= 3 * FILES / ROWS_PER_TASK
