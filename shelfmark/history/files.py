@@ -71,22 +71,42 @@ def snapshot_diff(markers: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def _renames(sightings: DataFrame) -> DataFrame:
+def _dated(files: DataFrame) -> DataFrame:
+    """The files with a known time. Those with the same root and time share a ``bucket``."""
+    return files.where("mtime IS NOT NULL").withColumn("bucket", F.hash("root", "mtime"))
+
+
+def _once_per_time(moves: DataFrame) -> DataFrame:
+    return moves.groupBy("bucket", "root", "mtime", "position", "snapshot_id").agg(
+        F.expr("sum(files) AS files"),
+        F.expr("min(first_stay) AS first_stay"),
+        F.expr("min(last_stay) AS last_stay"),
+    )
+
+
+def _renames(entries: DataFrame, passes: DataFrame) -> DataFrame:
     """Each rename as a chain of one, leading from one *stay* of a name in its root to another."""
     events = """stack(2,
         arrives AND position > 1, true, position, snapshot_id,
         leaves AND next_id IS NOT NULL, false, position + 1, next_id
     ) AS (happens, appeared, position, snapshot_id)"""
-    return (
-        sightings.where("mtime IS NOT NULL AND (arrives OR leaves)")
-        .selectExpr("root", "mtime", "struct(since, name) AS stay", events)
+    moves = (
+        _dated(_sightings(entries, passes).where("arrives OR leaves"))
+        .selectExpr("bucket", "root", "mtime", "struct(since, name) AS stay", events)
         .where("happens")
-        .groupBy("root", "mtime", "position", "snapshot_id")
-        .agg(
-            F.expr("count(*) AS files"),
-            F.expr("min(if(appeared, NULL, stay)) AS first_stay"),
-            F.expr("min(if(appeared, stay, NULL)) AS last_stay"),
+        .withColumns(
+            {
+                "files": F.expr("bigint(1)"),
+                "first_stay": F.expr("if(appeared, NULL, stay)"),
+                "last_stay": F.expr("if(appeared, stay, NULL)"),
+            }
         )
+        .drop("happens", "appeared", "stay")
+    )
+    # An entry arrives and leaves at most once each, so the entries bound the moves.
+    files = _dated(regular_files(entries))
+    return (
+        _once_per_time(gather_unless_hot(moves, ["bucket"], _once_per_time, estimate_from=files))
         .where("files = 2 AND first_stay IS NOT NULL AND last_stay IS NOT NULL")
         .selectExpr(
             "root",
@@ -123,7 +143,7 @@ def rename_chains(markers: DataFrame, entries: DataFrame) -> DataFrame:
     completes all in ``log2(passes)`` aggregations, none with more than two rows in a group.
     """
     passes = timeline(markers, valid_files(entries))
-    chains = _renames(_sightings(entries, passes))
+    chains = _renames(entries, passes)
     last_period = max(passes.count() - 2, 0)
     for _ in range(last_period.bit_length()):
         chains = _join_neighbouring_periods(chains)

@@ -55,7 +55,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
 
 def gather_unless_hot(
-    rows: DataFrame, keys: Sequence[str], shrink: Callable[[DataFrame], DataFrame] | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    shrink: Callable[[DataFrame], DataFrame] | None = None,
+    *,
+    estimate_from: DataFrame | None = None,
 ) -> DataFrame:
     """Partition by ``keys``, so that an aggregate and a window within them share one shuffle.
 
@@ -64,11 +68,15 @@ def gather_unless_hot(
 
     The rows of hot keys first pass through ``shrink``, an aggregate that keeps their columns.
     Without one, a hot key makes all rows stay where they are, for the caller's aggregate to reduce.
+
+    If ``rows`` are costly to compute, pass the rows they are derived from as ``estimate_from``, and
+    those are sampled and counted instead.
     """
-    hot = hot_keys(rows, keys)
+    source = rows if estimate_from is None else estimate_from
+    hot = hot_keys(source, keys)
     if hot is not None and shrink is None:
         return rows
-    tasks = math.ceil(rows.count() / ROWS_PER_TASK)
+    tasks = math.ceil(source.count() / ROWS_PER_TASK)
     if hot is not None:
         crowded = join_on(rows, hot, keys, "left_semi", null_safe=True)
         rows = join_on(rows, hot, keys, "left_anti", null_safe=True).unionByName(shrink(crowded))

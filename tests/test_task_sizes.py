@@ -47,3 +47,11 @@ def test_renames_are_traced_in_bounded_tasks(spark, copies):
     tasks = re.findall(r"hashpartitioning\(root#\d+, name#\d+, (\d+)\)", plan_of(chains))
     assert_rows(chains, *(("a", f"{n}.x", 20, f"{n}.z", 30, 2) for n in range(FILES)))
     assert min(map(int, tasks)) >= 3 * FILES / ROWS_PER_TASK
+
+
+def test_old_and_new_names_are_paired_in_bounded_tasks(spark, copies):
+    before, after = (" ".join(f"a/{n}.{end}@{n}" for n in range(FILES)) for end in "xy")
+    saved_together = "".join(f" b/{n}@0" for n in range(copies + 2))
+    chains = rename_chains(*history(spark, before + saved_together, after + " b/new@0"))
+    assert_rows(chains, *(("a", f"{n}.x", 20, f"{n}.y", 20, 1) for n in range(FILES)))
+    assert largest_task(chains) <= ROWS_PER_TASK
