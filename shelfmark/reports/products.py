Count the files and folders of orphan_images in one shuffle

Symptom: orphan_images wrote and read 119 MB of shuffle for 32 MB of input.
Evidence: Three aggregation shuffles moved 55, 38 and 20 MB. The second sent the folder paths again for 1.62 of the first one's 1.65 million rows.
Fix: One window over product and folder marks each new name and folder, replacing the first two shuffles. A product that crowds one folder is still aggregated, so no task gets all of it.
Effect: at 1 GB of input CPU 284 -> 295 s, shuffle 1.29 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.44 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 436 -> 302 MB; at 6 GB of input CPU 1007 -> 750 s, shuffle 7.85 -> 4.91 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 2.65 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 604 -> 570 MB; with hot keys, at 1 GB of input CPU 308 -> 313 s, shuffle 1.29 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.76 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 436 -> 302 MB.

@@ -1,11 +1,12 @@
 """The pictures set against the product master."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.names import leading_product, strip_space
 from shelfmark.operators.inventory import pictured_products, rejected_files, valid_files
 from shelfmark.operators.merge import DELETE, delete_unless_empty
+from shelfmark.operators.skew import hot_keys, join_on
 
 
 def image_coverage(products: DataFrame, catalog: DataFrame, listing: DataFrame) -> DataFrame:
@@ -32,17 +33,44 @@ def image_coverage(products: DataFrame, catalog: DataFrame, listing: DataFrame)
     )
 
 
+def tally_files(files: DataFrame) -> DataFrame:
+    """Rows whose ``files`` and ``roots`` add up to each product's distinct files and folders.
+
+    Sorting a product's names within each folder gives both counts from one shuffle. Where a product
+    has too many entries in one folder for one task, those are aggregated instead.
+    """
+    keys = ["product_id", "root"]
+
+    def mark_firsts(rows: DataFrame) -> DataFrame:
+        previous = F.lag("name").over(Window.partitionBy(keys).orderBy("name"))
+        return rows.withColumn("previous", previous).selectExpr(
+            *keys,
+            "int(name IS DISTINCT FROM previous) AS files",
+            "int(previous IS NULL) AS roots",
+            "mtime",
+        )
+
+    hot = hot_keys(files, keys)
+    if hot is None:
+        return mark_firsts(files)
+    crowded = (
+        join_on(files, hot, keys, "left_semi", null_safe=True)
+        .groupBy(keys)
+        .agg(F.expr("count(DISTINCT name) AS files"), F.expr("max(mtime) AS mtime"))
+        .withColumn("roots", F.lit(1))
+    )
+    return mark_firsts(join_on(files, hot, keys, "left_anti", null_safe=True)).unionByName(crowded)
+
+
 def orphan_images(listing: DataFrame, products: DataFrame) -> DataFrame:
     """The products that have valid files although they are ``unknown`` or ``inactive``."""
     standing = products.selectExpr("product_id", "is_active <=> false AS retired")
     return (
-        valid_files(listing)
-        .groupBy("product_id", "root")
-        .agg(F.expr("count(DISTINCT name) AS files"), F.expr("max(mtime) AS mtime"))
+        tally_files(valid_files(listing))
         .groupBy("product_id")
         .agg(
             F.expr("sum(files) AS files"),
-            F.expr("count(*) AS roots"),
+            F.expr("sum(roots) AS roots"),
             F.expr("max(mtime) AS newest_mtime"),
         )
         .join(standing, "product_id", "left")

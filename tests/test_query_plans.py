@@ -80,3 +80,12 @@ def test_no_step_of_a_job_runs_python_or_pairs_all_rows(spark, folder, written_p
 def test_orphans_are_aggregated_before_they_are_joined(spark, folder):
     plan = plan_of(QUERIES["orphan_images"](spark, folder))
     assert plan.index("Join") < plan.index("Aggregate")
+
+
+def test_orphans_are_shuffled_once_by_folder_and_once_by_product(spark, folder):
+    plan = plan_of(QUERIES["orphan_images"](spark, folder))
+    shuffles = re.findall(r"hashpartitioning\((.*?)\)", plan)
+    assert [re.findall(r"(\w+)#", keys) for keys in shuffles] == [
+        ["product_id", "root"],
+        ["product_id"],
+    ]

@@ -2,7 +2,9 @@
 
 from datetime import timedelta
 
-from shelfmark.operators import inventory, merge, mirror
+import pytest
+
+from shelfmark.operators import inventory, merge, mirror, skew
 from shelfmark.reports import catalogs, hours, links, listing, misnamed, products
 from shelfmark.schemas import LISTING, NODES, PRODUCTS
 from shelfmark.sources.scratch import local_table
@@ -180,6 +182,37 @@ def test_orphans_are_unknown_or_surely_inactive(spark):
     )
 
 
+@pytest.mark.parametrize("per_share", [100, 2, 0.5], ids=["none hot", "some hot", "all hot"])
+def test_orphans_with_nulls_and_repeats(spark, monkeypatch, per_share):
+    monkeypatch.setattr(skew, "ROWS_PER_SHARE", per_share)
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    # The damaged rows of both tables are made up for the test.
+    entries = [
+        (None, "3.jpg", True, NINE),
+        (None, "3.JPG", True, None),
+        ("", "3.jpg", True, None),
+        ("/a", "3.jpg", True, NINE),
+        ("/a", "3.jpg", True, TEN),
+        ("/a", "٣.jpg", True, NINE),
+        ("/a", "3.png", None, NOON),
+        ("/a", "3.gif", False, NOON),
+        ("/a", None, True, NOON),
+        ("/a", "", True, NOON),
+        (None, "4", True, None),
+    ]
+    master = [(3, None, False), (3, "", False), (3, "", True), (None, "", False), (5, "", False)]
+    orphans = products.orphan_images(
+        local_table(spark, entries * 2, LISTING), local_table(spark, master, PRODUCTS)
+    )
+    assert_rows(orphans, *[(3, "inactive", 5, 3, TEN)] * 2, (4, "unknown", 1, 1, None))
+
+
+def test_orphans_of_empty_tables(spark):
+    master = local_table(spark, [], PRODUCTS)
+    assert_rows(products.orphan_images(listing_of(spark), master))
+    assert_rows(products.orphan_images(listing_of(spark, "1"), master), (1, "unknown", 1, 1, TEN))
+
+
 def test_extension_mix(spark):
     files = listing_of(spark, "1.jpg", "1.jpg", "2.JPG", ("2.gif", NINE), "3.jpg", "4")
     assert_rows(

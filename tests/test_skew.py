@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfmark.operators import skew
 from shelfmark.operators.mirror import sync_catalog
 from shelfmark.operators.ranking import exact_quantiles, rank_within
+from shelfmark.reports.products import tally_files
 from shelfmark.schemas import BIGINT, DOUBLE, TEXT, schema
 from shelfmark.sources.scratch import broadcast_if_small, local_table
 from tests import examples
@@ -140,6 +141,21 @@ def test_mirror_with_a_catalog_of_copies(spark):
     assert_rows(decisions, *examples.DECISIONS, *held * 299)
 
 
+@pytest.mark.parametrize("names", [1, ROWS // 3], ids=["copies", "different names"])
+def test_no_task_tallies_a_whole_crowded_folder(spark, names):
+    files = spark.range(0, ROWS, 1, 30).selectExpr(
+        "if(id % 3 = 0, 0, id) AS product_id",
+        "'/pictures' AS root",
+        f"concat(product_id, '.', id % {names}) AS name",
+        "CAST(NULL AS timestamp_ntz) AS mtime",
+    )
+    tallies = tally_files(files)
+    assert_rows(tallies.where("product_id = 0").agg(F.sum("files"), F.sum("roots")), (names, 1))
+    # Unless ``files`` is read, Spark leaves out the shuffle that is being tested.
+    tasks = tallies.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.sum("files"))
+    assert max(task.rows for task in tasks.collect()) < ROWS / 4
+
+
 def test_rank_within_equals_a_window(spark, many):
     rows = many.withColumn("value", F.hash(F.monotonically_increasing_id()))
     group = Window.partitionBy("key").orderBy("value")
